@@ -100,10 +100,14 @@ def stage_suppliers(supplier_feed: DataFrame) -> DataFrame:
 
 
 def latest_customer_versions(shoppers: DataFrame) -> DataFrame:
-    """Latest shoppers version per customer, ties to the larger name."""
+    """Latest shoppers version per customer, ties to the larger name; rows
+    still tied are ordered by their remaining columns so the pick is stable."""
+    rest = [F.col(c).desc_nulls_last() for c in shoppers.columns
+            if c not in ("customer_id", "updated_timestamp", "customer_name")]
     return latest_per_key(
         shoppers, ["customer_id"],
-        [F.col("updated_timestamp").desc_nulls_last(), F.col("customer_name").desc_nulls_last()])
+        [F.col("updated_timestamp").desc_nulls_last(), F.col("customer_name").desc_nulls_last(),
+         *rest])
 
 
 # ---------------------------------------------------------------- dimensions
