@@ -42,14 +42,18 @@ def format_dd_mon_yyyy(c) -> Column:
     return F.upper(F.date_format(_col(c), "dd-MMM-yyyy"))
 
 
-def parse_timestamp_strict(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Zone-less timestamp from text in ``fmt``; NULL when invalid.
+def parse_timestamp_strict(c, fmt: str = "yyyy-MM-dd HH:mm:ss",
+                           shape: str | None = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") -> Column:
+    """Zone-less timestamp from text in ``fmt``; NULL when the text does not
+    have ``shape`` or is not a real time.
 
     ``try_to_timestamp`` validates; the value itself comes from
     ``to_timestamp_ntz`` so that no session time zone shifts it.
     """
     col = _col(c)
     valid = F.try_to_timestamp(col, F.lit(fmt)).isNotNull()
+    if shape is not None:
+        valid = col.rlike(shape) & valid
     return F.to_timestamp_ntz(F.when(valid, col), F.lit(fmt))
 
 
