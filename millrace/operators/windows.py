@@ -20,13 +20,23 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+_ORDERABLE = ("string", "int", "bigint", "smallint", "tinyint", "double", "float", "boolean",
+              "date", "timestamp", "timestamp_ntz", "decimal", "binary")
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   stable: bool = True) -> DataFrame:
     """One row per ``keys``: the first by ``order`` (a list of sort
     expressions such as ``F.col("ts").desc_nulls_last()``).
 
-    ``row_number() = 1`` is planned as a group limit, so each task keeps one
-    candidate per key before the shuffle.
+    With ``stable``, rows still tied are ordered by their remaining columns,
+    so reruns pick the same row. ``row_number() = 1`` is planned as a group
+    limit, so each task keeps one candidate per key before the shuffle.
     """
+    order = list(order)
+    if stable:
+        order += [F.col(f.name).desc_nulls_last() for f in df.schema.fields
+                  if f.name not in keys and f.dataType.simpleString().split("(")[0] in _ORDERABLE]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1).drop("_rn"))
