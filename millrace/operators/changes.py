@@ -245,3 +245,43 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     for m in measures:
         cols += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
     return df.groupBy(*keys).agg(*cols)
+
+
+def apply_change_batches(target: DataFrame, changes: DataFrame, keys: Sequence[str],
+                         set_cols: Sequence[str], batch_col: str = "batch_id",
+                         action_col: str = "action",
+                         order_cols: Sequence[str] = ("changed_at", "change_id")) -> DataFrame:
+    """``MERGE`` of a change feed applied batch by batch in ``batch_col``
+    order, in one pass.
+
+    Within a batch only each key's last change counts. Applied in sequence,
+    a key ends as its last batch leaves it: removed by a DELETE; otherwise
+    with that change's ``set_cols``, and with its other columns kept only
+    when it was present from the start and never deleted on the way (a
+    re-added key starts with them NULL).
+    """
+    per_batch = latest_per_key(changes, [*keys, batch_col],
+                               [F.col(c).desc_nulls_last() for c in order_cols])
+    summary = per_batch.groupBy(*keys).agg(
+        F.max_by(F.struct(F.col(action_col).alias("_action"),
+                          *[F.col(c).alias(f"_new_{c}") for c in set_cols]),
+                 F.col(batch_col)).alias("_last"),
+        F.max(F.when(F.col(action_col) == "DELETE", F.col(batch_col))).alias("_last_delete"),
+        F.max(batch_col).alias("_last_batch"))
+    t = target.withColumn("_present", F.lit(True))
+    joined = t.join(summary, list(keys), "full_outer")
+    action = F.col("_last._action")
+    has_change = action.isNotNull()
+    deleted_before = F.col("_last_delete").isNotNull() & (F.col("_last_delete") < F.col("_last_batch"))
+    keep_rest = F.col("_present").isNotNull() & ~F.coalesce(deleted_before, F.lit(False))
+    kept = joined.filter(F.coalesce(action != "DELETE", F.lit(True))
+                         & (F.col("_present").isNotNull() | has_change))
+    out = []
+    for c in target.columns:
+        if c in keys:
+            out.append(F.col(c))
+        elif c in set_cols:
+            out.append(F.when(has_change, F.col(f"_last._new_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.when(~has_change | keep_rest, F.col(c)).alias(c))
+    return kept.select(*out)

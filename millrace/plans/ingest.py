@@ -13,7 +13,7 @@ from millrace.operators.cleanse import normalize_flag
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
 from millrace.sources import extracts as ex
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_or_empty, read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
 LEDGER_CUTOFF = dt.datetime(2024, 12, 15)
@@ -45,11 +45,16 @@ class ExtractLoader:
         return self._read("ledger", "source_path string, load_id string")
 
     def landing(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work}/landing")
+        schema = ("source_path string, line_no bigint, id bigint, custid string, orderdate string, "
+                  "amount bigint, status string, updated_at timestamp_ntz, comments string, "
+                  "source_system string, load_id string")
+        return read_or_empty(self.spark, f"{self.work}/landing", schema)
 
     def load(self, manifest: DataFrame, lines: DataFrame, force: bool = False,
-             gate: bool = True) -> int:
-        files = ex.ready_extracts(manifest) if gate else ex.extracts(manifest)
+             gate: bool = True, pattern: str = ex.DATA_FILE_RE) -> int:
+        """Load the not yet loaded extracts of ``manifest`` (only those with
+        their marker when ``gate``); returns the number of files loaded."""
+        files = ex.ready_extracts(manifest) if gate else ex.extracts(manifest, pattern)
         if not force:
             files = files.join(self.ledger(), "source_path", "left_anti")
         paths = sorted(r.source_path for r in files.select("source_path").collect())

@@ -8,6 +8,7 @@ that concurrent or repeated runs never overwrite one another.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,20 @@ def build_session(app_name: str = "millrace", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a machine-local fallback would break
-    on a cluster, where every executor must see the same files.
+    A session in local mode without the setting gets a fresh temporary folder,
+    since there every task runs on the one machine. Any other session without
+    it raises: a machine-local fallback would break on a cluster, where every
+    executor must see the same files.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="millrace-ckpt-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -6,6 +6,7 @@ lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``; an empty frame of that schema
+    while nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class Warehouse:
     """Lazy access to the tables under one folder: ``wh.shop_orders``."""
 

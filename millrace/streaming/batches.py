@@ -27,13 +27,6 @@ class BatchLedger:
              .write.mode("append").parquet(self.path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def run_available(stream: DataFrame, handler, checkpoint: str):
     """Run ``handler(batch_df, batch_id)`` over everything available now."""
     query = (stream.writeStream.foreachBatch(handler)

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
-from millrace.streaming.batches import BatchLedger, read_or_empty, run_available
+from millrace.sources.tables import read_or_empty
+from millrace.streaming.batches import BatchLedger, run_available
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("txn_id", T.StringType()),
