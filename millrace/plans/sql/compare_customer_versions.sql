@@ -1,6 +1,8 @@
 -- Mismatches between each customer's first and latest version in columns 2-4 and 6-9.
-WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp, email DESC NULLS LAST, customer_name DESC NULLS LAST) AS rn FROM shoppers) WHERE rn = 1),
-b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp DESC, email DESC NULLS LAST, customer_name DESC NULLS LAST) AS rn FROM shoppers) WHERE rn = 1)
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp, email DESC NULLS LAST, customer_name DESC NULLS LAST,
+         customer_name DESC NULLS LAST, customer_type DESC NULLS LAST, region DESC NULLS LAST, signup_date DESC NULLS LAST, is_active DESC NULLS LAST, loyalty_score DESC NULLS LAST, email DESC NULLS LAST, phone_number DESC NULLS LAST, referred_by DESC NULLS LAST, updated_timestamp DESC NULLS LAST) AS rn FROM shoppers) WHERE rn = 1),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_timestamp DESC, email DESC NULLS LAST, customer_name DESC NULLS LAST,
+         customer_name DESC NULLS LAST, customer_type DESC NULLS LAST, region DESC NULLS LAST, signup_date DESC NULLS LAST, is_active DESC NULLS LAST, loyalty_score DESC NULLS LAST, email DESC NULLS LAST, phone_number DESC NULLS LAST, referred_by DESC NULLS LAST, updated_timestamp DESC NULLS LAST) AS rn FROM shoppers) WHERE rn = 1)
 SELECT a.customer_id, 2 AS position, 'customer_name' AS column_name, CAST(a.customer_name AS VARCHAR) AS a_value, CAST(b.customer_name AS VARCHAR) AS b_value
 FROM a JOIN b ON a.customer_id = b.customer_id WHERE a.customer_name IS DISTINCT FROM b.customer_name
 UNION ALL SELECT a.customer_id, 3 AS position, 'customer_type' AS column_name, CAST(a.customer_type AS VARCHAR) AS a_value, CAST(b.customer_type AS VARCHAR) AS b_value

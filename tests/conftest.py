@@ -29,6 +29,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
