@@ -146,13 +146,15 @@ NAME_HINTS = [
 
 
 def classify_columns(df: DataFrame, table: str, min_rate: float = 0.8) -> DataFrame:
-    """Category, semantic type and confidence per column from its name and
-    the share of its non-NULL values matching each value pattern, computed
-    in one aggregate over the table."""
+    """Category, semantic type and confidence per column from its name and,
+    for text columns, the share of non-NULL values matching each value
+    pattern, computed in one aggregate over the table. Dates and numbers are
+    judged by name alone: their text forms look like phone numbers."""
     cols = df.columns
+    is_text = {f.name: f.dataType.simpleString() == "string" for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(cols):
-        v = F.col(c).cast("string")
+        v = F.col(c) if is_text[c] else F.lit(None).cast("string")
         aggs.append(F.count(v).alias(f"n{i}"))
         for j, (_, _, pat) in enumerate(VALUE_PATTERNS):
             aggs.append(F.count_if(F.trim(v).rlike(pat)).alias(f"m{i}_{j}"))
