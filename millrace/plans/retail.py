@@ -440,3 +440,44 @@ def monthly_channel_pivot(spark, root):
 
 def channel_one_hot(spark, root):
     return channel_indicators(_fact_sales(spark, root))
+
+
+def top_brand_by_city_class(fact_sales: DataFrame, catalog_items: DataFrame,
+                            stg_orders: DataFrame, cities: DataFrame, year: int,
+                            metro_min_population: float) -> DataFrame:
+    """Best-selling brand per category and month of ``year``, separately for
+    Metro and Non-Metro cities, ties kept.
+
+    A sale's city is its order's shipping region; ``cities`` (``city``,
+    ``population``) classes a city Metro when its population is above
+    ``metro_min_population``. Sales of orders without a known city are
+    classed ``Unknown`` rather than dropped. Brands are compared after
+    trimming and title-casing, since the catalog spells some of them in
+    several ways. Sales are ``quantity * unit_price``; lines whose item is
+    not in the catalog have no brand, and brands whose every sale lacks a
+    quantity or price have no total; neither competes.
+
+    The catalog is a fixed reference list and is broadcast; lines are reduced
+    to one row per (order, month, category, brand) before they meet the
+    orders, so the hot items shrink before the shuffle.
+    """
+    items = catalog_items.select("item_id", "category_name",
+                                 text.title_case(text.strip("brand")).alias("brand"))
+    lines = (fact_sales.filter(F.year("sale_date") == year)
+             .join(F.broadcast(items), "item_id", "inner")
+             .groupBy("order_id", month_start("sale_date").alias("sale_month"),
+                      "category_name", "brand")
+             .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_sales")))
+    klass = (cities.select(F.col("city").alias("shipping_region"),
+                           F.when(F.col("population") > metro_min_population, "Metro")
+                            .otherwise("Non-Metro").alias("city_class")))
+    orders = stg_orders.select("order_id", "shipping_region").join(klass, "shipping_region", "left")
+    joined = lines.join(orders, "order_id", "left").withColumn(
+        "city_class", F.coalesce("city_class", F.lit("Unknown")))
+    totals = (joined.groupBy("city_class", "category_name", "sale_month", "brand")
+              .agg(F.sum("_sales").cast("decimal(38,4)").alias("total_sales"))
+              .filter(F.col("total_sales").isNotNull()))
+    w = Window.partitionBy("city_class", "category_name", "sale_month").orderBy(
+        F.col("total_sales").desc_nulls_last())
+    return (totals.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1)
+                  .drop("_rank"))
