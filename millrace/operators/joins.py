@@ -1,0 +1,25 @@
+"""Joins with a lookup side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def with_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column,
+                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``df`` to the reference table ``lookup``.
+
+    The lookup's rows are counted first (for a Parquet scan, mostly footer
+    metadata). Up to ``max_rows`` it is broadcast, so the large side is
+    neither shuffled nor skewed by its hot keys; beyond that the join is left
+    to the planner, which shuffles both sides and splits skewed partitions.
+    """
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, on, how)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from millrace.functions import text
 from millrace.functions.dates import month_start
 from millrace.operators import changes
+from millrace.operators.joins import with_lookup
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
@@ -268,11 +269,11 @@ def pending_orders_report(fact_orders: DataFrame, fact_sales: DataFrame) -> Data
 def star_sales(fact_sales: DataFrame, stg_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales by month, shipping region and product category.
 
-    The catalog is a fixed reference list, so it is broadcast. Lines are
-    reduced per (order, month, category) before the join with orders.
+    The catalog is a reference list, broadcast after a size check. Lines
+    are reduced per (order, month, category) before the join with orders.
     """
-    lines = (fact_sales.join(F.broadcast(dim_products.select("item_id", "category_name")),
-                             "item_id", "left")
+    lines = (with_lookup(fact_sales, dim_products.select("item_id", "category_name"),
+                         "item_id", "left")
              .groupBy("order_id", month_start("sale_date").alias("sale_month"), "category_name")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
                   F.sum("net_amount").alias("_net")))
@@ -457,14 +458,14 @@ def top_brand_by_city_class(fact_sales: DataFrame, catalog_items: DataFrame,
     not in the catalog have no brand, and brands whose every sale lacks a
     quantity or price have no total; neither competes.
 
-    The catalog is a fixed reference list and is broadcast; lines are reduced
+    The catalog is a reference list, broadcast after a size check; lines are reduced
     to one row per (order, month, category, brand) before they meet the
     orders, so the hot items shrink before the shuffle.
     """
     items = catalog_items.select("item_id", "category_name",
                                  text.title_case(text.strip("brand")).alias("brand"))
     lines = (fact_sales.filter(F.year("sale_date") == year)
-             .join(F.broadcast(items), "item_id", "inner")
+             .transform(lambda df: with_lookup(df, items, "item_id", "inner"))
              .groupBy("order_id", month_start("sale_date").alias("sale_month"),
                       "category_name", "brand")
              .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_sales")))
