@@ -4,6 +4,7 @@ with a ledger, quarantine, validation runs and per-file history."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,8 @@ class ExtractLoader:
         self.spark = spark
         self.work = work.rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.work}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-
     def ledger(self) -> DataFrame:
-        return self._read("ledger", "source_path string, load_id string")
+        return read_or_empty(self.spark, f"{self.work}/ledger", "source_path string, load_id string")
 
     def landing(self) -> DataFrame:
         schema = ("source_path string, line_no bigint, id bigint, custid string, orderdate string, "
@@ -60,7 +55,6 @@ class ExtractLoader:
         paths = sorted(r.source_path for r in files.select("source_path").collect())
         if not paths:
             return 0
-        import hashlib
         load_id = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
         batch = files.filter(F.col("source_path").isin(paths))
         parsed = ex.parse_data_lines(lines, batch).cache()

@@ -30,7 +30,10 @@ MARKER_RE = r"^orders_(\d{4})_(\d{2})_(\d{2})\.OK$"
 ANY_EXTRACT_RE = r"^orders_.*\.csv(\.gz)?$"
 SOURCE_RE = r"^landing/(.+)/[^/]+$"
 # A comma is a separator when an even number of quotes follows it.
-FIELD_SPLIT_RE = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One delimited field after the line start or a comma: a double-quoted run
+# (doubled quotes inside) or anything up to the next comma. Matching field by
+# field keeps the scan linear in the line length.
+FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 INTEGER_RE = r"^[+-]?[0-9]+$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -79,7 +82,7 @@ def ready_extracts(manifest: DataFrame) -> DataFrame:
 
 def split_fields(line: Column) -> Column:
     """Fields of a delimited line, quotes removed, not trimmed."""
-    parts = F.split(line, FIELD_SPLIT_RE, -1)
+    parts = F.regexp_extract_all(line, F.lit(FIELD_RE), 1)
     return F.transform(parts, unquote)
 
 
@@ -96,7 +99,18 @@ def extract_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     kept = lines.join(files.select(F.col("source_path").alias("path")), "path", "left_semi")
     kept = kept.filter(F.length(text.strip("line")) > 0)
     return kept.select(F.col("path").alias("source_path"), "line_no", "line",
-                       split_fields(F.col("line")).alias("_fields"))
+                       *computed_once(split_fields(F.col("line")).alias("_fields")))
+
+
+def computed_once(*exprs: Column) -> list[Column]:
+    """``exprs`` as columns computed once per row.
+
+    The optimizer inlines a projected expression into every filter and
+    projection that uses it, so an expensive parse referenced by many checks
+    would run once per reference. Produced by a one-row generator instead,
+    the values are plain attributes downstream.
+    """
+    return [F.inline(F.array(F.struct(*exprs)))]
 
 
 def _is_integer(c: Column) -> Column:
@@ -116,7 +130,7 @@ def parse_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     cleaned = F.transform("_fields", lambda f: F.when(
         ~F.array_contains(tokens, text.strip(f)), text.strip(f)))
-    data = data.withColumn("_f", cleaned).withColumn("field_count", F.size("_fields"))
+    data = data.select("*", *computed_once(cleaned.alias("_f"), F.size("_fields").alias("field_count")))
     field = {name: F.get(F.col("_f"), i) for i, name in enumerate(EXTRACT_COLUMNS)}
     ts_ok = parse_timestamp_strict(field["updated_at"], TIMESTAMP_FORMAT).isNotNull()
     wrong_count = F.col("field_count") != len(EXTRACT_COLUMNS)
