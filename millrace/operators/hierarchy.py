@@ -15,7 +15,8 @@ def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: st
     runs on the driver but only counts the frontier. Each level is written with a
     reliable checkpoint, so the emptiness test and the next level read it
     instead of recomputing the chain.
-    Nodes whose chain never reaches a root give no row.
+    Nodes whose chain never reaches a root give no row. A walk deeper than
+    the number of distinct nodes can only come from a cycle and raises.
     """
     children = edges.filter(F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent"))
@@ -23,9 +24,12 @@ def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: st
         F.col(id_col).alias(id_col), F.lit(None).cast("string").alias("parent_id"),
         F.col(id_col).alias("root_id"), F.lit(0).alias("depth"))
     reached = level
+    max_depth = edges.select(id_col).distinct().count()
     depth = 0
     while True:
         depth += 1
+        if depth > max_depth:
+            raise ValueError(f"the {parent_col} links form a cycle below a root")
         nxt = (level.select(F.col(id_col).alias("_parent"), "root_id")
                .join(children, "_parent")
                .select(F.col("_child").alias(id_col), F.col("_parent").alias("parent_id"),

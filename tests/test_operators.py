@@ -220,3 +220,10 @@ def test_bin_fixed_edges_are_right_closed(spark, edges, value, want):
     labels = ["0-50", "50-100"]
     got = spark.range(1).select(aggregates.bin_fixed(F.lit(value), edges, labels).alias("b")).first()
     assert got["b"] == want
+
+
+def test_walk_down_stops_on_a_cycle(spark):
+    edges = spark.createDataFrame([("r", None), ("a", "r"), ("a", "b"), ("b", "a")],
+                                  "id string, parent string")
+    with pytest.raises(ValueError):
+        hierarchy.walk_down(spark, edges, "id", "parent").collect()
