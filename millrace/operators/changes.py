@@ -158,6 +158,12 @@ def restore_rows(past: DataFrame, current: DataFrame, keys: Sequence[str],
                   .select(*keys, *[F.col(f"o.{v}").alias(v) for v in values], action_col))
 
 
+def _stable_tail(df: DataFrame, skip: Sequence[str]) -> list[Column]:
+    """The remaining columns, descending with NULL last: versions still tied
+    after the stated order are picked the same way on every run."""
+    return [F.col(c).desc_nulls_last() for c in df.columns if c not in skip]
+
+
 def scd2_from_versions(versions: DataFrame, key: str, ts_col: str,
                        tie_order: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     """Type 2 history where every newer version closes the previous one.
@@ -167,7 +173,8 @@ def scd2_from_versions(versions: DataFrame, key: str, ts_col: str,
     timestamp, NULL for the newest. One window partitioning by ``key``
     serves both the tie-break and the ``lead``.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order)
+    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order,
+                                        *_stable_tail(versions, [key, ts_col]))
     firsts = (versions.withColumn("_prev_ts", F.lag(ts_col).over(w))
               .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col(ts_col))))
     w2 = Window.partitionBy(key).orderBy(ts_col)
@@ -190,7 +197,8 @@ def scd2_check(versions: DataFrame, key: str, ts_col: str, checked: Sequence[str
     no run needs its own pass over the data.
     """
     runs = sorted(runs)
-    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order)
+    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order,
+                                        *_stable_tail(versions, [key, ts_col]))
     firsts = (versions.withColumn("_prev_ts", F.lag(ts_col).over(w))
               .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col(ts_col))))
     w2 = Window.partitionBy(key).orderBy(ts_col)
