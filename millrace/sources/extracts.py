@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import text
+from millrace.functions.columns import computed_once
 from millrace.functions.dates import parse_timestamp_strict
 
 # Fixed layout of an order extract, in field order.
@@ -102,17 +103,6 @@ def extract_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
                        *computed_once(split_fields(F.col("line")).alias("_fields")))
 
 
-def computed_once(*exprs: Column) -> list[Column]:
-    """``exprs`` as columns computed once per row.
-
-    The optimizer inlines a projected expression into every filter and
-    projection that uses it, so an expensive parse referenced by many checks
-    would run once per reference. Produced by a one-row generator instead,
-    the values are plain attributes downstream.
-    """
-    return [F.inline(F.array(F.struct(*exprs)))]
-
-
 def _is_integer(c: Column) -> Column:
     return c.rlike(INTEGER_RE) & c.try_cast("bigint").isNotNull()
 

@@ -4,10 +4,11 @@ from it by a chained stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions.columns import computed_once
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_or_empty
@@ -46,12 +47,14 @@ NUMERIC_TYPE_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 def parse_payments(events: DataFrame) -> DataFrame:
     """Type every message and give the reason when it cannot be typed.
 
-    The payload is parsed once into a variant; field types are read from it,
-    so a quoted amount is told apart from a JSON number.
+    The payload is parsed once per message into a variant; field types are
+    read from it, so a quoted amount is told apart from a JSON number.
     """
-    v = F.expr("try_parse_json(payload)")
-    df = events.withColumn("_v", v)
-    vtype = lambda path: F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+    df = events.select("*", *computed_once(F.expr("try_parse_json(payload)").alias("_v")))
+
+    def vtype(path: str) -> Column:
+        return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+
     ts_text = F.expr("try_variant_get(_v, '$.timestamp', 'string')")
     ts_norm = F.when(ts_text.rlike(ISO_Z_RE),
                      F.regexp_replace(F.regexp_replace(ts_text, "T", " "), "Z$", "")) \
