@@ -10,7 +10,8 @@ import millrace
 JOB_MODULES = (
     "millrace.plans.checks", "millrace.plans.customers", "millrace.plans.governed",
     "millrace.plans.history", "millrace.plans.ingest", "millrace.plans.operations",
-    "millrace.plans.profiles", "millrace.plans.retail", "millrace.streaming.payments",
+    "millrace.plans.profiles", "millrace.plans.retail", "millrace.plans.upkeep",
+    "millrace.streaming.payments",
     "millrace.streaming.changes", "millrace.streaming.files",
 )
 

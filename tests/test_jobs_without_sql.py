@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import governance as gov
-from millrace.plans import governed
+from millrace.plans import governed, retail, upkeep
 from millrace.sources.tables import read_table
 from millrace.streaming import payments
 
@@ -66,3 +66,12 @@ def test_payment_quarantine_and_typed_events_split_the_input(spark, root):
     assert typed.count() == typed.select("txn_id").distinct().count() == good_txns.count()
     assert bad.join(raw, "event_offset", "left_anti").count() == 0
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_clustered_layout_files_hold_ordered_date_ranges(spark, root):
+    files = upkeep.clustered_sales_layout(spark, root, files=4).orderBy("first_sale_date").collect()
+    fact_rows = retail.fact_sales(spark, root).count()
+    assert sum(f.rows for f in files) == fact_rows
+    # Range partitioning on (sale_date, item_id): one date may straddle two files,
+    # but the files never interleave.
+    assert all(a.last_sale_date <= b.first_sale_date for a, b in zip(files, files[1:]))
