@@ -14,6 +14,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+MIB = 1024 * 1024
+
+# Bytes of input per task that keep a shuffle partition well inside executor
+# memory while leaving few enough tasks for the scheduler.
+TARGET_PARTITION_BYTES = 256 * MIB
+
+
+def sizing_for(input_bytes: int, cores: int,
+               target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on ``cores`` task slots.
+
+    Scans split files into ``target_partition_bytes`` pieces. The shuffle
+    starts with enough partitions for that size (at least two waves of the
+    cores) and AQE coalesces the ones that turn out small. A partition over
+    five times the median and above the advisory size is treated as skewed
+    and split in joins. Broadcasts stay behind a fixed 64 MiB limit whatever
+    the input size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * MIB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+    }
+
+
 def build_session(app_name: str = "millrace", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

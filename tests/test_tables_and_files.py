@@ -76,3 +76,12 @@ def test_load_csv_skips_bad_rows_and_lists_files(spark):
         files.load_csv(spark, os.path.join(folder, "a.csv"), st).collect()
     listed = files.list_files(spark, folder, pattern=r"\.csv$").collect()
     assert [r.file_name for r in listed] == ["a.csv"] and listed[0].size_bytes > 0
+
+
+def test_sizing_scales_partitions_with_input():
+    from millrace.session import MIB, sizing_for
+    small = sizing_for(10 * MIB, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_for(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * MIB)
+    assert big["spark.sql.autoBroadcastJoinThreshold"] == small["spark.sql.autoBroadcastJoinThreshold"]
