@@ -187,9 +187,11 @@ def shape_sales(lines: DataFrame) -> DataFrame:
 
 
 def latest_sale_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per ``sale_id``, the latest landed; rows sharing id and load
-    time are identical copies."""
-    return latest_per_key(order_lines, ["sale_id"], [F.col("loaded_at").desc_nulls_last()])
+    """One row per ``sale_id``, the latest landed. Rows sharing id and load
+    time are identical copies, so no further tie-break is needed, and a job
+    reads only the columns it uses."""
+    return latest_per_key(order_lines, ["sale_id"], [F.col("loaded_at").desc_nulls_last()],
+                          stable=False)
 
 
 def build_fact_sales(order_lines: DataFrame) -> DataFrame:
@@ -217,34 +219,46 @@ def sales_performance_report(fact_sales: DataFrame, as_of: dt.date = dt.date(202
                              months: int = 13) -> DataFrame:
     """Monthly totals of the last ``months`` months (cut at the day, no upper
     bound), the best and worst months by sales and the most and least
-    ordered items by quantity, ties kept."""
+    ordered items by quantity, ties kept.
+
+    One aggregate with two grouping sets, by month and by item, reads the
+    fact once; the best and worst values come from windows over each set's
+    rows (a few months, one row per item), never from a second pass.
+    """
     recent = fact_sales.filter(F.col("sale_date") >= F.add_months(F.lit(as_of), -months))
-    value = (F.col("quantity") * F.col("unit_price"))
-    monthly = (recent.groupBy(month_start("sale_date").alias("metric_date"))
-               .agg(F.sum(value).cast("decimal(38,4)").alias("total_sales"),
-                    F.sum("quantity").cast("decimal(38,2)").alias("total_quantity")))
-    items = (recent.groupBy("item_id")
-             .agg(F.sum(value).cast("decimal(38,4)").alias("total_sales"),
-                  F.sum("quantity").cast("decimal(38,2)").alias("total_quantity")))
+    totals = (recent.select(month_start("sale_date").alias("metric_date"), "item_id",
+                            (F.col("quantity") * F.col("unit_price")).alias("_value"), "quantity")
+              .groupingSets([["metric_date"], ["item_id"]], "metric_date", "item_id")
+              .agg(F.sum("_value").cast("decimal(38,4)").alias("total_sales"),
+                   F.sum("quantity").cast("decimal(38,2)").alias("total_quantity"),
+                   F.grouping_id().alias("_set")))
+    by_set = Window.partitionBy("_set")
+    totals = totals.withColumns({
+        "_hi_sales": F.max("total_sales").over(by_set), "_lo_sales": F.min("total_sales").over(by_set),
+        "_hi_qty": F.max("total_quantity").over(by_set), "_lo_qty": F.min("total_quantity").over(by_set)})
+    # grouping_id is 1 for the month set (item aggregated away) and 2 for the item set.
+    is_month, is_item = F.col("_set") == 1, F.col("_set") == 2
     null_date = F.lit(None).cast("date")
     null_item = F.lit(None).cast("string")
     null_qty = F.lit(None).cast("decimal(38,2)")
-    parts = [monthly.select(F.lit("monthly_sales").alias("metric_type"), "metric_date",
-                            "total_sales", "total_quantity", null_item.alias("item_id"))]
-    for label, pick in (("highest_sales_month", F.max), ("lowest_sales_month", F.min)):
-        best = monthly.select(pick("total_sales")).scalar()
-        parts.append(monthly.filter(F.col("total_sales") == best).select(
-            F.lit(label).alias("metric_type"), "metric_date", "total_sales",
-            null_qty.alias("total_quantity"), null_item.alias("item_id")))
-    for label, pick in (("highest_ordered_item", F.max), ("lowest_ordered_item", F.min)):
-        best = items.select(pick("total_quantity")).scalar()
-        parts.append(items.filter(F.col("total_quantity") == best).select(
-            F.lit(label).alias("metric_type"), null_date.alias("metric_date"), "total_sales",
-            "total_quantity", "item_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def metric(label, date, qty, item):
+        return F.struct(F.lit(label).alias("metric_type"), date.alias("metric_date"),
+                        F.col("total_sales").alias("total_sales"), qty.alias("total_quantity"),
+                        item.alias("item_id"))
+    month, qty, item = F.col("metric_date"), F.col("total_quantity"), F.col("item_id")
+    rows = F.array(
+        F.when(is_month, metric("monthly_sales", month, qty, null_item)),
+        F.when(is_month & (F.col("total_sales") == F.col("_hi_sales")),
+               metric("highest_sales_month", month, null_qty, null_item)),
+        F.when(is_month & (F.col("total_sales") == F.col("_lo_sales")),
+               metric("lowest_sales_month", month, null_qty, null_item)),
+        F.when(is_item & (qty == F.col("_hi_qty")),
+               metric("highest_ordered_item", null_date, qty, item)),
+        F.when(is_item & (qty == F.col("_lo_qty")),
+               metric("lowest_ordered_item", null_date, qty, item)))
+    return (totals.select(F.explode(rows).alias("m")).filter(F.col("m").isNotNull())
+                  .select("m.*"))
 
 
 def pending_orders_report(fact_orders: DataFrame, fact_sales: DataFrame) -> DataFrame:
