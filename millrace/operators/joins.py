@@ -13,7 +13,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def with_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column,
                 how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``df`` to the reference table ``lookup``.
+    """Join ``df`` to the lookup table ``lookup``.
 
     The lookup's rows are counted first (for a Parquet scan, mostly footer
     metadata). Up to ``max_rows`` it is broadcast, so the large side is

@@ -27,5 +27,5 @@ def job(name: str):
 
 
 def sql_jobs() -> dict[str, str]:
-    """Every reference SQL file, by the job it states."""
+    """Every expected-result SQL file, by the job it states."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
