@@ -47,3 +47,22 @@ def test_change_merge_replayed_batch_keeps_state(spark, data_dir):
     job.run(change_streams.order_change_stream(spark, root))
     assert _sorted(job.state()) == state
     assert job.state().groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_file_stream_loads_each_matching_file_once(spark, tmp_path):
+    from millrace.streaming.files import stream_file_ingest
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "orders_1.csv").write_text("id,amount\n1,10\n2,20\n")
+    (landing / "notes.csv").write_text("id,amount\n99,99\n")
+    target, checkpoint = str(tmp_path / "target"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream_file_ingest(spark, str(landing), "id int, amount int", r"/orders_[^/]*\.csv$",
+                           target, checkpoint, options={"header": "true"})
+        return sorted((r.id, r.amount) for r in spark.read.parquet(target).collect())
+
+    assert run() == [(1, 10), (2, 20)]
+    (landing / "orders_2.csv").write_text("id,amount\n3,30\n")
+    assert run() == [(1, 10), (2, 20), (3, 30)]
+    assert run() == [(1, 10), (2, 20), (3, 30)]
