@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 
 def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: str,
               checkpoint_every: int = 1) -> DataFrame:
@@ -18,6 +20,7 @@ def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: st
     Nodes whose chain never reaches a root give no row. A walk deeper than
     the number of distinct nodes can only come from a cycle and raises.
     """
+    checkpoint_root(spark)
     children = edges.filter(F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent"))
     level = edges.filter(F.col(parent_col).isNull()).select(

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 # Bits of ``monotonically_increasing_id`` that hold the row's position within
 # its partition; the partition id sits above them.
 _ROW_BITS = 33
@@ -82,6 +84,7 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
     Pass ``start`` as the table's current maximum plus ``step`` to continue a
     sequence.
     """
+    checkpoint_root(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     placed = (df.orderBy(*order)
                 .withColumn("_pid", F.spark_partition_id())
