@@ -5,16 +5,28 @@ Partitioned windows put a whole partition key into one task. Where the key
 is a business entity that can be hot (one item holding a large share of all
 sale lines), the running operators first reduce rows to one per key and day,
 run the window over those bounded daily rows, and finish inside each
-(key, day) partition, so no task sees all of a hot key's rows.
+(key, day) partition, so no task sees all of a hot key's rows. A (key, day)
+group that is itself hot is split across tasks by :func:`prefix_aggregates`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import BROADCAST_MAX_ROWS
+from millrace.session import checkpoint_root
+
+# Rows above which one group's ordered window is split across tasks.
+HOT_GROUP_ROWS = 5_000_000
+
+# Aggregate of the rows, and the aggregate that combines partial results.
+_PREFIX_FNS = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "max": (F.max, F.max),
+               "min": (F.min, F.min)}
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -116,22 +128,100 @@ def window_expanding(df, col, part, order, fns=None):
     return df.withColumns({name: fn(col).over(w) for name, fn in fns.items()})
 
 
+def _combine(fn: str, before: Column, within: Column) -> Column:
+    if fn == "sum":
+        return (F.when(before.isNull(), within).when(within.isNull(), before)
+                 .otherwise(before + within))
+    if fn == "count":
+        return F.coalesce(before, F.lit(0)) + within
+    return F.greatest(before, within) if fn == "max" else F.least(before, within)
+
+
+def _null_safe_on(left: DataFrame, right_prefix: str, cols: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b,
+                  [left[c].eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols])
+
+
+def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
+                      specs: Mapping[str, tuple[str, str]],
+                      hot_rows: int = HOT_GROUP_ROWS,
+                      sizes: DataFrame | None = None) -> DataFrame:
+    """Running aggregates row by row (inclusive) within each ``group`` in
+    ``order``; ``specs`` maps an output name to ``(fn, column)`` with ``fn``
+    one of sum, count, max and min.
+
+    Groups of up to ``hot_rows`` rows use a plain window. Larger groups
+    would put all their rows in one task, so their rows are range-partitioned
+    on (group, order) and checkpointed: each task computes prefixes within
+    its slice, and each slice adds the combined totals of the slices before
+    it (one small row per slice and group).
+
+    ``sizes`` (the group columns and ``_rows``) saves the pass that counts
+    rows per group when the caller has the counts already.
+    """
+    group, order = list(group), _cols(order)
+
+    def running(frame: DataFrame, part: Sequence) -> DataFrame:
+        w = (Window.partitionBy(*part).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return frame.withColumns({n: _PREFIX_FNS[fn][0](c).over(w) for n, (fn, c) in specs.items()})
+
+    if sizes is None:
+        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = (sizes.filter(F.col("_rows") > hot_rows)
+             .select(*[F.col(g).alias(f"_hot_{g}") for g in group], F.lit(True).alias("_is_hot")))
+    hot_groups = hot.count()
+    if hot_groups == 0:
+        return running(df, group)
+    if hot_groups <= BROADCAST_MAX_ROWS:
+        hot = F.broadcast(hot)
+    tagged = df.join(hot, _null_safe_on(df, "_hot_", group), "left").select(
+        *[df[c] for c in df.columns], F.coalesce("_is_hot", F.lit(False)).alias("_is_hot"))
+    cold = running(tagged.filter(~F.col("_is_hot")), group).drop("_is_hot")
+
+    checkpoint_root(df.sparkSession)
+    placed = (tagged.filter(F.col("_is_hot")).drop("_is_hot")
+              .repartitionByRange(*[F.col(g) for g in group], *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
+    within = running(placed, ["_slice", *group])
+    totals = placed.groupBy("_slice", *group).agg(
+        *[_PREFIX_FNS[fn][0](c).alias(n) for n, (fn, c) in specs.items()])
+    earlier = (Window.partitionBy(*group).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(
+        F.col("_slice").alias("_off__slice"), *[F.col(g).alias(f"_off_{g}") for g in group],
+        *[_PREFIX_FNS[fn][1](n).over(earlier).alias(f"_before_{n}") for n, (fn, _) in specs.items()])
+    on = (within["_slice"] == F.col("_off__slice")) & _null_safe_on(within, "_off_", group)
+    hot_out = within.join(offsets, on, "left").select(
+        *[within[c] for c in df.columns],
+        *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in specs.items()])
+    return cold.unionByName(hot_out)
+
+
 def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
-                   rows_name: str = "running_rows", range_name: str = "running_range") -> DataFrame:
+                   rows_name: str = "running_rows", range_name: str = "running_range",
+                   hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Running sums of ``value`` per ``key`` in (``day``, ``tiebreak``) order.
 
     ``rows_name`` adds row by row; ``range_name`` includes every row of the
     key up to and including the row's day, so rows of one day share it. Sums
     over only NULLs are NULL.
 
-    The key's history is first reduced to one row per day; the running sums
-    of those daily rows need only the days of a key in one task, and the
-    within-day part runs partitioned by (key, day).
+    The key's history is first reduced to one row per day and checkpointed;
+    the running sums of those daily rows need only the days of a key in one
+    task. The within-day part runs partitioned by (key, day), and a (key,
+    day) group over ``hot_rows`` rows is split by :func:`prefix_aggregates`
+    using the daily row counts.
     """
+    checkpoint_root(df.sparkSession)
     daily = (df.groupBy(key, day)
-               .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n")))
+               .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n"),
+                    F.count(F.lit(1)).alias("_rows"))
+               .checkpoint())
     upto = (Window.partitionBy(key).orderBy(day)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sizes = daily.select(key, day, "_rows")
     daily = daily.select(
         key, day,
         F.sum("_day_sum").over(upto).alias("_cum_sum"),
@@ -139,11 +229,10 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
         (F.sum("_day_sum").over(upto) - F.coalesce(F.col("_day_sum"), F.lit(0))).alias("_before_sum"),
         (F.sum("_day_n").over(upto) - F.col("_day_n")).alias("_before_n"),
     )
-    within = (Window.partitionBy(key, day).orderBy(tiebreak)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (df.withColumn("_in_sum", F.sum(value).over(within))
-             .withColumn("_in_n", F.count(value).over(within))
-             .join(daily, [key, day], "left"))
+    out = (prefix_aggregates(df, [key, day], [tiebreak],
+                             {"_in_sum": ("sum", value), "_in_n": ("count", value)}, hot_rows,
+                             sizes)
+           .join(daily, [key, day], "left"))
     rows_total = F.when(F.col("_before_n") + F.col("_in_n") > 0,
                         F.coalesce(F.col("_before_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0)))
     range_total = F.when(F.col("_cum_n") > 0, F.col("_cum_sum"))
@@ -152,25 +241,28 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
                .drop("_in_sum", "_in_n", "_cum_sum", "_cum_n", "_before_sum", "_before_n"))
 
 
-def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str) -> DataFrame:
+def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
+                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Running maximum, minimum and mean of ``value`` per ``key`` in
     (``day``, ``tiebreak``) order, reduced to daily rows first like
     :func:`running_totals` so a hot key is spread over (key, day) tasks."""
+    checkpoint_root(df.sparkSession)
     daily = (df.groupBy(key, day)
                .agg(F.max(value).alias("_dmax"), F.min(value).alias("_dmin"),
-                    F.sum(value).alias("_dsum"), F.count(value).alias("_dn")))
+                    F.sum(value).alias("_dsum"), F.count(value).alias("_dn"),
+                    F.count(F.lit(1)).alias("_rows"))
+               .checkpoint())
+    sizes = daily.select(key, day, "_rows")
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(
         key, day,
         F.max("_dmax").over(before).alias("_bmax"), F.min("_dmin").over(before).alias("_bmin"),
         F.sum("_dsum").over(before).alias("_bsum"), F.sum("_dn").over(before).alias("_bn"))
-    within = (Window.partitionBy(key, day).orderBy(tiebreak)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (df.withColumn("_imax", F.max(value).over(within))
-             .withColumn("_imin", F.min(value).over(within))
-             .withColumn("_isum", F.sum(value).over(within))
-             .withColumn("_in", F.count(value).over(within))
-             .join(daily, [key, day], "left"))
+    out = (prefix_aggregates(df, [key, day], [tiebreak],
+                             {"_imax": ("max", value), "_imin": ("min", value),
+                              "_isum": ("sum", value), "_in": ("count", value)}, hot_rows,
+                             sizes)
+           .join(daily, [key, day], "left"))
     n = F.coalesce(F.col("_bn"), F.lit(0)) + F.col("_in")
     total = F.coalesce(F.col("_bsum"), F.lit(0)) + F.coalesce(F.col("_isum"), F.lit(0))
     return (out.withColumn("running_max", F.greatest("_bmax", "_imax"))

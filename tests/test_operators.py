@@ -46,7 +46,12 @@ def _running_brute(rows):
     return out
 
 
-def test_running_totals_match_row_by_row_sums(spark):
+# A low bound sends the busy (key, day) groups through the split path.
+SPLIT_BOUNDS = [windows.HOT_GROUP_ROWS, 3]
+
+
+@pytest.mark.parametrize("hot_rows", SPLIT_BOUNDS)
+def test_running_totals_match_row_by_row_sums(spark, hot_rows):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -56,17 +61,18 @@ def test_running_totals_match_row_by_row_sums(spark):
         rows.append((key, day, i, value))
     df = spark.createDataFrame(rows, "k string, d date, id int, v int")
     got = {r["id"]: (r["running_rows"], r["running_range"])
-           for r in _rows(windows.running_totals(df, "k", "d", "id", "v"))}
+           for r in _rows(windows.running_totals(df, "k", "d", "id", "v", hot_rows=hot_rows))}
     assert got == _running_brute(rows)
 
 
-def test_expanding_stats_match_brute_force(spark):
+@pytest.mark.parametrize("hot_rows", SPLIT_BOUNDS)
+def test_expanding_stats_match_brute_force(spark, hot_rows):
     rnd = random.Random(3)
     rows = [("hot" if i % 4 else "x", dt.date(2024, 2, 1) + dt.timedelta(days=rnd.randrange(9)), i,
              None if rnd.random() < 0.15 else float(rnd.randrange(100))) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, d date, id int, v double")
     got = {r["id"]: (r["running_max"], r["running_min"], r["running_avg"])
-           for r in _rows(windows.expanding_stats(df, "k", "d", "id", "v"))}
+           for r in _rows(windows.expanding_stats(df, "k", "d", "id", "v", hot_rows=hot_rows))}
     for key in {r[0] for r in rows}:
         seen = []
         for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
@@ -78,6 +84,25 @@ def test_expanding_stats_match_brute_force(spark):
             assert (g[2] is None and want[2] is None) or abs(g[2] - want[2]) < 1e-9
 
 
+def test_prefix_aggregates_split_hot_group_with_null_keys(spark):
+    rnd = random.Random(5)
+    rows = [(None if i % 5 == 0 else "g", i, None if i % 7 == 0 else rnd.randrange(-9, 9))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(6)
+    specs = {"s": ("sum", "v"), "n": ("count", "v"), "hi": ("max", "v"), "lo": ("min", "v")}
+    got = {r["o"]: (r["s"], r["n"], r["hi"], r["lo"])
+           for r in _rows(windows.prefix_aggregates(df, ["g"], ["o"], specs, hot_rows=10))}
+    want = {}
+    for g in ("g", None):
+        seen = []
+        for r in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            if r[2] is not None:
+                seen.append(r[2])
+            want[r[1]] = ((sum(seen), len(seen), max(seen), min(seen)) if seen
+                          else (None, 0, None, None))
+    assert got == want
+
+
 def test_interpolate_daily_fills_gaps_linearly(spark):
     d = dt.date(2024, 3, 1)
     pts = spark.createDataFrame(
