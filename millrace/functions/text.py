@@ -9,6 +9,8 @@ of the value).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +77,6 @@ def mail_domain(c) -> Column:
 def split_part(c, sep: str, index: int) -> Column:
     """Piece ``index`` (0-based) of a split on the literal ``sep``; NULL when
     out of range instead of an error."""
-    import re
     return F.get(F.split(_col(c), re.escape(sep)), index)
 
 
