@@ -169,14 +169,13 @@ def scd2_from_versions(versions: DataFrame, key: str, ts_col: str,
     """Type 2 history where every newer version closes the previous one.
 
     Versions of a key tied on ``ts_col`` keep the first by ``tie_order``
-    (exact copies collapse the same way). ``valid_to`` is the next version's
-    timestamp, NULL for the newest. One window partitioning by ``key``
-    serves both the tie-break and the ``lead``.
+    (exact copies collapse the same way); that pick is partitioned by (key,
+    timestamp) and keeps one candidate per task before its shuffle, so a
+    customer's copies shrink early. ``valid_to`` is the next version's
+    timestamp, NULL for the newest.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order,
-                                        *_stable_tail(versions, [key, ts_col]))
-    firsts = (versions.withColumn("_prev_ts", F.lag(ts_col).over(w))
-              .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col(ts_col))))
+    firsts = latest_per_key(versions, [key, ts_col],
+                            [*tie_order, *_stable_tail(versions, [key, ts_col])], stable=False)
     w2 = Window.partitionBy(key).orderBy(ts_col)
     return firsts.select(key, *keep, F.col(ts_col).alias("valid_from"),
                          F.lead(ts_col).over(w2).alias("valid_to"))
@@ -197,10 +196,8 @@ def scd2_check(versions: DataFrame, key: str, ts_col: str, checked: Sequence[str
     no run needs its own pass over the data.
     """
     runs = sorted(runs)
-    w = Window.partitionBy(key).orderBy(F.col(ts_col).asc(), *tie_order,
-                                        *_stable_tail(versions, [key, ts_col]))
-    firsts = (versions.withColumn("_prev_ts", F.lag(ts_col).over(w))
-              .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col(ts_col))))
+    firsts = latest_per_key(versions, [key, ts_col],
+                            [*tie_order, *_stable_tail(versions, [key, ts_col])], stable=False)
     w2 = Window.partitionBy(key).orderBy(ts_col)
     firsts = firsts.withColumn("_next_ts", F.lead(ts_col).over(w2))
     run_times = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
