@@ -184,18 +184,18 @@ class TextScorer:
         return found, sure
 
 
-def identify(docs: DataFrame, text: str, model: PieceModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to each row, from its whole text.
+def identify(docs: DataFrame, text: str, model: PieceModel,
+             predicted: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add the language of each row's whole text and its probability (0 to 1).
 
     Null texts and texts without a letter are ``und`` with the score 0. Columns of
-    ``docs`` with these names are replaced.
+    ``docs`` with the two added names are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
-    schema = StructType(kept.schema.fields + StructType.fromDDL("lang_pred string, score double").fields)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = docs.drop(predicted, score)
+    schema = StructType(kept.schema.fields + StructType.fromDDL(f"`{predicted}` string, `{score}` double").fields)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = TextScorer(shared.value)
+        scorer = TextScorer(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm import archive, language_id, license_scan, mixing, packing, url_filter
+from millrace.llm import archive, language_id, license_scan, mixing, near_dedup, nearest, packing, personal_data, top_scores, url_filter
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 
@@ -61,10 +61,13 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenized document stands in training sequences."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pack_documents(read_table(spark, root, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences; each piece carries a checksum of its token ids."""
     pieces = packing.token_pieces(docs, "doc_id", "text", word_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digests, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def word_tokenizer() -> str:
@@ -72,11 +75,15 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Plan a mix half as large again as the documents, with the sources weighing 3, 1 and 2 in turn."""
+    return mixing.mix_sources(docs, "doc_id", "source", mixing.word_count("text"), weights=(3, 1, 2), share=1.5)
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
-    mixed = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count("text"), weights=(3, 1, 2), share=1.5)
-    return mixed.select("row.doc_id", "size", "source_size", "target",
+    return mix_documents(docs).select("row.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "shards")
 
 
@@ -91,3 +98,43 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language_id.identify(docs.select("doc_id", "text"), "text", model)
     return found.select("doc_id", F.coalesce(fold == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
                         "lang_pred", "score")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies each document belongs to, and which one of it is kept."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_dedup.group_near_copies(docs, "doc_id", "text")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each certain kind."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, "text")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def spans_of(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("bigint")
+
+    certain = F.filter("personal", lambda s: s["kind"].isin(*personal_data.CERTAIN))
+    return found.select(
+        "doc_id",
+        *[spans_of(kind).alias(f"n_{kind}") for kind in personal_data.CERTAIN],
+        F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one, by inner product."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest.search(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, count=20).select(
+        F.col("query").alias("query_id"), "rank", F.col("found").alias("vec_id"), "score")
+
+
+def highest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 vectors with the exactly highest integer inner products for every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("levels"))
+    return top_scores.search(vectors, "vec_id", "levels", F.col("vec_id") % 50 == 0, count=5).select(
+        F.col("query").alias("query_id"), "rank", F.col("found").alias("vec_id"),
+        F.col("score").cast("bigint").alias("score"))
