@@ -18,19 +18,14 @@ def connected(links: DataFrame) -> DataFrame:
     """
     links = settle(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    state = None
     while True:
         # Larger neighbours of each node go to its smallest neighbour, or to itself.
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         # Then each node and its smaller neighbours go to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        links = settle(small.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                       .union(least.select("a", "least")).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")),
-                        F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        links = settle(large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                       .union(least).distinct(), "links")
+        if links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now

@@ -2,15 +2,17 @@
 
 Texts with the same set of shingles form a class, of which only one goes on. Bands
 of the class signatures lead to buckets. In every bucket each class is compared
-with the bucket's leaders, and confirmed links join classes to components. What
-is still apart from most of its bucket after that meets new leaders, until so
-few are left that each can be compared with every class of another component in
-its bucket. So a large group of near copies costs comparisons in proportion to
-its size, and no link that a bucket holds is lost to the components.
+with the bucket's leaders, and confirmed links join classes to components. While
+that links most of what is still apart, new leaders are chosen. Classes that then
+stand outside their bucket's largest component are compared with the members of
+other components there, as far as size and sketch leave room for a link. So no
+link that a bucket holds is lost to the components, and pairs within a component
+aren't compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,10 +63,15 @@ def super_minhash(shingles: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
     return least.reshape(-1, width)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.reshape(-1)))
+
+
 def _signatures(texts: DataFrame, like: Likeness) -> DataFrame:
-    """For each row: the size of its text's set, two checksums of the set and its bands."""
+    """For each row: the size of its text's set, two checksums of the set,
+    its bands and a sketch with one bit of each value of the signature."""
     schema = StructType(texts.select("key", "mark_a", "mark_b").schema.fields + StructType.fromDDL(
-        "size long, sum long, mark long, bands array<long>").fields)
+        "size long, sum long, mark long, bands array<long>, sketch array<long>").fields)
     band_salt = mix(np.arange(like.bands, dtype=np.uint64) + np.uint64(1))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,12 +85,12 @@ def _signatures(texts: DataFrame, like: Likeness) -> DataFrame:
                 bands = np.zeros(least.shape[:2], dtype=np.uint64) + band_salt
                 for n in range(like.rows):
                     bands = mix(bands + least[:, :, n])
+                bits = np.packbits((least & np.uint64(1)).astype(bool).reshape(len(sizes), -1), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(rows.start, rows.stop - rows.start).select(["key", "mark_a", "mark_b"]).columns,
                      pa.array(sizes, pa.int64()),
                      pa.array(sums.view(np.int64)), pa.array(marks.view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * like.bands,
-                                              pa.array(bands.reshape(-1).view(np.int64)))], names=schema.names)
+                     _lists(bands.view(np.int64)), _lists(bits.view(np.int64))], names=schema.names)
 
     return texts.mapInArrow(signed, schema)
 
@@ -126,47 +133,50 @@ def _wide(short: np.ndarray) -> np.ndarray:
     return wide.view(np.uint64).reshape(-1)
 
 
-def _could_be_alike(like: Likeness, one: str = "size", two: str = "other_size") -> Column:
-    """Sets alike in content can't differ more than this in size."""
-    return 100 * F.least(one, two) >= like.percent * F.greatest(one, two)
+def _could_be_alike(like: Likeness, one: str, two: str) -> Column:
+    """Whether sizes and sketches of two classes leave room for a link.
+
+    Alike sets can't differ much in size, and the sketches of two sets agree in a
+    bit with a chance of (1 + likeness) / 2. The limit stands five standard
+    deviations below what a pair just alike has; it misses one in three million.
+    """
+    bits, chance = like.bands * like.rows, (1 + like.percent / 100) / 2
+    least = math.floor(bits * chance - 5 * math.sqrt(bits * chance * (1 - chance)))
+    apart = sum((F.bit_count(F.get(f"{one}.sketch", F.lit(n)).bitwiseXOR(F.get(f"{two}.sketch", F.lit(n))))
+                 for n in range(bits // 64)), F.lit(0))
+    sizes = 100 * F.least(f"{one}.size", f"{two}.size") >= like.percent * F.greatest(f"{one}.size", f"{two}.size")
+    return sizes & (apart <= bits - least)
 
 
 def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
     """Confirmed links that connect all alike classes which share a bucket."""
-    buckets = classes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = classes.select(F.struct("node", "size", "sketch").alias("own"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     buckets = settle(buckets.join(shared, "bucket"), "buckets")
-    sets = settle(sets_of(buckets.select("node").distinct()), "sets")
-    links = None
-    rest, turn = buckets.withColumn("root", F.col("node")), 0
+    sets = settle(sets_of(buckets.select("own.node").distinct()), "sets")
+    links, rest, turn = None, buckets, 0
     while True:
-        # Three leaders for each set of like buckets, chosen anew in each turn.
-        order = F.xxhash64(F.pmod("bucket", F.lit(3)), F.lit(turn), "node")
-        leaders = buckets.join(rest.select("bucket").distinct(), "bucket", "left_semi").groupBy("bucket").agg(
-            F.min_by(F.struct("node", "size"), order).alias("leader"))
-        pairs = (rest.join(leaders, "bucket").where("node != leader.node")
-                 .withColumn("other_size", F.col("leader.size")).where(_could_be_alike(like))
-                 .select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct())
+        # Like buckets choose alike, so a class meets few leaders; each turn has others.
+        order = F.xxhash64(F.pmod("bucket", F.lit(3)), F.lit(turn), "own.node")
+        leaders = (buckets if links is None else buckets.join(rest.select("bucket").distinct(), "bucket", "left_semi")
+                   ).groupBy("bucket").agg(F.min_by("own", order).alias("leader"))
+        pairs = (rest.join(leaders, "bucket").where("own.node != leader.node").where(_could_be_alike(like, "own", "leader"))
+                 .select(F.col("own.node").alias("a"), F.col("leader.node").alias("b")).distinct())
         found = settle(_confirmed(pairs, sets, like), "found")
         links = found if links is None else links.union(found)
-        roots = connected(links)
-        placed = settle(buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+        placed = settle(buckets.withColumn("node", F.col("own.node")).join(connected(links), "node", "left")
+                        .select("bucket", "own", F.coalesce("root", "node").alias("root")), "placed")
         # The largest component of each bucket, and what stands outside of it.
         parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("part"))
         largest = parts.groupBy("bucket").agg(F.max_by("root", F.struct("part", "root")).alias("main"),
                                               F.count("*").alias("parts")).where("parts > 1").drop("parts")
-        outside = settle(placed.join(largest, "bucket").where("root != main"), "outside")
-        open_pairs = outside.agg(F.sum("members"), F.count("*")).first()
-        if not open_pairs[1]:
-            return links
+        rest = settle(placed.join(largest, "bucket").where("root != main").drop("main"), "outside")
         turn += 1
-        if open_pairs[0] <= 16 * open_pairs[1] or turn == 8:
+        if 2 * found.count() < rest.count() or found.isEmpty():
             break
-        rest = outside.select("bucket", "node", "size", "members", "root")
-    others = placed.select("bucket", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                           F.col("root").alias("other_root"))
-    pairs = (outside.join(others, "bucket").where("root != other_root").where(_could_be_alike(like))
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    others = placed.select("bucket", F.col("own").alias("other"), F.col("root").alias("other_root"))
+    pairs = (rest.join(others, "bucket").where("root != other_root").where(_could_be_alike(like, "own", "other"))
+             .select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b")).distinct())
     return links.union(settle(_confirmed(pairs, sets, like), "found"))
 
 
@@ -181,7 +191,8 @@ def _grouped(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFrame:
     signed = settle(_signatures(texts, like), "signatures")
     same = ["size", "sum", "mark"]
     classes = settle(signed.where("size > 0").groupBy(same).agg(
-        F.min("key").alias("least"), F.first("bands").alias("bands"))
+        F.min("key").alias("least"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
@@ -192,7 +203,7 @@ def _grouped(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFrame:
     placed = classes.join(roots, "node", "left").select(*same, "least", F.coalesce("root", "node").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("least").alias("component"))
     found = placed.join(smallest, "root").select(*same, "root", "component")
-    return signed.drop("bands").join(found, same, "left")
+    return signed.drop("bands", "sketch").join(found, same, "left")
 
 
 def group_near_copies(docs: DataFrame, key: str, text: str, like: Likeness = Likeness()) -> DataFrame:
