@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -122,17 +122,33 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
         "key", "payload", least_bytes).select(
         F.col("key").cast("string"), "url", "payload", F.col("__refers_to").cast("string").alias("refers_to"))
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[str]:
         for batch in batches:
             rows = batch.astype(object).where(batch.notna(), None)
             for row in rows.itertuples(index=False):
-                for text in _records(row.key, row.url, row.payload, row.refers_to, date, chunk_chars):
-                    yield pd.DataFrame({"value": [text]})
+                yield from _records(row.key, row.url, row.payload, row.refers_to, date, chunk_chars)
 
-    columns.mapInPandas(records, "value string").write.option("lineSep", LINE).option(
+    def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _bundled(records(batches), len):
+            yield pd.DataFrame({"value": part})
+
+    columns.mapInPandas(tables, "value string").write.option("lineSep", LINE).option(
         "compression", "gzip").text(path)
 
 
+def _bundled(rows: Iterable, size: Callable[[object], int], most: int = 4 << 20) -> Iterator[list]:
+    """Rows in lists of about ``most`` characters, so that none holds much more than one long row."""
+    part, held = [], 0
+    for row in rows:
+        part.append(row)
+        held += size(row) + 100
+        if held >= most:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def _parse(text: str) -> tuple[dict[str, str], str]:
     head, _, rest = text.partition(LINE * 2)
     fields = dict(line.split(": ", 1) for line in head.split(LINE) if ": " in line)
@@ -151,7 +167,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     refers to. A response whose payload doesn't have the digest its header
     states fails the job. An empty folder of archives gives no rows.
     """
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         record = None
         for batch in batches:
             for text in batch["value"]:
@@ -178,6 +194,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         "data": block, "bytes": done, "digest": _digest(sha1)}
                     if record["last"] and record["digest"] != stated:
                         raise ValueError(f"record {record['record']} doesn't have its stated digest")
-                yield pd.DataFrame([record])
+                yield dict(record)
+
+    def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _bundled(chunks(batches), lambda row: len(row["data"] or "")):
+            yield pd.DataFrame(part)
 
-    return spark.read.option("lineSep", VERSION + LINE).text(path).mapInPandas(chunks, CHUNKS)
+    return spark.read.option("lineSep", VERSION + LINE).text(path).mapInPandas(tables, CHUNKS)
