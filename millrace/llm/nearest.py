@@ -119,8 +119,8 @@ def search(df: DataFrame, key: str, vector: str, query: Column, count: int, reca
     total, asked, norm = rows.agg(F.count("*"), F.count_if("query"), F.max(
         F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not asked:
-        return vectors.ranked(vectors.meet(rows.withColumn("region", F.lit(0)), rows.where("query").withColumn(
-            "region", F.lit(0)), _block_search(count)), count)
+        return rows.where(F.lit(False)).select(F.col("key").alias("query"), F.lit(0).alias("rank"),
+                                               F.col("key").alias("found"), F.lit(0.0).alias("score"))
     sample = rows.where(unit_hash(1, "row") < sample_rows / total).select("vector").toArrow()
     points = vectors.matrix(sample["vector"]) if len(sample) else np.zeros((0, 1))
     tree = CellTree(points, float(norm) ** 0.5, max(8, round(len(points) * leaf_rows / total)))

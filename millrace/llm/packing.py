@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,17 +15,28 @@ from tokenizers import Tokenizer
 from millrace.llm.tables import groups_for, settle, unit_hash
 
 # Words kept with their ids in each Python worker; a full table is started anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word of letters in lower case and the stops after it; other words whole.
+
+    Capital sigma stays as it is, since its lower case depends on its place.
+    """
+    body = word.rstrip(".,")
+    return (body.lower(), word[len(body):]) if body.isalpha() and "\u03a3" not in body else (word, "")
 
 
 class WordTokens:
     """Token ids of texts, looked up by word.
 
-    For tokenizers whose tokens never reach over a space or a line break: a
-    word's ids don't depend on its neighbours, so each is encoded only once.
+    For tokenizers that ignore case and whose tokens hold no white space, nor
+    letters together with punctuation: a word's ids then don't depend on its
+    neighbours, so each is encoded only once.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"     # the tasks already share out the cores
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
@@ -33,9 +45,12 @@ class WordTokens:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = [(word, *_parts(word)) for word in set().union(*split) - self.known.keys()]
+        unknown = list({part for _, *parts in new for part in parts} - self.known.keys())
+        for word, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        for word, body, tail in new:
+            self.known[word] = self.known[body] + self.known[tail]
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
