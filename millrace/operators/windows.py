@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import BROADCAST_MAX_ROWS
 from millrace.session import checkpoint_root
 
 # Rows above which one group's ordered window is split across tasks.
@@ -170,11 +169,8 @@ def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
         sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
     hot = (sizes.filter(F.col("_rows") > hot_rows)
              .select(*[F.col(g).alias(f"_hot_{g}") for g in group], F.lit(True).alias("_is_hot")))
-    hot_groups = hot.count()
-    if hot_groups == 0:
+    if hot.isEmpty():
         return running(df, group)
-    if hot_groups <= BROADCAST_MAX_ROWS:
-        hot = F.broadcast(hot)
     tagged = df.join(hot, _null_safe_on(df, "_hot_", group), "left").select(
         *[df[c] for c in df.columns], F.coalesce("_is_hot", F.lit(False)).alias("_is_hot"))
     cold = running(tagged.filter(~F.col("_is_hot")), group).drop("_is_hot")

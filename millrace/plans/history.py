@@ -29,7 +29,7 @@ def customer_ties():
 def current_orders(shop_orders: DataFrame) -> DataFrame:
     """The orders table that change feeds apply to: latest raw version per
     order, five columns."""
-    return retail.latest_order_versions(shop_orders).select(*ORDER_STATE_COLS)
+    return retail.latest_order_versions(shop_orders.drop("source_system", "comments")).select(*ORDER_STATE_COLS)
 
 
 def _write_state(spark, df: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import month_start
 from millrace.operators import aggregates, windows
 from millrace.operators.hierarchy import walk_down
-from millrace.operators.joins import with_lookup
 from millrace.plans.retail import build_dim_products, build_fact_sales, stage_orders
 from millrace.sources.tables import read_table
 
@@ -35,9 +34,8 @@ def median_mode_by_region(spark, root):
 
 
 def quantity_price_correlation(spark, root):
-    lines = with_lookup(_fact(spark, root),
-                        build_dim_products(read_table(spark, root, "catalog_items"))
-                        .select("item_id", "category_name"), "item_id", "inner")
+    items = build_dim_products(read_table(spark, root, "catalog_items")).select("item_id", "category_name")
+    lines = _fact(spark, root).join(items, "item_id")
     return aggregates.corr_cov(lines, ["category_name"], "quantity", "unit_price")
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from millrace.functions import text
 from millrace.functions.dates import month_start
 from millrace.operators import changes
-from millrace.operators.joins import with_lookup
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
@@ -57,7 +56,8 @@ def latest_order_versions(shop_orders: DataFrame, status=None) -> DataFrame:
 def stage_orders(shop_orders: DataFrame) -> DataFrame:
     """``stg_orders``: latest version per order, status upper-cased (not
     trimmed), payment method and region title-cased, NULL amount 0."""
-    latest = latest_order_versions(shop_orders, F.upper("order_status"))
+    # What isn't staged is dropped first, so long comments are neither read nor shuffled.
+    latest = latest_order_versions(shop_orders.drop("source_system", "comments"), F.upper("order_status"))
     return latest.select(
         "order_id", "customer_id", "order_date",
         F.upper("order_status").alias("order_status"),
@@ -283,11 +283,10 @@ def pending_orders_report(fact_orders: DataFrame, fact_sales: DataFrame) -> Data
 def star_sales(fact_sales: DataFrame, stg_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales by month, shipping region and product category.
 
-    The catalog is a reference list, broadcast after a size check. Lines
-    are reduced per (order, month, category) before the join with orders.
+    The planner broadcasts the catalog while it is small. Lines are
+    reduced per (order, month, category) before the join with orders.
     """
-    lines = (with_lookup(fact_sales, dim_products.select("item_id", "category_name"),
-                         "item_id", "left")
+    lines = (fact_sales.join(dim_products.select("item_id", "category_name"), "item_id", "left")
              .groupBy("order_id", month_start("sale_date").alias("sale_month"), "category_name")
              .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
                   F.sum("net_amount").alias("_net")))
@@ -479,7 +478,7 @@ def top_brand_by_city_class(fact_sales: DataFrame, catalog_items: DataFrame,
     items = catalog_items.select("item_id", "category_name",
                                  text.title_case(text.strip("brand")).alias("brand"))
     lines = (fact_sales.filter(F.year("sale_date") == year)
-             .transform(lambda df: with_lookup(df, items, "item_id", "inner"))
+             .transform(lambda df: df.join(items, "item_id"))
              .groupBy("order_id", month_start("sale_date").alias("sale_month"),
                       "category_name", "brand")
              .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_sales")))

@@ -62,11 +62,12 @@ def daily_sales_on_calendar(spark: SparkSession, root: str) -> DataFrame:
             .select("date_day", "sales_count", "total_net"))
 
 
-def clustered_sales_layout(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
-    """Write the sales fact clustered by (sale_date, item_id) into ``files``
-    files and report each file's date range and rows, so a reader can see
+def clustered_sales_layout(spark: SparkSession, root: str, file_rows: int = 2_000_000) -> DataFrame:
+    """Write the sales fact clustered by (sale_date, item_id) into files of
+    about ``file_rows`` rows and report each file's date range and rows, so a reader can see
     which files a date filter skips."""
     fact = retail.build_fact_sales(read_table(spark, root, "order_lines"))
+    files = -(-fact.count() // file_rows) or 1
     path = fresh_dir(spark, "fact_sales_clustered")
     tables.write_clustered(fact, path, ["sale_date", "item_id"], files=files)
     written = spark.read.parquet(path).withColumn("file_name", F.col("_metadata.file_name"))

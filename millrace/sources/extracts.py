@@ -30,11 +30,10 @@ DATA_FILE_RE = r"^orders_(\d{4})_(\d{2})_(\d{2})(_resend)?\.(csv|csv\.gz)$"
 MARKER_RE = r"^orders_(\d{4})_(\d{2})_(\d{2})\.OK$"
 ANY_EXTRACT_RE = r"^orders_.*\.csv(\.gz)?$"
 SOURCE_RE = r"^landing/(.+)/[^/]+$"
-# A comma is a separator when an even number of quotes follows it.
-# One delimited field after the line start or a comma: a double-quoted run
-# (doubled quotes inside) or anything up to the next comma. Matching field by
-# field keeps the scan linear in the line length.
-FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field of a line that begins with a comma: text without commas and quoted runs,
+# in which commas don't separate. A quote that isn't closed runs to the line's end.
+# Matching field by field keeps the scan linear in the line length.
+FIELD_RE = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 INTEGER_RE = r"^[+-]?[0-9]+$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -83,7 +82,7 @@ def ready_extracts(manifest: DataFrame) -> DataFrame:
 
 def split_fields(line: Column) -> Column:
     """Fields of a delimited line, quotes removed, not trimmed."""
-    parts = F.regexp_extract_all(line, F.lit(FIELD_RE), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_RE), 1)
     return F.transform(parts, unquote)
 
 

@@ -69,9 +69,10 @@ def test_payment_quarantine_and_typed_events_split_the_input(spark, root):
 
 
 def test_clustered_layout_files_hold_ordered_date_ranges(spark, root):
-    files = upkeep.clustered_sales_layout(spark, root, files=4).orderBy("first_sale_date").collect()
+    files = upkeep.clustered_sales_layout(spark, root, file_rows=2000).orderBy("first_sale_date").collect()
     fact_rows = retail.fact_sales(spark, root).count()
     assert sum(f.rows for f in files) == fact_rows
+    assert len(files) == -(-fact_rows // 2000)
     # Range partitioning on (sale_date, item_id): one date may straddle two files,
     # but the files never interleave.
     assert all(a.last_sale_date <= b.first_sale_date for a, b in zip(files, files[1:]))

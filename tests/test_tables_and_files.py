@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import tables
-from millrace.sources import files
+from millrace.sources import extracts, files
 
 
 def test_update_and_delete_leave_null_conditions_alone(spark):
@@ -85,3 +85,13 @@ def test_sizing_scales_partitions_with_input():
     big = sizing_for(100 * 1024 ** 4, cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * MIB)
     assert big["spark.sql.autoBroadcastJoinThreshold"] == small["spark.sql.autoBroadcastJoinThreshold"]
+
+
+def test_fields_split_on_commas_outside_quotes(spark):
+    expected = {
+        ",C1,x": ["", "C1", "x"], '"abc"d,e': ['"abc"d', "e"], 'a"b,c"d,e': ['a"b,c"d', "e"],
+        ' "a,b",c': [' "a,b"', "c"], '"say ""hi"", you",2,': ['say "hi", you', "2", ""], "": [""],
+    }
+    lines = spark.createDataFrame([(line,) for line in expected], "line string")
+    found = lines.select("line", extracts.split_fields(F.col("line")).alias("fields")).collect()
+    assert {r.line: r.fields for r in found} == expected
