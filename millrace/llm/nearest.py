@@ -105,12 +105,12 @@ def _block_search(count: int):
 
 
 def search(df: DataFrame, key: str, vector: str, query: Column, count: int, recall: float = 0.96,
-           sample_rows: int = 20_000, calibration_queries: int = 200, leaf_rows: int = 256) -> DataFrame:
+           sample_rows: int = 20_000, calibration_queries: int = 200, leaves: int = 64) -> DataFrame:
     """Find for each row where ``query`` holds the ``count`` other rows with the largest inner product.
 
     Returns (query, rank from 1, found, score), ties to smaller keys. The tree is
-    fitted on about ``sample_rows`` rows and its leaves hold about ``leaf_rows``
-    (more once the sample limits their number); all rows are indexed. Leaf visits
+    fitted on about ``sample_rows`` rows and has some more than ``leaves`` leaves;
+    all rows are indexed, and large leaves are searched in blocks. Leaf visits
     are calibrated on about ``calibration_queries`` queries to reach ``recall``.
     Rows that repeat a key are rows of their own. Unusable vectors (see
     ``vectors.usable``) and zero vectors take no part.
@@ -123,7 +123,7 @@ def search(df: DataFrame, key: str, vector: str, query: Column, count: int, reca
                                                F.col("key").alias("found"), F.lit(0.0).alias("score"))
     sample = rows.where(unit_hash(1, "row") < sample_rows / total).select("vector").toArrow()
     points = vectors.matrix(sample["vector"]) if len(sample) else np.zeros((0, 1))
-    tree = CellTree(points, float(norm) ** 0.5, max(8, round(len(points) * leaf_rows / total)))
+    tree = CellTree(points, float(norm) ** 0.5, max(8, len(points) // leaves))
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
