@@ -166,7 +166,7 @@ class TextScorer:
         words = [LETTERS.findall(text.lower()) if text else [] for text in texts]
         if len(self.rows) > REMEMBERED_WORDS:
             self._forget()
-        new = list(set().union(*words) - self.rows.keys())
+        new = list(set().union(*words).difference(self.rows))
         if new and self.model.languages:
             sections = [_sections(word) for word in new]
             counts = np.array([len(s) for s in sections])

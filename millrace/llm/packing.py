@@ -16,6 +16,8 @@ from millrace.llm.tables import groups_for, settle, unit_hash
 
 # Words kept with their ids in each Python worker; a full table is started anew.
 REMEMBERED_WORDS = 1_000_000
+# Words of letters encoded together.
+LINE_WORDS = 200
 
 
 def _parts(word: str) -> tuple[str, str]:
@@ -39,16 +41,35 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # the tasks already share out the cores
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode(self, parts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, dtype="<u4")
+                for coded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _remember(self, parts: set[str]) -> None:
+        """Encode new parts: words of letters many at a time, cut again at the tokens that end a word."""
+        words, single = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+        lines = [words[at:at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        for line, ids in zip(lines, self._encode([" ".join(line) for line in lines])):
+            cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(cuts) == len(line):
+                coded = ids.tobytes()
+                self.known.update(zip(line, map(coded.__getitem__, map(slice, [0, *cuts], cuts))))
+            else:
+                single += line
+        self.known.update(zip(single, map(np.ndarray.tobytes, self._encode(single))))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = [(word, *_parts(word)) for word in set().union(*split) - self.known.keys()]
-        unknown = list({part for _, *parts in new for part in parts} - self.known.keys())
-        for word, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        new = [(word, *_parts(word)) for word in set().union(*split).difference(self.known)]
+        self._remember({part for _, *parts in new for part in parts}.difference(self.known))
         for word, body, tail in new:
             self.known[word] = self.known[body] + self.known[tail]
         for words in split:
