@@ -68,8 +68,3 @@ def minutes_between(start, end) -> Column:
 def month_start(c) -> Column:
     """First day of the value's month, as a date."""
     return F.trunc(_col(c), "month")
-
-
-def previous_day(c, weekday: str) -> Column:
-    """The latest ``weekday`` strictly before the date."""
-    return F.next_day(F.date_sub(_col(c), 8), weekday)

@@ -72,14 +72,3 @@ def mail_domain(c) -> Column:
     col = _col(c)
     return F.when(col.contains("@"),
                   F.lower(F.regexp_extract(col, r"^[^@]*@([^.]*)", 1)))
-
-
-def split_part(c, sep: str, index: int) -> Column:
-    """Piece ``index`` (0-based) of a split on the literal ``sep``; NULL when
-    out of range instead of an error."""
-    return F.get(F.split(_col(c), re.escape(sep)), index)
-
-
-def nullif_empty(c) -> Column:
-    """NULL for an empty string (``regexp_extract`` gives empty on no match)."""
-    return F.nullif(_col(c), F.lit(""))

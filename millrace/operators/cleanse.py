@@ -46,46 +46,3 @@ def standardize_customer_feed(feed: DataFrame) -> DataFrame:
         "loyalty_points", "mobile",
         F.lower("email").alias("email"))
     return out.distinct()
-
-
-def conform_columns(df: DataFrame, types: Mapping[str, str], scale: int | None = None,
-                    safe: bool = True) -> DataFrame:
-    """Cast (``try_cast`` when ``safe``) or round many columns from a map in
-    one ``select``."""
-    cols = []
-    for f in df.columns:
-        c = F.col(f)
-        if f in types:
-            c = c.try_cast(types[f]) if safe else c.cast(types[f])
-            if scale is not None and types[f].startswith(("decimal", "double", "float")):
-                c = F.round(c, scale)
-        cols.append(c.alias(f))
-    return df.select(*cols)
-
-
-def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """A default per column, such as 0 or ``UNKNOWN``."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any") -> DataFrame:
-    return df.dropna(how=how, subset=subset)
-
-
-def replace_values(df: DataFrame, col: str, mapping: Mapping, keep_unmapped: bool = True) -> DataFrame:
-    """Recode values from a small literal map; values not in it stay
-    (``replace``) or become NULL (``map``)."""
-    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    new = m[F.col(col)]
-    return df.withColumn(col, F.coalesce(new, F.col(col)) if keep_unmapped else new)
-
-
-def clip_values(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
-    """Bound values to ``[lo, hi]``; NULL stays NULL."""
-    c = F.col(col)
-    out = c
-    if lo is not None:
-        out = F.when(c < lo, F.lit(lo)).otherwise(out)
-    if hi is not None:
-        out = F.when(c > hi, F.lit(hi)).otherwise(out)
-    return df.withColumn(col, out)

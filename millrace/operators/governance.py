@@ -54,11 +54,6 @@ def mask_partial(col: str, caller: Caller, allowed: Sequence[str] = ADMIN_ROLES,
     return F.when(c.isNotNull(), F.concat(F.lit(prefix), F.right(c, F.lit(keep_last))))
 
 
-def mask_null(col: str, caller: Caller, allowed: Sequence[str]) -> Column:
-    """NULL of the same type for roles outside ``allowed`` (salaries)."""
-    return F.col(col) if caller.has_any(allowed) else F.lit(None).cast("string")
-
-
 def row_access_by_role(df: DataFrame, col: str, caller: Caller, grants: Mapping[str, str],
                        spark: SparkSession) -> DataFrame:
     """Rows whose ``col`` equals a value granted to the caller's role; any
@@ -110,17 +105,22 @@ def clean_room_overlap(retail: DataFrame, ads: DataFrame, id_col: str, by: str,
     return out.filter(F.col("matched_users") >= k)
 
 
+def _hidden(df: DataFrame, key: bytes) -> Column:
+    """The key as a value that tasks look up, so that no query plan shows it."""
+    return df.sparkSession.createDataFrame([(bytearray(key),)], "key binary").scalar()
+
+
 def encrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes) -> DataFrame:
     """AES-GCM encryption of each column's text, base64 encoded; readable
     only with ``key`` (16, 24 or 32 bytes)."""
-    k = F.lit(bytearray(key))
+    k = _hidden(df, key)
     return df.withColumns({c: F.base64(F.aes_encrypt(F.col(c).cast("string"), k, F.lit("GCM")))
                            for c in cols})
 
 
 def decrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes) -> DataFrame:
     """Inverse of :func:`encrypt_columns`; a wrong key gives NULL."""
-    k = F.lit(bytearray(key))
+    k = _hidden(df, key)
     return df.withColumns({c: F.try_aes_decrypt(F.unbase64(F.col(c)), k, F.lit("GCM")).cast("string")
                            for c in cols})
 

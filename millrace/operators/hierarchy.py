@@ -8,39 +8,31 @@ from pyspark.sql import functions as F
 from millrace.session import checkpoint_root
 
 
-def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: str,
-              checkpoint_every: int = 1) -> DataFrame:
-    """Every node reachable from a root (NULL parent) with its parent, root
-    and depth, level by level with no depth limit.
+def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """Every node reachable from a root (NULL parent) once, with its parent,
+    root and depth, level by level with no depth limit.
 
-    Each level is one join of the frontier with the child edges; the loop
-    runs on the driver but only counts the frontier. Each level is written with a
-    reliable checkpoint, so the emptiness test and the next level read it
-    instead of recomputing the chain.
-    Nodes whose chain never reaches a root give no row. A walk deeper than
-    the number of distinct nodes can only come from a cycle and raises.
+    A node with several parents takes the shortest chain, then the smallest
+    root, then the smallest parent. Each level joins the last one with the
+    edges and drops nodes already reached, so a cycle ends the walk. Levels
+    are written with a reliable checkpoint; the driver only asks whether one
+    is empty. Nodes whose chain never reaches a root give no row.
     """
     checkpoint_root(spark)
-    children = edges.filter(F.col(parent_col).isNotNull()).select(
-        F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent"))
-    level = edges.filter(F.col(parent_col).isNull()).select(
-        F.col(id_col).alias(id_col), F.lit(None).cast("string").alias("parent_id"),
-        F.col(id_col).alias("root_id"), F.lit(0).alias("depth"))
-    reached = level
-    max_depth = edges.select(id_col).distinct().count()
-    depth = 0
-    while True:
+    edges = edges.select(F.col(id_col).alias("_child"), F.col(parent_col).alias("_parent")).distinct().checkpoint()
+    children = edges.filter(F.col("_parent").isNotNull())
+    level = edges.filter(F.col("_parent").isNull()).select(
+        F.col("_child").alias(id_col), F.lit(None).cast("string").alias("parent_id"),
+        F.col("_child").alias("root_id"), F.lit(0).alias("depth"))
+    reached, depth = level, 0
+    while not level.isEmpty():
         depth += 1
-        if depth > max_depth:
-            raise ValueError(f"the {parent_col} links form a cycle below a root")
-        nxt = (level.select(F.col(id_col).alias("_parent"), "root_id")
-               .join(children, "_parent")
-               .select(F.col("_child").alias(id_col), F.col("_parent").alias("parent_id"),
-                       "root_id", F.lit(depth).alias("depth")))
-        if depth % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
-        reached = reached.unionByName(nxt)
-        level = nxt
+        found = (level.select(F.col(id_col).alias("_parent"), "root_id").join(children, "_parent")
+                 .groupBy("_child").agg(F.min(F.struct("root_id", "_parent")).alias("_by")))
+        seen = reached.select(F.col(id_col).alias("_seen"))
+        level = (found.join(seen, F.col("_child").eqNullSafe(F.col("_seen")), "left_anti")
+                 .select(F.col("_child").alias(id_col), F.col("_by._parent").alias("parent_id"),
+                         F.col("_by.root_id").alias("root_id"), F.lit(depth).alias("depth"))
+                 .checkpoint())
+        reached = reached.unionByName(level)
     return reached

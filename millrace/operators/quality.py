@@ -12,10 +12,6 @@ from millrace.functions import text
 from millrace.functions.dates import minutes_between
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNull())
-
-
 def not_null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """Failing-row count per tested column, every test present."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -5,8 +5,8 @@ Partitioned windows put a whole partition key into one task. Where the key
 is a business entity that can be hot (one item holding a large share of all
 sale lines), the running operators first reduce rows to one per key and day,
 run the window over those bounded daily rows, and finish inside each
-(key, day) partition, so no task sees all of a hot key's rows. A (key, day)
-group that is itself hot is split across tasks by :func:`prefix_aggregates`.
+(key, day) partition, so no task sees all of a hot key's rows. A large
+(key, day) group is spread over tasks by :func:`prefix_aggregates`.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
 
-# Rows above which one group's ordered window is split across tasks.
-HOT_GROUP_ROWS = 5_000_000
-
 # Aggregate of the rows, and the aggregate that combines partial results.
 _PREFIX_FNS = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "max": (F.max, F.max),
                "min": (F.min, F.min)}
@@ -53,28 +50,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str,
-                 tie_breakers: Sequence[Column] = ()) -> DataFrame:
-    """Newest row per key by ``order_col`` (NULL last), ties broken by
-    ``tie_breakers``: SQL's ``QUALIFY ROW_NUMBER() ... = 1``."""
-    return latest_per_key(df, keys, [F.col(order_col).desc_nulls_last(), *tie_breakers])
-
-
-def window_row_number(df, part, order, name="row_number"):
-    """1..n within each partition."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*part).orderBy(*_cols(order))))
-
-
-def window_rank(df, part, order, name="rank"):
-    """Rank with gaps."""
-    return df.withColumn(name, F.rank().over(Window.partitionBy(*part).orderBy(*_cols(order))))
-
-
-def window_dense_rank(df, part, order, name="dense_rank"):
-    """Rank without gaps."""
-    return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*part).orderBy(*_cols(order))))
-
-
 def window_average_rank(df, part, values, descending=False, name="average_rank"):
     """pandas-style rank: tied rows share the mean of the positions they
     occupy, ``rank + (peers - 1) / 2``. NULL values rank together last."""
@@ -86,47 +61,6 @@ def window_average_rank(df, part, values, descending=False, name="average_rank")
         name, F.rank().over(w) + (F.count(F.lit(1)).over(peers) - 1) / 2.0)
 
 
-def window_lag_lead(df, col, n, part, order, name=None, lead=False):
-    """Value ``n`` rows earlier (or later with ``lead``) and the change from it."""
-    w = Window.partitionBy(*part).orderBy(*_cols(order))
-    shifted = (F.lead if lead else F.lag)(col, n).over(w)
-    name = name or f"{'lead' if lead else 'lag'}_{col}"
-    return df.withColumn(name, shifted).withColumn(f"{name}_diff", F.col(col) - F.col(name))
-
-
-def window_trailing(df, col, n, part, order, name="moving_avg", fn=F.avg, min_periods=None):
-    """Aggregate over this row and the ``n`` preceding ones (``rolling``);
-    NULL where fewer than ``min_periods`` non-NULL values are in the frame."""
-    w = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(-n, 0)
-    value = fn(col).over(w)
-    if min_periods:
-        value = F.when(F.count(col).over(w) >= min_periods, value)
-    return df.withColumn(name, value)
-
-
-def window_leading(df, col, n, part, order, name="leading_sum", fn=F.sum):
-    """Aggregate over this row and the ``n`` following ones."""
-    w = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(0, n)
-    return df.withColumn(name, fn(col).over(w))
-
-
-def window_total(df, col, part=(), name="total", fn=F.sum):
-    """Group total on every row. Without a partition the grand total comes
-    from a one-value scalar subquery instead of a single-task window."""
-    if part:
-        return df.withColumn(name, fn(col).over(Window.partitionBy(*part)))
-    return df.withColumn(name, df.select(fn(col)).scalar())
-
-
-def window_expanding(df, col, part, order, fns=None):
-    """Expanding aggregates: running mean, min, max, product by default."""
-    fns = fns or {"expanding_avg": F.avg, "cummin": F.min, "cummax": F.max,
-                  "cumprod": F.product}
-    w = (Window.partitionBy(*part).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({name: fn(col).over(w) for name, fn in fns.items()})
-
-
 def _combine(fn: str, before: Column, within: Column) -> Column:
     if fn == "sum":
         return (F.when(before.isNull(), within).when(within.isNull(), before)
@@ -142,45 +76,24 @@ def _null_safe_on(left: DataFrame, right_prefix: str, cols: Sequence[str]) -> Co
 
 
 def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
-                      specs: Mapping[str, tuple[str, str]],
-                      hot_rows: int = HOT_GROUP_ROWS,
-                      sizes: DataFrame | None = None) -> DataFrame:
+                      specs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Running aggregates row by row (inclusive) within each ``group`` in
     ``order``; ``specs`` maps an output name to ``(fn, column)`` with ``fn``
     one of sum, count, max and min.
 
-    Groups of up to ``hot_rows`` rows use a plain window. Larger groups
-    would put all their rows in one task, so their rows are range-partitioned
-    on (group, order) and checkpointed: each task computes prefixes within
-    its slice, and each slice adds the combined totals of the slices before
-    it (one small row per slice and group).
-
-    ``sizes`` (the group columns and ``_rows``) saves the pass that counts
-    rows per group when the caller has the counts already.
+    Rows are range-partitioned on (group, order) and checkpointed, so a large
+    group spans several slices. Each task computes prefixes within its slice,
+    and each slice adds the combined totals of the slices before it (one
+    small row per slice and group).
     """
     group, order = list(group), _cols(order)
-
-    def running(frame: DataFrame, part: Sequence) -> DataFrame:
-        w = (Window.partitionBy(*part).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return frame.withColumns({n: _PREFIX_FNS[fn][0](c).over(w) for n, (fn, c) in specs.items()})
-
-    if sizes is None:
-        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (sizes.filter(F.col("_rows") > hot_rows)
-             .select(*[F.col(g).alias(f"_hot_{g}") for g in group], F.lit(True).alias("_is_hot")))
-    if hot.isEmpty():
-        return running(df, group)
-    tagged = df.join(hot, _null_safe_on(df, "_hot_", group), "left").select(
-        *[df[c] for c in df.columns], F.coalesce("_is_hot", F.lit(False)).alias("_is_hot"))
-    cold = running(tagged.filter(~F.col("_is_hot")), group).drop("_is_hot")
-
     checkpoint_root(df.sparkSession)
-    placed = (tagged.filter(F.col("_is_hot")).drop("_is_hot")
-              .repartitionByRange(*[F.col(g) for g in group], *order)
+    placed = (df.repartitionByRange(*[F.col(g) for g in group], *order)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint())
-    within = running(placed, ["_slice", *group])
+    so_far = (Window.partitionBy("_slice", *group).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = placed.withColumns({n: _PREFIX_FNS[fn][0](c).over(so_far) for n, (fn, c) in specs.items()})
     totals = placed.groupBy("_slice", *group).agg(
         *[_PREFIX_FNS[fn][0](c).alias(n) for n, (fn, c) in specs.items()])
     earlier = (Window.partitionBy(*group).orderBy("_slice")
@@ -189,15 +102,13 @@ def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
         F.col("_slice").alias("_off__slice"), *[F.col(g).alias(f"_off_{g}") for g in group],
         *[_PREFIX_FNS[fn][1](n).over(earlier).alias(f"_before_{n}") for n, (fn, _) in specs.items()])
     on = (within["_slice"] == F.col("_off__slice")) & _null_safe_on(within, "_off_", group)
-    hot_out = within.join(offsets, on, "left").select(
+    return within.join(offsets, on, "left").select(
         *[within[c] for c in df.columns],
         *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in specs.items()])
-    return cold.unionByName(hot_out)
 
 
 def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
-                   rows_name: str = "running_rows", range_name: str = "running_range",
-                   hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                   rows_name: str = "running_rows", range_name: str = "running_range") -> DataFrame:
     """Running sums of ``value`` per ``key`` in (``day``, ``tiebreak``) order.
 
     ``rows_name`` adds row by row; ``range_name`` includes every row of the
@@ -206,18 +117,14 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
 
     The key's history is first reduced to one row per day and checkpointed;
     the running sums of those daily rows need only the days of a key in one
-    task. The within-day part runs partitioned by (key, day), and a (key,
-    day) group over ``hot_rows`` rows is split by :func:`prefix_aggregates`
-    using the daily row counts.
+    task. The within-day part comes from :func:`prefix_aggregates`.
     """
     checkpoint_root(df.sparkSession)
     daily = (df.groupBy(key, day)
-               .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n"),
-                    F.count(F.lit(1)).alias("_rows"))
+               .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n"))
                .checkpoint())
     upto = (Window.partitionBy(key).orderBy(day)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sizes = daily.select(key, day, "_rows")
     daily = daily.select(
         key, day,
         F.sum("_day_sum").over(upto).alias("_cum_sum"),
@@ -226,8 +133,7 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
         (F.sum("_day_n").over(upto) - F.col("_day_n")).alias("_before_n"),
     )
     out = (prefix_aggregates(df, [key, day], [tiebreak],
-                             {"_in_sum": ("sum", value), "_in_n": ("count", value)}, hot_rows,
-                             sizes)
+                             {"_in_sum": ("sum", value), "_in_n": ("count", value)})
            .join(daily, [key, day], "left"))
     rows_total = F.when(F.col("_before_n") + F.col("_in_n") > 0,
                         F.coalesce(F.col("_before_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0)))
@@ -237,18 +143,15 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
                .drop("_in_sum", "_in_n", "_cum_sum", "_cum_n", "_before_sum", "_before_n"))
 
 
-def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
-                    hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str) -> DataFrame:
     """Running maximum, minimum and mean of ``value`` per ``key`` in
     (``day``, ``tiebreak``) order, reduced to daily rows first like
     :func:`running_totals` so a hot key is spread over (key, day) tasks."""
     checkpoint_root(df.sparkSession)
     daily = (df.groupBy(key, day)
                .agg(F.max(value).alias("_dmax"), F.min(value).alias("_dmin"),
-                    F.sum(value).alias("_dsum"), F.count(value).alias("_dn"),
-                    F.count(F.lit(1)).alias("_rows"))
+                    F.sum(value).alias("_dsum"), F.count(value).alias("_dn"))
                .checkpoint())
-    sizes = daily.select(key, day, "_rows")
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(
         key, day,
@@ -256,8 +159,7 @@ def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str
         F.sum("_dsum").over(before).alias("_bsum"), F.sum("_dn").over(before).alias("_bn"))
     out = (prefix_aggregates(df, [key, day], [tiebreak],
                              {"_imax": ("max", value), "_imin": ("min", value),
-                              "_isum": ("sum", value), "_in": ("count", value)}, hot_rows,
-                             sizes)
+                              "_isum": ("sum", value), "_in": ("count", value)})
            .join(daily, [key, day], "left"))
     n = F.coalesce(F.col("_bn"), F.lit(0)) + F.col("_in")
     total = F.coalesce(F.col("_bsum"), F.lit(0)) + F.coalesce(F.col("_isum"), F.lit(0))
@@ -287,26 +189,3 @@ def interpolate_daily(points: DataFrame, key: str, day: str, value: str) -> Data
     interp = F.when(offset == 0, F.col("_v0")).otherwise(
         F.col("_v0") + (F.col("_v1") - F.col("_v0")) * offset / gap)
     return seg.select(key, day, interp.alias(value), (offset != 0).alias("is_interpolated"))
-
-
-def interpolate_rows(df: DataFrame, col: str, part, order, name: str | None = None) -> DataFrame:
-    """Fill NULLs of ``col`` linearly between the known neighbours by row
-    position (pandas ``interpolate``); leading and trailing NULLs stay."""
-    name = name or col
-    order = _cols(order)
-    w = Window.partitionBy(*part).orderBy(*order)
-    pos = F.row_number().over(w)
-    df = df.withColumn("_pos", pos)
-    w_prev = Window.partitionBy(*part).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.partitionBy(*part).orderBy("_pos").rowsBetween(0, Window.unboundedFollowing)
-    known_pos = F.when(F.col(col).isNotNull(), F.col("_pos"))
-    df = df.withColumns({
-        "_p0": F.last(known_pos, ignorenulls=True).over(w_prev),
-        "_v0": F.last(col, ignorenulls=True).over(w_prev),
-        "_p1": F.first(known_pos, ignorenulls=True).over(w_next),
-        "_v1": F.first(col, ignorenulls=True).over(w_next),
-    })
-    filled = F.when(F.col(col).isNotNull(), F.col(col).cast("double")).otherwise(
-        F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("_pos") - F.col("_p0"))
-        / (F.col("_p1") - F.col("_p0")))
-    return df.withColumn(name, filled).drop("_pos", "_p0", "_v0", "_p1", "_v1")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,15 +101,12 @@ def mask_classified(spark: SparkSession, root: str, caller: gov.Caller = ANALYST
     return out
 
 
-def _session_key(spark) -> bytes:
-    configured = spark.conf.get("spark.millrace.encryption.key", None)
-    return bytes.fromhex(configured) if configured else os.urandom(32)
-
-
 def encrypt_columns(spark, root, key: bytes | None = None):
-    """Shoppers with email and phone encrypted under the caller's key (taken
-    from ``spark.millrace.encryption.key`` as hex, else a fresh random key)."""
-    key = key or _session_key(spark)
+    """Shoppers with email and phone encrypted under the caller's key, or the
+    one that ``spark.millrace.encryption.key`` holds as hex; one is required."""
+    key = key or bytes.fromhex(spark.conf.get("spark.millrace.encryption.key", ""))
+    if not key:
+        raise ValueError("no encryption key: pass one or set spark.millrace.encryption.key")
     shoppers = read_table(spark, root, "shoppers").select(
         "customer_id", "customer_name", "region", "email", "phone_number")
     return gov.encrypt_columns(shoppers, ["email", "phone_number"], key)

@@ -4,7 +4,7 @@ with a ledger, quarantine, validation runs and per-file history."""
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,50 +24,56 @@ TODAY = dt.date(2024, 12, 31)
 class ExtractLoader:
     """Loads ready extracts once into a landing table.
 
-    ``work`` is a folder holding three tables: ``landing`` (good rows, one
-    sub-folder per load), ``quarantine`` (bad lines with column and reason)
-    and ``ledger`` (paths loaded). A load writes its rows under a load id
-    derived from its file set, so a retried load replaces its own output,
-    and records the paths in the ledger last: a rerun or a restart after a
-    failure never loads a path twice.
+    ``work`` is a folder holding ``files`` (the paths each load takes),
+    ``landing`` (good rows) and ``quarantine`` (bad lines with column and
+    reason), each with one sub-folder per load, and ``commits`` with one row
+    per finished load, written last. Readers and later loads see committed
+    loads only: what a stopped load left behind doesn't count, and its files
+    load again.
     """
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
         self.work = work.rstrip("/")
 
+    def _committed(self, table: str, columns: str) -> DataFrame:
+        loads = read_or_empty(self.spark, f"{self.work}/commits", "load_id string")
+        rows = read_or_empty(self.spark, f"{self.work}/{table}", f"{columns}, load_id string")
+        return rows.join(loads, "load_id", "left_semi")
+
     def ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.work}/ledger", "source_path string, load_id string")
+        return self._committed("files", "source_path string")
 
     def landing(self) -> DataFrame:
-        schema = ("source_path string, line_no bigint, id bigint, custid string, orderdate string, "
-                  "amount bigint, status string, updated_at timestamp_ntz, comments string, "
-                  "source_system string, load_id string")
-        return read_or_empty(self.spark, f"{self.work}/landing", schema)
+        return self._committed("landing", (
+            "source_path string, line_no bigint, id bigint, custid string, orderdate string, "
+            "amount bigint, status string, updated_at timestamp_ntz, comments string, "
+            "source_system string"))
 
     def load(self, manifest: DataFrame, lines: DataFrame, force: bool = False,
              gate: bool = True, pattern: str = ex.DATA_FILE_RE) -> int:
         """Load the not yet loaded extracts of ``manifest`` (only those with
-        their marker when ``gate``); returns the number of files loaded."""
+        their marker when ``gate``); returns the number of files loaded.
+        ``force`` appends files again that are loaded already."""
         files = ex.ready_extracts(manifest) if gate else ex.extracts(manifest, pattern)
         if not force:
             files = files.join(self.ledger(), "source_path", "left_anti")
-        paths = sorted(r.source_path for r in files.select("source_path").collect())
-        if not paths:
+        load_id = uuid.uuid4().hex
+        taken = f"{self.work}/files/load_id={load_id}"
+        files.write.parquet(taken)
+        batch = self.spark.read.schema(files.schema).parquet(taken)
+        count = batch.count()
+        if not count:
             return 0
-        load_id = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
-        batch = files.filter(F.col("source_path").isin(paths))
         parsed = ex.parse_data_lines(lines, batch).cache()
         try:
-            (ex.good_rows(parsed).write.mode("overwrite")
-               .parquet(f"{self.work}/landing/load_id={load_id}"))
-            (ex.bad_rows(parsed).write.mode("overwrite")
-               .parquet(f"{self.work}/quarantine/load_id={load_id}"))
+            ex.good_rows(parsed).write.parquet(f"{self.work}/landing/load_id={load_id}")
+            ex.bad_rows(parsed).write.parquet(f"{self.work}/quarantine/load_id={load_id}")
         finally:
             parsed.unpersist()
-        (self.spark.createDataFrame([(p, load_id) for p in paths], "source_path string, load_id string")
-             .write.mode("append").parquet(f"{self.work}/ledger"))
-        return len(paths)
+        (self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1)
+             .write.mode("append").parquet(f"{self.work}/commits"))
+        return count
 
 
 def _manifest_lines(spark, root):

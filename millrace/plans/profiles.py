@@ -78,7 +78,7 @@ def comment_words(spark, root):
 
 def referral_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     shoppers = read_table(spark, root, "shoppers")
-    edges = shoppers.select("customer_id", "referred_by").distinct()
+    edges = shoppers.select("customer_id", "referred_by")
     return walk_down(spark, edges, "customer_id", "referred_by")
 
 

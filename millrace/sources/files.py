@@ -55,10 +55,3 @@ def load_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     if skip_bad_rows:
         rows = rows.filter(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
     return rows
-
-
-def load_seed(spark: SparkSession, path: str, column_types: dict[str, str]) -> DataFrame:
-    """A small CSV lookup with a header, typed by ``column_types``."""
-    schema = T.StructType([T.StructField(c, T._parse_datatype_string(t))
-                           for c, t in column_types.items()])
-    return spark.read.schema(schema).option("header", True).csv(path)

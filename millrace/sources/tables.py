@@ -20,7 +20,9 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     while nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.sources.tables import read_or_empty
 
 
 class BatchLedger:
@@ -13,18 +15,17 @@ class BatchLedger:
         self.spark = spark
         self.path = path
 
-    def done(self) -> set[int]:
-        try:
-            return {r.batch_id for r in self.spark.read.parquet(self.path).collect()}
-        except AnalysisException:
-            return set()
+    def batches(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, "batch_id bigint")
+
+    def has(self, batch_id: int) -> bool:
+        return not self.batches().filter(F.col("batch_id") == batch_id).isEmpty()
 
     def last(self) -> int | None:
-        done = self.done()
-        return max(done) if done else None
+        return self.batches().agg(F.max("batch_id")).first()[0]
 
     def record(self, batch_id: int) -> None:
-        (self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
+        (self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint").coalesce(1)
              .write.mode("append").parquet(self.path))
 
 

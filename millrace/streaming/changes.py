@@ -36,7 +36,7 @@ class ChangeMerge:
         return self.spark.read.parquet(f"{self.work}/state/{name}")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.ledger.done() or batch.isEmpty():
+        if self.ledger.has(batch_id) or batch.isEmpty():
             return
         merged = changes.apply_change_batches(self.state(), batch, self.keys, self.set_cols)
         merged.write.mode("overwrite").parquet(f"{self.work}/state/v_{batch_id}")

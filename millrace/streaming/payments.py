@@ -77,15 +77,19 @@ def parse_payments(events: DataFrame) -> DataFrame:
         event_time.alias("event_time"))
 
 
-def first_deliveries(parsed: DataFrame) -> DataFrame:
-    """Good messages, one per transaction: the lowest offset."""
-    good = parsed.filter(F.col("reason").isNull())
-    return latest_per_key(good, ["txn_id"], [F.col("event_offset").asc()], stable=False).select(
-        "txn_id", "amount", "currency", "status", "event_time", "received_at", "event_offset")
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """One event per transaction: the lowest offset."""
+    return latest_per_key(events, ["txn_id"], [F.col("event_offset").asc()], stable=False)
 
 
 class PaymentIngest:
-    """Typed payment table, quarantine and daily totals under one folder."""
+    """Typed payment table, quarantine and daily totals under one folder.
+
+    A micro-batch writes its events and rejects under its own id and is
+    committed by its ledger row, written last; only committed batches are
+    read. A transaction delivered in several batches counts once, by its
+    lowest offset, whichever batch arrives first.
+    """
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
@@ -95,25 +99,24 @@ class PaymentIngest:
         self.ledger = BatchLedger(spark, f"{self.work}/_ledger/events")
         self.totals_ledger = BatchLedger(spark, f"{self.work}/_ledger/totals")
 
+    def _committed(self, folder: str, schema: T.StructType) -> DataFrame:
+        return read_or_empty(self.spark, f"{folder}/b_*", schema).join(
+            self.ledger.batches(), "batch_id", "left_semi")
+
     def typed(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.events}/b_*", EVENT_SCHEMA).drop("batch_id")
+        return first_deliveries(self._committed(self.events, EVENT_SCHEMA)).drop("batch_id")
 
     def rejected(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.quarantine}/b_*", QUARANTINE_SCHEMA).drop("batch_id")
+        return self._committed(self.quarantine, QUARANTINE_SCHEMA).drop("batch_id")
 
     def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.ledger.done():
+        if self.ledger.has(batch_id):
             return
-        parsed = parse_payments(batch).cache()
+        parsed = parse_payments(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).cache()
         try:
-            earlier = read_or_empty(self.spark, f"{self.events}/b_*", EVENT_SCHEMA).filter(
-                F.col("batch_id") != batch_id).select("txn_id")
-            fresh = first_deliveries(parsed).join(earlier, "txn_id", "left_anti")
-            fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-                "overwrite").parquet(f"{self.events}/b_{batch_id}")
-            (parsed.filter(F.col("reason").isNotNull())
-                   .select("event_offset", "received_at", "payload", "reason",
-                           F.lit(batch_id).cast("bigint").alias("batch_id"))
+            (first_deliveries(parsed.filter(F.col("reason").isNull())).select(*EVENT_SCHEMA.fieldNames())
+                .write.mode("overwrite").parquet(f"{self.events}/b_{batch_id}"))
+            (parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
                    .write.mode("overwrite").parquet(f"{self.quarantine}/b_{batch_id}"))
         finally:
             parsed.unpersist()
@@ -125,21 +128,36 @@ class PaymentIngest:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
         return self.spark.read.parquet(f"{self.work}/totals/v_{last}")
 
-    def curate_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold newly typed events into the daily totals (a new version per
-        micro-batch; the ledger names the current one)."""
-        if batch_id in self.totals_ledger.done():
+    def curate_batch(self, commits: DataFrame, batch_id: int) -> None:
+        """Fold the events of newly committed batches into the daily totals.
+
+        Where a new delivery has a lower offset than the one counted so far,
+        the earlier one is taken back. Each call writes a new version of the
+        totals; their ledger names the current one.
+        """
+        if self.totals_ledger.has(batch_id):
+            return
+        first, last = commits.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if first is None:
             return
-        delta = batch.groupBy(
-            F.to_date("event_time").alias("event_date"),
-            F.upper(F.trim("currency")).alias("currency"),
-            F.upper(F.trim("status")).alias("status")).agg(
-            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-        merged = (self.totals().unionByName(delta.select(*TOTALS_SCHEMA.fieldNames()),
-                                            allowMissingColumns=False)
+        stored = self._committed(self.events, EVENT_SCHEMA).filter(F.col("batch_id") <= last)
+        fresh = stored.filter(F.col("batch_id") >= first).select("txn_id").distinct()
+        touched = stored.join(fresh, "txn_id", "left_semi")
+
+        def signed(events: DataFrame, sign: int) -> DataFrame:
+            return first_deliveries(events).select(
+                F.to_date("event_time").alias("event_date"),
+                F.upper(F.trim("currency")).alias("currency"),
+                F.upper(F.trim("status")).alias("status"),
+                F.lit(sign).cast("bigint").alias("txn_count"),
+                (F.col("amount") * sign).cast("decimal(38,2)").alias("total_amount"))
+
+        merged = (self.totals().unionByName(signed(touched, 1))
+                  .unionByName(signed(touched.filter(F.col("batch_id") < first), -1))
                   .groupBy("event_date", "currency", "status")
                   .agg(F.sum("txn_count").cast("bigint").alias("txn_count"),
-                       F.sum("total_amount").cast("decimal(38,2)").alias("total_amount")))
+                       F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
+                  .filter(F.col("txn_count") > 0))
         merged.write.mode("overwrite").parquet(f"{self.work}/totals/v_{batch_id}")
         self.totals_ledger.record(batch_id)
 
@@ -147,7 +165,8 @@ class PaymentIngest:
         run_available(events, self.ingest_batch, f"{self.work}/_checkpoints/events")
 
     def run_curation(self) -> None:
-        stream = (self.spark.readStream.schema(EVENT_SCHEMA).parquet(f"{self.events}/b_*"))
+        """Follow the ledger of ingested batches as a stream."""
+        stream = self.spark.readStream.schema("batch_id bigint").parquet(self.ledger.path)
         run_available(stream, self.curate_batch, f"{self.work}/_checkpoints/totals")
 
 

@@ -52,6 +52,11 @@ def test_encrypt_columns_round_trips_with_the_key(spark, root):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
 
 
+def test_encrypt_columns_requires_a_key(spark, root):
+    with pytest.raises(ValueError, match="no encryption key"):
+        governed.encrypt_columns(spark, root)
+
+
 def test_payment_quarantine_and_typed_events_split_the_input(spark, root):
     raw = read_table(spark, root, "payment_events")
     typed = payments.stream_payment_events(spark, root)

@@ -46,12 +46,17 @@ def _running_brute(rows):
     return out
 
 
-# A low bound sends the busy (key, day) groups through the split path.
-SPLIT_BOUNDS = [windows.HOT_GROUP_ROWS, 3]
+@pytest.fixture
+def slices(spark):
+    """Keep small partitions apart, so that groups span several of them."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("hot_rows", SPLIT_BOUNDS)
-def test_running_totals_match_row_by_row_sums(spark, hot_rows):
+def test_running_totals_match_row_by_row_sums(spark, slices):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -61,18 +66,17 @@ def test_running_totals_match_row_by_row_sums(spark, hot_rows):
         rows.append((key, day, i, value))
     df = spark.createDataFrame(rows, "k string, d date, id int, v int")
     got = {r["id"]: (r["running_rows"], r["running_range"])
-           for r in _rows(windows.running_totals(df, "k", "d", "id", "v", hot_rows=hot_rows))}
+           for r in _rows(windows.running_totals(df, "k", "d", "id", "v"))}
     assert got == _running_brute(rows)
 
 
-@pytest.mark.parametrize("hot_rows", SPLIT_BOUNDS)
-def test_expanding_stats_match_brute_force(spark, hot_rows):
+def test_expanding_stats_match_brute_force(spark, slices):
     rnd = random.Random(3)
     rows = [("hot" if i % 4 else "x", dt.date(2024, 2, 1) + dt.timedelta(days=rnd.randrange(9)), i,
              None if rnd.random() < 0.15 else float(rnd.randrange(100))) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, d date, id int, v double")
     got = {r["id"]: (r["running_max"], r["running_min"], r["running_avg"])
-           for r in _rows(windows.expanding_stats(df, "k", "d", "id", "v", hot_rows=hot_rows))}
+           for r in _rows(windows.expanding_stats(df, "k", "d", "id", "v"))}
     for key in {r[0] for r in rows}:
         seen = []
         for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
@@ -84,14 +88,14 @@ def test_expanding_stats_match_brute_force(spark, hot_rows):
             assert (g[2] is None and want[2] is None) or abs(g[2] - want[2]) < 1e-9
 
 
-def test_prefix_aggregates_split_hot_group_with_null_keys(spark):
+def test_prefix_aggregates_split_hot_group_with_null_keys(spark, slices):
     rnd = random.Random(5)
     rows = [(None if i % 5 == 0 else "g", i, None if i % 7 == 0 else rnd.randrange(-9, 9))
             for i in range(300)]
     df = spark.createDataFrame(rows, "g string, o int, v int").repartition(6)
     specs = {"s": ("sum", "v"), "n": ("count", "v"), "hi": ("max", "v"), "lo": ("min", "v")}
     got = {r["o"]: (r["s"], r["n"], r["hi"], r["lo"])
-           for r in _rows(windows.prefix_aggregates(df, ["g"], ["o"], specs, hot_rows=10))}
+           for r in _rows(windows.prefix_aggregates(df, ["g"], ["o"], specs))}
     want = {}
     for g in ("g", None):
         seen = []
@@ -196,6 +200,8 @@ def test_encrypted_columns_round_trip_only_with_the_key(spark):
     assert all(r["email"] != "a@b.io" for r in enc.collect())
     back = {r["id"]: r["email"] for r in governance.decrypt_columns(enc, ["email"], key).collect()}
     assert back == {"c1": "a@b.io", "c2": None, "c3": ""}
+    plan = enc._jdf.queryExecution().toString()
+    assert key.hex() not in plan.lower() and key.decode() not in plan
     wrong = governance.decrypt_columns(enc, ["email"], other)
     assert wrong.filter(F.col("email").isNotNull()).count() == 0
 
@@ -247,8 +253,15 @@ def test_bin_fixed_edges_are_right_closed(spark, edges, value, want):
     assert got["b"] == want
 
 
-def test_walk_down_stops_on_a_cycle(spark):
+def test_walk_down_gives_nodes_on_a_cycle_once(spark):
     edges = spark.createDataFrame([("r", None), ("a", "r"), ("a", "b"), ("b", "a")],
                                   "id string, parent string")
-    with pytest.raises(ValueError):
-        hierarchy.walk_down(spark, edges, "id", "parent").collect()
+    got = sorted(tuple(r) for r in hierarchy.walk_down(spark, edges, "id", "parent").collect())
+    assert got == [("a", "r", "r", 1), ("b", "a", "r", 2), ("r", None, "r", 0)]
+
+
+def test_walk_down_chooses_one_of_several_parents(spark):
+    edges = spark.createDataFrame([("r", None), ("q", None), ("a", "r"), ("b", "a"), ("b", "r"), ("b", "q"),
+                                   ("c", "b"), ("q", "a")], "id string, parent string")
+    got = sorted(tuple(r) for r in hierarchy.walk_down(spark, edges, "id", "parent").collect())
+    assert got == [("a", "r", "r", 1), ("b", "q", "q", 1), ("c", "b", "q", 2), ("q", None, "q", 0), ("r", None, "r", 0)]

@@ -6,9 +6,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.history import ORDER_SET_COLS, current_orders
+from millrace.plans import ingest
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 from millrace.streaming import changes as change_streams
@@ -66,3 +68,55 @@ def test_file_stream_loads_each_matching_file_once(spark, tmp_path):
     (landing / "orders_2.csv").write_text("id,amount\n3,30\n")
     assert run() == [(1, 10), (2, 20), (3, 30)]
     assert run() == [(1, 10), (2, 20), (3, 30)]
+
+
+def _stop(*args):
+    raise RuntimeError("stopped")
+
+
+@pytest.mark.parametrize("step", ["good_rows", "bad_rows"])
+def test_extract_load_stopped_midway_loads_every_line_once(spark, data_dir, monkeypatch, step):
+    root = os.path.join(data_dir, "odd")
+    manifest, lines = read_table(spark, root, "landed_files"), read_table(spark, root, "file_lines")
+    newest = ingest.ex.ready_extracts(manifest).agg(F.max("source_path")).first()[0]
+    loader = ingest.ExtractLoader(spark, fresh_dir(spark, "extract_restart"))
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.ex, step, _stop)
+        with pytest.raises(RuntimeError):
+            loader.load(manifest.filter(F.col("path") != newest), lines)
+    assert loader.landing().count() == 0
+    # One more file is ready at the retry.
+    assert loader.load(manifest, lines) > 0
+    once = _sorted(loader.landing().drop("load_id"))
+    assert once == _sorted(ingest.load_order_extracts(spark, root))
+    assert loader.load(manifest, lines) == 0
+    loader.load(manifest, lines, force=True)
+    assert loader.landing().count() == 2 * len(once)
+
+
+def test_payments_count_once_by_lowest_offset_after_a_stop(spark, monkeypatch):
+    def messages(*rows):
+        # Made-up payment messages for the test.
+        text = '{"txn_id": "%s", "amount": %d, "currency": "EUR", "status": "paid", "timestamp": "2024-03-01 08:00:00"}'
+        return spark.createDataFrame([(offset, text % (txn, amount)) for offset, txn, amount in rows],
+                                     "event_offset bigint, payload string").withColumn(
+            "received_at", F.lit("2024-03-01 09:00:00").cast("timestamp_ntz"))
+
+    def totals():
+        job.run_curation()
+        return [(r.txn_count, int(r.total_amount)) for r in job.totals().collect()]
+
+    job = payments.PaymentIngest(spark, fresh_dir(spark, "payments_stop"))
+    job.ingest_batch(messages((5, "t1", 10)), 0)
+    assert totals() == [(1, 10)]
+    second = messages((9, "t2", 7), (3, "t1", 20), (11, "t1", 99))
+    with monkeypatch.context() as patch:
+        patch.setattr(job.ledger, "record", _stop)
+        with pytest.raises(RuntimeError):
+            job.ingest_batch(second, 1)
+    assert totals() == [(1, 10)]
+    job.ingest_batch(second, 1)
+    assert totals() == [(2, 27)]
+    job.ingest_batch(messages((8, "t2", 6), (12, "t1", 50)), 2)
+    assert totals() == [(2, 26)]
+    assert sorted((r.txn_id, r.event_offset) for r in job.typed().collect()) == [("t1", 3), ("t2", 8)]
