@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,7 +117,7 @@ def _last_docs(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: Sequence[float],
-                share: float, most: float = 2.0, shard_size: int = 50_000_000, seed: int = 11) -> DataFrame:
+                share: float, most: float = 2.0, shard_size: int = 5_000_000, seed: int = 11) -> DataFrame:
     """Tell for each row how often the mix takes it and the shards that get the copies.
 
     The mix holds ``share`` times the size of all documents. Sources, in the order
@@ -130,7 +130,8 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     ``source_size``, ``target`` (of its source), ``place`` (in the order of its
     source), ``copies`` and ``shards`` (one number for each copy). Rows equal in key and size are taken or left
     together. A source without words has the target 0. One row for each source
-    passes through the driver; everything else stays distributed.
+    passes through the driver; everything else stays distributed. A shard holds
+    about ``shard_size`` words, which one task sorts and writes: some tens of MB.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.alias("size"),
                         unit_hash(seed, F.col(key), size).alias("place"))
