@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import changes
-from millrace.operators.windows import latest_per_key
 from millrace.plans import retail
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
