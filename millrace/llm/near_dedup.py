@@ -39,28 +39,34 @@ class Likeness:
     rows: int = 8
 
 
-def super_minhash(shingles: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+def super_minhash(shingles: np.ndarray, bounds: np.ndarray, width: int, at_once: int = 1 << 15) -> np.ndarray:
     """Signatures of ``width`` values for many sets.
 
     Each element deals the values 0+r, 1+r, 2+r, ... to the places in an order of
     its own, and each place keeps its smallest. A set is done as soon as all its
     places are below the next value, which is after few steps for larger sets.
+    Elements take turns of ``at_once``, so memory doesn't grow with the sets.
     """
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    least = np.full((len(bounds) - 1) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    places = np.tile(np.arange(width, dtype=np.uint16), (len(shingles), 1))
-    active = np.arange(len(shingles))
-    for step in range(width):
-        draw = mix(shingles[active] + np.uint64((step + 1) * MULTIPLIER & 0xFFFFFFFFFFFFFFFF))
-        chosen = step + ((draw >> np.uint64(32)) * np.uint64(width - step) >> np.uint64(32)).astype(np.int64)
-        place = places[active, chosen]
-        places[active, chosen] = places[active, step]
-        np.minimum.at(least, rows[active] * width + place, np.uint64(step << 32) | draw & np.uint64(0xFFFFFFFF))
-        waiting = least.reshape(-1, width).max(axis=1) >= np.uint64(step + 1 << 32)
-        active = active[waiting[rows[active]]]
-        if not len(active):
-            break
-    return least.reshape(-1, width)
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    least = np.full((len(bounds) - 1, width), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for begin in range(0, len(shingles), at_once):
+        elements, rows = shingles[begin:begin + at_once], owners[begin:begin + at_once]
+        first = rows[0]
+        part, rows = least[first:rows[-1] + 1], rows - first
+        places = np.tile(np.arange(width, dtype=np.uint16), (len(elements), 1))
+        active = np.arange(len(elements))
+        for step in range(width):
+            waiting = part.max(axis=1) >= np.uint64(step << 32)
+            active = active[waiting[rows[active]]]
+            if not len(active):
+                break
+            draw = mix(elements[active] + np.uint64((step + 1) * MULTIPLIER & 0xFFFFFFFFFFFFFFFF))
+            chosen = step + ((draw >> np.uint64(32)) * np.uint64(width - step) >> np.uint64(32)).astype(np.int64)
+            place = places[active, chosen]
+            places[active, chosen] = places[active, step]
+            np.minimum.at(part.reshape(-1), rows[active] * width + place,
+                          np.uint64(step << 32) | draw & np.uint64(0xFFFFFFFF))
+    return least
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
