@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import StructType
 
 from millrace.llm.tables import unit_hash
 
@@ -191,19 +190,22 @@ def identify(docs: DataFrame, text: str, model: PieceModel,
     Null texts and texts without a letter are ``und`` with the score 0. Columns of
     ``docs`` with the two added names are replaced.
     """
-    kept = docs.drop(predicted, score)
-    schema = StructType(kept.schema.fields + StructType.fromDDL(f"`{predicted}` string, `{score}` double").fields)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("language string, sure double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = TextScorer(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found, sure = scorer.best(part.column(text).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(found, pa.string()), pa.array(sure)], names=schema.names)
-
-    return kept.mapInArrow(scored, schema)
+            languages, chances = [], []
+            for at in range(0, len(batch), 256):
+                found, sure = scorer.best(batch.slice(at, 256).to_pylist())
+                languages += found
+                chances.append(sure)
+            yield pa.StructArray.from_arrays(
+                [pa.array(languages, pa.string()), pa.array(np.concatenate([*chances, np.empty(0)]))],
+                names=["language", "sure"])
+
+    found = scored(text)
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in (predicted.lower(), score.lower())],
+                       found["language"].alias(predicted), found["sure"].alias(score))
 
 
 def fold(row_key: str | Column, folds: int = 4) -> Column:
