@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import changes
+from millrace.operators.tables import sync_schema
+from millrace.operators.windows import latest_per_key
 from millrace.plans import retail
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_or_empty, read_table
 
 CUTOFF = dt.datetime(2024, 7, 1)
 ORDER_STATE_COLS = ["order_id", "customer_id", "order_date", "order_status", "total_amount"]
@@ -48,19 +50,27 @@ def capture_order_changes(spark: SparkSession, root: str) -> DataFrame:
                       "updated_timestamp")
 
 
-def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Batch ``MERGE`` of the change feed: the merged table is written as the
-    target's next state, then the consumed change ids are recorded."""
-    target = _write_state(spark, current_orders(read_table(spark, root, "shop_orders")),
-                          "orders_state")
-    feed = read_table(spark, root, "order_changes")
-    merged = changes.apply_changes(target, feed, ["order_id"], ORDER_SET_COLS)
-    next_state = _write_state(spark, merged, "orders_state")
-    ledger = fresh_dir(spark, "order_changes_consumed")
-    feed.select("change_id", "batch_id").distinct().write.mode("overwrite").parquet(ledger)
+def apply_pending_changes(spark: SparkSession, target: DataFrame, feed: DataFrame, ledger: str) -> DataFrame:
+    """One scheduled ``MERGE``: apply the changes whose ids the ``ledger``
+    folder doesn't list yet, write the table's next state, then list them.
+
+    A run that stops before its last step leaves the ledger as it was. The
+    next one applies the same changes again, with the same result."""
+    consumed = read_or_empty(spark, ledger, "change_id long, batch_id long")
+    pending = feed.join(consumed, "change_id", "left_anti")
+    next_state = _write_state(spark, changes.apply_changes(target, pending, ["order_id"], ORDER_SET_COLS),
+                              "orders_state")
+    pending.select("change_id", "batch_id").distinct().write.mode("append").parquet(ledger)
     return next_state
 
 
+def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table after its first merge of the change feed."""
+    target = _write_state(spark, current_orders(read_table(spark, root, "shop_orders")), "orders_state")
+    return apply_pending_changes(spark, target, read_table(spark, root, "order_changes"),
+                                 fresh_dir(spark, "order_changes_consumed"))
+
+
 def change_audit(spark, root):
     feed = read_table(spark, root, "order_changes")
     audit = changes.change_audit(feed, "order_id", ["order_status", "total_amount"])
@@ -102,14 +112,28 @@ def incremental_merge_orders(spark, root):
     return _write_state(spark, run2, "orders_incremental")
 
 
-def fact_sales_lookback_merge(spark, root):
+def fact_sales_lookback_merge(spark: SparkSession, root: str) -> DataFrame:
     """Run 1 loads lines landed before mid-2024; run 2 re-reads the last 90
-    days of sale dates and upserts."""
+    days of sale dates and merges them."""
+    lines = read_table(spark, root, "order_lines")
+    target = retail.refresh_sales_table(spark, lines.filter(F.col("loaded_at") < F.lit(CUTOFF)))
+    return retail.refresh_sales_table(spark, lines, target).drop("loaded_at")
+
+
+def sync_schema_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The same two runs, with a model that changes in between: it drops
+    ``promo_code`` and adds ``updated_timestamp``, the load time of the line.
+
+    The stored table takes over the model's columns without loading its older
+    rows again, so these have no ``updated_timestamp``."""
     lines = read_table(spark, root, "order_lines")
-    empty = spark.createDataFrame([], retail.FACT_SALES_SCHEMA)
-    run1 = retail.merge_fact_sales(empty, lines.filter(F.col("loaded_at") < F.lit(CUTOFF)))
-    target = _write_state(spark, run1, "fact_sales")
-    return _write_state(spark, retail.merge_fact_sales(target, lines), "fact_sales")
+    target = retail.refresh_sales_table(spark, lines.filter(F.col("loaded_at") < F.lit(CUTOFF)))
+    delta = (retail.shape_sales(changes.lookback_slice(target, lines, "sale_date", 90), "loaded_at")
+             .drop("promo_code").withColumn("updated_timestamp", F.col("loaded_at")))
+    merged = latest_per_key(sync_schema(target, delta).unionByName(delta), ["sale_id"],
+                            [F.col("loaded_at").desc_nulls_last(), F.col("updated_timestamp").desc_nulls_last()],
+                            stable=False)
+    return _write_state(spark, merged.drop("loaded_at"), "fact_sales")
 
 
 def incremental_append_lines(spark, root):

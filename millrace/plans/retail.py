@@ -37,6 +37,8 @@ FACT_SALES_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("promo_code", T.StringType()),
 ])
+# As stored: with the load time that decides between versions of a sale.
+SALES_TABLE_SCHEMA = T.StructType([*FACT_SALES_SCHEMA.fields, T.StructField("loaded_at", T.TimestampNTZType())])
 
 
 # ---------------------------------------------------------------- staging
@@ -170,7 +172,7 @@ def build_dim_date(order_lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def shape_sales(lines: DataFrame) -> DataFrame:
+def shape_sales(lines: DataFrame, *kept: str) -> DataFrame:
     """Sale lines in fact form: decimals, gross, tax default and net.
 
     Net is gross **plus** tax, as the source model has it.
@@ -183,7 +185,7 @@ def shape_sales(lines: DataFrame) -> DataFrame:
         "sale_id", "order_id", "item_id", q.alias("quantity"), p.alias("unit_price"),
         gross.alias("gross_amount"), tax.alias("tax_amount"),
         (gross + tax).cast("decimal(18,2)").alias("net_amount"),
-        "sale_date", "channel", "promo_code")
+        "sale_date", "channel", "promo_code", *kept)
 
 
 def latest_sale_lines(order_lines: DataFrame) -> DataFrame:
@@ -202,9 +204,13 @@ def build_fact_sales(order_lines: DataFrame) -> DataFrame:
 def merge_fact_sales(target: DataFrame, order_lines: DataFrame, lookback_days: int = 90) -> DataFrame:
     """Incremental run of ``fact_sales``: read only lines with ``sale_date``
     on or after the target's latest sale date minus ``lookback_days``
-    (everything when the target is empty) and upsert them by ``sale_id``."""
+    (everything when the target is empty) and merge them by ``sale_id``.
+
+    The stored table keeps ``loaded_at`` next to the fact's columns, so the
+    latest landed version of a sale wins even where only an older one has a
+    date inside the lookback."""
     delta = changes.lookback_slice(target, order_lines, "sale_date", lookback_days)
-    return changes.upsert(target, build_fact_sales(delta), ["sale_id"])
+    return latest_sale_lines(target.unionByName(shape_sales(delta, "loaded_at")))
 
 
 def build_fact_orders(stg_orders: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -409,14 +415,20 @@ def fact_orders(spark, root):
     return build_fact_orders(_stg_orders(spark, root))
 
 
+def refresh_sales_table(spark: SparkSession, order_lines: DataFrame,
+                        existing: DataFrame | None = None) -> DataFrame:
+    """One scheduled run of the sales table: merge sale lines into the
+    ``existing`` table, or load everything without one, and return the table
+    as written, which the next run takes as ``existing``."""
+    target = spark.createDataFrame([], SALES_TABLE_SCHEMA) if existing is None else existing
+    path = fresh_dir(spark, "fact_sales")
+    merge_fact_sales(target, order_lines).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Merge sale lines into the fact table with a 90-day lookback; the
-    first run, against an empty table, loads everything."""
-    target_path = fresh_dir(spark, "fact_sales")
-    target = spark.createDataFrame([], FACT_SALES_SCHEMA)
-    merged = merge_fact_sales(target, read_table(spark, root, "order_lines"))
-    merged.write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+    """The sales fact after its first run."""
+    return refresh_sales_table(spark, read_table(spark, root, "order_lines")).drop("loaded_at")
 
 
 def sales_performance(spark, root):
