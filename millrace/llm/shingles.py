@@ -81,7 +81,7 @@ def shingle_sets(column: pa.Array, size: int, chunk_bytes: int = 1 << 21) -> Ite
         rows = np.repeat(np.arange(len(counts)), counts)
         shingles = np.zeros(len(words), dtype=np.uint64)
         for n in range(size):
-            shingles[:len(words) - n] += words[n:] * factors[n]
+            shingles[:max(0, len(words) - n)] += words[n:] * factors[n]
         whole = np.arange(len(words)) + size <= bounds[1:][rows]
         for row in np.flatnonzero((counts > 0) & (counts < size)):
             at = bounds[row]
