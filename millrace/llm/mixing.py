@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from millrace.llm.tables import settle, unit_hash
 BLOCK_DOCS = 256
 # Slices in which the last block is looked for, first over the source and then within a slice.
 SLICES = 1024
+STEPS = "steps array<struct<after:long,limit:long,whole:long,last:array<double>>>"
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
 
 
@@ -101,19 +102,94 @@ def _permuted(rank: np.ndarray, count: np.ndarray, seed: int) -> np.ndarray:
 def _last_docs(rows: pd.DataFrame) -> pd.DataFrame:
     """Of a source's last block, documents that fill what is left of its target.
 
-    Takes what fits in each of a few random orders and keeps the fullest choice.
+    Takes what fits by falling size, which fills half at least, and in each of a
+    few random orders, and keeps the fullest choice.
     """
-    rows = rows.sort_values(["place", "size"])
-    sizes, budget, draw = rows["size"].tolist(), int(rows["left"].iloc[0]), np.random.default_rng(len(rows))
+    number, block, budget = (int(rows[c].iloc[0]) for c in ("number", "block", "left"))
+    sizes = rows.groupby("place")["size"].sum()
+    places, sizes, draw = sizes.index.tolist(), sizes.tolist(), np.random.default_rng(len(rows))
     best: tuple[int, list[int]] = (budget + 1, [])
-    for _ in range(24):
+    for turn in range(25):
         left, taken = budget, []
-        for at in draw.permutation(len(rows)):
+        for at in draw.permutation(len(sizes)) if turn else np.argsort(sizes)[::-1]:
             if sizes[at] <= left:
                 left -= sizes[at]
                 taken.append(at)
         best = min(best, (left, taken), key=lambda choice: choice[0])
-    return pd.DataFrame({"number": rows["number"].iloc[:1], "last": [rows["place"].iloc[best[1]].tolist()]})
+    return pd.DataFrame({"number": [number], "block": [block], "left": [best[0]],
+                         "last": [[places[at] for at in best[1]]]})
+
+
+@dataclass
+class Fill:
+    """How the last, partial pass over a source is filled, in steps along its blocks.
+
+    Each step (after, limit, whole, last) takes the documents up to ``limit`` words
+    of the blocks between ``after`` and ``whole``, and those at the places ``last``
+    of the block ``whole``. Blocks past the source's end stand for second copies.
+    """
+    budget: int
+    left: int
+    end: int
+    first: float | None = None
+    after: int = -1
+    steps: list[tuple[int, int, int, list[float]]] = field(default_factory=list)
+
+    @property
+    def open(self) -> bool:
+        return self.left > self.budget / 1000 and self.after < self.end
+
+
+def _fill(docs: DataFrame, fills: dict[int, Fill]) -> None:
+    """Go on along the blocks with documents that still fit until each budget is used up.
+
+    ``docs`` has (number, size, place, block). What is left at least halves with
+    each turn, and mostly vanishes in the first.
+    """
+    spark = docs.sparkSession
+    while any(f.open for f in fills.values()):
+        state = settle(spark.createDataFrame(
+            [(n, f.after, f.left, f.first, max(1, -(-f.end // SLICES))) for n, f in fills.items() if f.open],
+            "number int, after long, budget long, first double, wide long"), "fills")
+        fitting = (docs.join(state, "number")
+                   .where((F.col("block") > F.col("after")) & (F.col("size") <= F.col("budget"))
+                          & ~F.col("place").eqNullSafe(F.col("first"))))
+        sums = settle(fitting.groupBy("number", "block").agg(
+            F.sum("size").alias("size"), F.first("budget").alias("budget"),
+            F.first(F.floor(F.col("block") / F.col("wide"))).alias("slice")), "block_sizes")
+        slices = _crossing(sums, "slice", "budget")
+        blocks = _crossing(sums.drop("budget").join(slices, ["number", "slice"]), "block", "left")
+        last = {r["number"]: r for r in fitting.join(blocks, ["number", "block"]).select("number", "block", "place", "size", "left")
+                .groupBy("number").applyInPandas(_last_docs, "number int, block long, left long, last array<double>").collect()}
+        totals = {r["number"]: r["size"] for r in sums.groupBy("number").agg(F.sum("size").alias("size")).collect()}
+        for n, f in fills.items():
+            if f.open:
+                row = last.get(n)
+                whole = row["block"] if row else f.end
+                f.steps.append((f.after, f.left, whole, row["last"] if row else []))
+                f.left, f.after = row["left"] if row else f.left - totals.get(n, 0), whole
+
+
+def _taken(steps: Column, size: Column, place: Column, block: Column) -> Column:
+    """Whether the steps take a document at this block of its source's order."""
+    return F.exists(steps, lambda s: (block > s["after"]) & (block < s["whole"]) & (size <= s["limit"])
+                    | (block == s["whole"]) & F.array_contains(s["last"], place))
+
+
+def _fill_with_long(docs: DataFrame, fills: dict[int, Fill]) -> None:
+    """Where all that fits was taken and words are missing, begin with a longer document if that ends nearer."""
+    short = {n: f for n, f in fills.items() if f.left > f.budget / 1000}
+    if not short:
+        return
+    state = settle(docs.sparkSession.createDataFrame(
+        [(n, f.left, f.steps) for n, f in short.items()], f"number int, left long, {STEPS}"), "fills")
+    longer = (docs.join(state, "number").where(F.col("size") > F.col("left"))
+              .where(~_taken(F.col("steps"), F.col("size"), F.col("place"), F.col("block")))
+              .groupBy("number").agg(F.min(F.struct("size", "place")).alias("doc")).collect())
+    again = {r["number"]: Fill(short[r["number"]].budget, short[r["number"]].budget - r["doc"]["size"],
+                               short[r["number"]].end, r["doc"]["place"]) for r in longer}
+    _fill(docs, again)
+    fills.update({n: f for n, f in again.items() if abs(f.left) < short[n].left})
 
 
 def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: Sequence[float],
@@ -124,7 +200,9 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     of their names with null last, have ``weights``, repeated as needed, and none
     is taken more than ``most`` times. A source is taken whole as often as its
     target allows and then in part: whole blocks of documents in a random but
-    repeatable order, then single documents of the next block that still fit.
+    repeatable order, then documents of the next blocks that still fit, and second
+    copies where ``most`` allows them. A document too long for what is left is
+    taken if the source ends nearer to its target with it.
 
     Returns ``row`` (all columns of ``docs`` as they are), ``size``,
     ``source_size``, ``target`` (of its source), ``place`` (in the order of its
@@ -149,38 +227,45 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     table = settle(spark.createDataFrame(
         plan, "number int, name string, source_size long, target double, blocks long, passes int, rest long"), "sources")
 
-    # The block in which the last, partial pass over each source ends.
     at_block = F.floor(F.col("place") * F.col("blocks"))
+    # The last, partial pass over each source; its order is repeated as often as copies are allowed.
+    fills = {number: Fill(rest, rest, blocks * max(1, int(most) - passes))
+             for number, _, _, _, blocks, passes, rest in plan if rest}
     inside = (small.join(table.where("rest > 0"), F.col("source").eqNullSafe(F.col("name")))
-              .select("number", "size", "place", "rest", "blocks", at_block.alias("block")))
-    wide = F.ceil(F.col("blocks") / SLICES)
-    slices = _crossing(inside.withColumn("slice", F.floor(F.col("block") / wide)), "slice", "rest")
-    blocks = _crossing(inside.drop("rest").withColumn("slice", F.floor(F.col("block") / wide))
-                       .join(slices, ["number", "slice"]), "block", "left").withColumnRenamed("left", "rest")
-    last = (inside.drop("rest").join(blocks, ["number", "block"]).withColumnRenamed("rest", "left")
-            .select("number", "place", "size", "left")
-            .groupBy("number").applyInPandas(_last_docs, "number int, last array<double>"))
-    table = settle(table.join(blocks.select("number", F.col("block").alias("whole")), "number", "left")
-                   .join(last, "number", "left"), "quotas")
-    dealt = [r["passes"] * r["blocks"] + (r["whole"] is not None) * ((r["whole"] or 0) + 1)
-             for r in table.select("number", "passes", "blocks", "whole").orderBy("number").collect()]
+              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.lit(int(most) - 1) - F.col("passes")))))
+              .select("number", "size", "place", (at_block + F.col("turn") * F.col("blocks")).alias("block")))
+    _fill(inside, fills)
+    _fill_with_long(inside, fills)
+    # Blocks that the partial pass adds to the shards; documents of later ones join these.
+    added = {n: min(blocks, max(1, f.steps[0][2] + 1 if f.steps else 1))
+             for n, _, _, _, blocks, _, _ in plan if (f := fills.get(n))}
+    quotas = spark.createDataFrame([(n, f.first, added[n], f.steps) for n, f in fills.items()],
+                                   f"number int, first double, added long, {STEPS}")
+    table = settle(table.join(quotas, "number", "left"), "quotas")
+    dealt = [passes * blocks + added.get(n, 0) for n, _, _, _, blocks, passes, _ in plan]
     tree = SplittingTree(dealt, max(1, math.ceil(sum(targets) / shard_size)), seed)
     counts = np.array(dealt, dtype=np.int64)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def shards_of(number: pd.Series, block: pd.Series, blocks: pd.Series, copies: pd.Series) -> pd.Series:
+    def shards_of(number: pd.Series, block: pd.Series, blocks: pd.Series, passes: pd.Series, copies: pd.Series) -> pd.Series:
         times = copies.to_numpy()
         rows = np.repeat(np.arange(len(times)), times)
         turn = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
         of = number.to_numpy()[rows]
-        rank = _permuted(turn * blocks.to_numpy()[rows] + block.to_numpy()[rows], counts[of], seed)
+        before, place = np.minimum(turn, passes.to_numpy()[rows]) * blocks.to_numpy()[rows], block.to_numpy()[rows]
+        place = np.where(turn < passes.to_numpy()[rows], place, place % np.maximum(1, counts[of] - before))
+        rank = _permuted(before + place, counts[of], seed)
         return pd.Series(np.split(tree.shard_of(of, rank), np.cumsum(times)[:-1]))
 
-    fits = (at_block < F.col("whole")) | (at_block == F.col("whole")) & F.array_contains("last", F.col("place"))
+    extra = F.coalesce((F.col("place") == F.col("first")).cast("int"), F.lit(0))
+    for turn in range(max(1, int(most))):
+        block = at_block + turn * F.col("blocks")
+        extra += F.coalesce((_taken(F.col("steps"), F.col("size"), F.col("place"), block)
+                             & ~F.col("place").eqNullSafe(F.col("first"))).cast("int"), F.lit(0))
     return (sized.join(table, F.col("source").eqNullSafe(F.col("name")))
-            .withColumns({"copies": F.col("passes") + F.coalesce(fits, F.lit(False)).cast("int"), "block": at_block})
+            .withColumns({"copies": F.col("passes") + extra, "block": at_block})
             .select("row", "size", "source_size", "target", "place", "copies",
-                    shards_of("number", "block", "blocks", "copies").alias("shards")))
+                    shards_of("number", "block", "blocks", "passes", "copies").alias("shards")))
 
 
 def _crossing(rows: DataFrame, part: str, budget: str) -> DataFrame:
