@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +82,15 @@ class CellTree:
                 for far, child in zip(_distances(point[None], self.centres[node])[0].tolist(), self.children[node]):
                     heapq.heappush(waiting, (far, child))
 
+    def visits_with(self, query: np.ndarray, leaves: int, rows: int, filled: np.ndarray) -> Iterator[int]:
+        """The first ``leaves`` leaves, and more until they hold ``rows`` rows; ``filled`` counts those of each."""
+        held = 0
+        for turn, leaf in enumerate(self.visits(query)):
+            if turn >= leaves and held >= rows:
+                return
+            held += filled[leaf]
+            yield leaf
+
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances without the points' own lengths, which don't change an order."""
@@ -111,7 +119,8 @@ def search(df: DataFrame, key: str, vector: str, query: Column, count: int, reca
     Returns (query, rank from 1, found, score), ties to smaller keys. The tree is
     fitted on about ``sample_rows`` rows and has some more than ``leaves`` leaves;
     all rows are indexed, and large leaves are searched in blocks. Leaf visits
-    are calibrated on about ``calibration_queries`` queries to reach ``recall``.
+    are calibrated on about ``calibration_queries`` queries to reach ``recall``,
+    and go on where the leaves hold too few rows for a full list.
     Rows that repeat a key are rows of their own. Unusable vectors (see
     ``vectors.usable``) and zero vectors take no part.
     """
@@ -150,12 +159,15 @@ def search(df: DataFrame, key: str, vector: str, query: Column, count: int, reca
         turn = {leaf: n for n, leaf in enumerate(tree.visits(np.array(point)), 1)}
         needed += [turn[leaf] for leaf in wanted]
     visits = int(np.quantile(needed, recall, method="higher")) if needed else tree.leaves
+    filled = np.zeros(tree.leaves, dtype=np.int64)
+    for leaf in filed.groupBy("region").count().collect():
+        filled[leaf["region"]] = leaf["count"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                leaves = [list(islice(tree.visits(q), visits)) for q in vectors.matrix(part.column("vector"))]
+                leaves = [list(tree.visits_with(q, visits, count + 1, filled)) for q in vectors.matrix(part.column("vector"))]
                 again = part.take(pa.array(np.repeat(np.arange(len(leaves)), [len(v) for v in leaves])))
                 yield again.append_column("region", pa.array([leaf for v in leaves for leaf in v], pa.int64()))
 
