@@ -14,8 +14,10 @@ from millrace.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without text in any language the labelled ones have."""
+    """Drop documents without text in any language the labelled ones have; without labels, none."""
     model = language_id.learn_languages(docs, "text", "lang", "doc_id", queries.word_tokenizer())
+    if not model.languages:
+        return docs
     found = language_id.identify(docs, "text", model, "__language", "__sure")
     return found.where(F.col("__language") != language_id.UNDETERMINED).drop("__language", "__sure")
 
