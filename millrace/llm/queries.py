@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm import archive, language_id, license_scan, mixing, near_dedup, nearest, packing, personal_data, top_scores, url_filter
+from millrace.llm import (archive, collocations, language_id, license_scan, line_dedup, mixing, near_dedup, nearest,
+                          packing, personal_data, source_audit, top_scores, url_filter)
+from millrace.llm.tables import groups_for
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 
@@ -138,3 +140,22 @@ def highest_scores(spark: SparkSession, root: str) -> DataFrame:
     return top_scores.search(vectors, "vec_id", "levels", F.col("vec_id") % 50 == 0, count=5).select(
         F.col("query").alias("query_id"), "rank", F.col("found").alias("vec_id"),
         F.col("score").cast("bigint").alias("score"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document an earlier one holds, and a digest of what remains without them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex(spark, fresh_dir(spark, "line_index"), shards=groups_for(docs.count(), 50_000))
+    index.add(docs, "doc_id", "text")
+    return index.without_shared_lines(docs, "doc_id", "text").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms."""
+    return source_audit.compare_sources(read_table(spark, root, "documents"), "text", "lang", "source")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return collocations.find_collocations(read_table(spark, root, "documents"), "text", "lang")
