@@ -156,9 +156,8 @@ class LineIndex:
                     digests = {line_digest(line, shortest) for line in (content or "").split("\n")} - {None}
                     rows += [row] * len(digests)
                     found += digests
-                taken = batch.take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([taken.column(0), *taken.columns[2:], pa.array(found, pa.binary())],
-                                                 names=schema.names)
+                others = [column.take(pa.array(rows, pa.int64())) for column in (batch.column(0), *batch.columns[2:])]
+                yield pa.RecordBatch.from_arrays([*others, pa.array(found, pa.binary())], names=schema.names)
 
         return chosen.mapInArrow(lines, schema).withColumn(
             "shard", F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int"))
