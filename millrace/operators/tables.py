@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
@@ -38,6 +38,20 @@ def rows_affected(df: DataFrame, cond: Column) -> int:
     return df.select(F.count_if(F.coalesce(cond, F.lit(False)))).first()[0]
 
 
+def write_changed(df: DataFrame, path: str, columns: Sequence[str], deleted: Column, updated: Column,
+                  assignments: Mapping[str, Column]) -> tuple[int, int, int]:
+    """Write the state of ``df`` after a delete and an update, in ``columns``,
+    to the new folder ``path``. Returns the rows before, deleted and updated,
+    counted while they are written. A deleted row isn't updated."""
+    seen = Observation()
+    gone = F.coalesce(deleted, F.lit(False))
+    changed = ~gone & F.coalesce(updated, F.lit(False))
+    counted = df.observe(seen, F.count(F.lit(1)).alias("before"), F.count_if(gone).alias("deleted"),
+                         F.count_if(changed).alias("updated"))
+    update_where(delete_where(counted, deleted), updated, assignments).select(*columns).write.parquet(path)
+    return seen.get["before"], seen.get["deleted"], seen.get["updated"]
+
+
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Add the columns missing from ``df`` with their default values, and
     fill NULLs of those present. Values may be literals or Columns such as

@@ -4,6 +4,7 @@ customers task."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,17 @@ def customer_feed_email_check(spark, root):
         "customer_id", "email")
 
 
+def reconcile_customer_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct customer id and which systems know it: customer master,
+    orders, advertising. Ids compare exactly. All three are told apart in one
+    aggregate, so each id is shuffled once."""
+    systems = {"in_shoppers": "shoppers", "in_orders": "shop_orders", "in_ads": "ad_engagements"}
+    ids = [read_table(spark, root, table).select("customer_id", F.lit(flag).alias("_system"))
+           for flag, table in systems.items()]
+    return (reduce(DataFrame.unionByName, ids).filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(*[F.bool_or(F.col("_system") == flag).alias(flag) for flag in systems]))
+
+
 def curated_customers(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled curation: the landed customers (latest shoppers versions
     with their order spend) and the base customers already curated are

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions import text
+from millrace.functions.dates import month_start
 from millrace.operators import changes
 from millrace.operators.tables import sync_schema
 from millrace.operators.windows import latest_per_key
@@ -167,6 +169,58 @@ def scd2_as_of(spark, root, at: dt.datetime = SCD2_AT):
         "customer_id", "customer_name", "region", "email", "loyalty_score", "valid_from")
 
 
+def sales_by_customer_version(fact_sales: DataFrame, stg_orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Sales totals per customer and day with the customer's ``version`` as it
+    stood when the day began; NULL without a known customer or version.
+
+    Sales are first reduced to one row per customer and day, versions to the
+    last one that each day begins with. A customer's timeline then has two rows
+    a day at most, however many sales or versions there are, and the version
+    carries forward along it without a range join.
+    """
+    daily = (fact_sales.select("order_id", "sale_date", "net_amount")
+             .join(stg_orders.select("order_id", "customer_id"), "order_id", "left")
+             .groupBy("customer_id", "sale_date")
+             .agg(F.count(F.lit(1)).alias("sales_count"), F.sum("net_amount").alias("total_net")))
+    # A version from midnight counts on that day, a later one from the next.
+    started = F.to_date("updated_timestamp")
+    first_day = F.when(started.cast("timestamp_ntz") == F.col("updated_timestamp"), started).otherwise(F.date_add(started, 1))
+    versions = latest_per_key(shoppers.withColumn("_day", first_day), ["customer_id", "_day"],
+                              [F.col("updated_timestamp").desc_nulls_last(), *customer_ties()])
+    timeline = (daily.withColumn("_day", F.col("sale_date"))
+                .unionByName(versions.filter(F.col("customer_id").isNotNull()).select(
+                    "customer_id", "_day", F.struct("loyalty_score", "region").alias("version")),
+                    allowMissingColumns=True))
+    so_far = Window.partitionBy("customer_id").orderBy("_day")
+    return (timeline.withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+            .filter(F.col("sales_count").isNotNull()).drop("_day"))
+
+
+def segment_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales by loyalty tier and region, each customer counted as they
+    stood on the day of the sale. A later change never moves earlier sales."""
+    sales = sales_by_customer_version(
+        retail.build_fact_sales(read_table(spark, root, "order_lines")),
+        retail.stage_orders(read_table(spark, root, "shop_orders")), read_table(spark, root, "shoppers"))
+    sales = sales.withColumn("_score", F.coalesce("version.loyalty_score", F.lit(0)))
+    return (sales.groupBy(month_start("sale_date").alias("sale_month"),
+                          F.when(F.col("version").isNotNull(), retail.loyalty_tier("_score")).alias("loyalty_tier"),
+                          F.lower(text.strip("version.region")).alias("region"))
+            .agg(F.sum("sales_count").alias("sales_count"),
+                 F.sum("total_net").cast("decimal(38,2)").alias("total_net")))
+
+
+def fact_sales_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that the incremental fact misses or holds in an outdated version,
+    compared with a full rebuild in every column, NULL equal to NULL."""
+    full = retail.build_fact_sales(read_table(spark, root, "order_lines"))
+    incremental = fact_sales_lookback_merge(spark, root)
+    held = incremental.select("sale_id", F.col("net_amount").alias("incremental_net"), F.lit(True).alias("_held"))
+    return (full.exceptAll(incremental.select(full.columns)).join(held, "sale_id", "left")
+            .select("sale_id", F.when(F.col("_held"), "outdated").otherwise("missing").alias("drift"),
+                    "sale_date", F.col("net_amount").alias("full_net"), "incremental_net"))
+
+
 def refresh_daily_sales_summary(spark, root):
     """The daily summary stored from the earlier loads is refreshed from the
     lines landed since: new versions add, the versions they replace retract."""

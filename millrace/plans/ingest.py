@@ -87,6 +87,54 @@ def load_order_extracts(spark: SparkSession, root: str) -> DataFrame:
     return loader.landing().drop("load_id")
 
 
+def load_csv_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Load ready extracts with Spark's CSV parser, by column position, and
+    compare the loaded records with those of the line parser.
+
+    Misquoted lines are skipped here, while the line parser takes them, so the
+    counts of a record differ only through these."""
+    manifest, lines = _manifest_lines(spark, root)
+    files = ex.ready_extracts(manifest)
+    path = fresh_dir(spark, "csv_extracts")
+    well_quoted = lines.filter(F.col("line").rlike(ex.WELL_QUOTED_RE))
+    ex.good_rows(ex.parse_data_lines(well_quoted, files, ex.csv_fields)).write.parquet(path)
+    readings = (spark.read.parquet(path).withColumn("_csv", F.lit(True))
+                .unionByName(ex.good_rows(ex.parse_data_lines(lines, files)).withColumn("_csv", F.lit(False))))
+    return readings.groupBy("source_path", *ex.EXTRACT_COLUMNS).agg(
+        F.count_if("_csv").alias("csv_rows"), F.count_if(~F.col("_csv")).alias("line_rows"))
+
+
+def route_files(manifest: DataFrame) -> DataFrame:
+    """Each landed file with its ``target``, decided by folder and name alone:
+    ``orders``, ``run_logs`` or ``none``."""
+    name, folder = F.col("file_name"), F.col("folder")
+    target = (F.when((folder == "landing") & name.rlike(ex.DATA_FILE_RE), "orders")
+               .when((folder == "logs") & name.rlike(ex.RUN_LOG_RE), "run_logs").otherwise("none"))
+    return manifest.select(F.col("path").alias("source_path"), target.alias("target"))
+
+
+def load_mixed_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Load a mixed landing area: order extracts into the typed order table, run
+    logs as text into the log table, everything else not at all. Compressed
+    files load like plain ones, since their text is what arrives here.
+
+    Returns what each landed file brought, counted in the tables as written."""
+    manifest, lines = _manifest_lines(spark, root)
+    routes = route_files(manifest)
+    work = fresh_dir(spark, "mixed_folder")
+    extracts, logs = [routes.filter(F.col("target") == t) for t in ("orders", "run_logs")]
+    ex.good_rows(ex.parse_data_lines(lines, extracts)).write.parquet(f"{work}/orders")
+    text_lines = lines.withColumnRenamed("path", "source_path")
+    text_lines.join(logs, "source_path", "left_semi").write.parquet(f"{work}/run_logs")
+    read = text_lines.join(routes.filter(F.col("target") != "none"), "source_path", "left_semi")
+    counts = [df.groupBy("source_path").agg(F.count(F.lit(1)).alias(name)) for df, name in (
+        (read, "lines_read"),
+        (spark.read.parquet(f"{work}/orders").select("source_path").unionByName(
+            spark.read.parquet(f"{work}/run_logs").select("source_path")), "loaded_rows"))]
+    return (routes.join(counts[0], "source_path", "left").join(counts[1], "source_path", "left")
+            .fillna(0, ["lines_read", "loaded_rows"]))
+
+
 def order_extract_rejects(spark, root):
     """Validation run: every bad data line of every extract, ready or not."""
     manifest, lines = _manifest_lines(spark, root)

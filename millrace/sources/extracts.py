@@ -13,6 +13,8 @@ quotes; enclosing quotes are removed and doubled quotes become one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ EXTRACT_COLUMNS = ["id", "custid", "orderdate", "amount", "status", "updated_at"
 NULL_TOKENS = ["", "NULL", "null", "\\N"]
 
 DATA_FILE_RE = r"^orders_(\d{4})_(\d{2})_(\d{2})(_resend)?\.(csv|csv\.gz)$"
+RUN_LOG_RE = r"^run_\d{4}_\d{2}_\d{2}\.log$"
 MARKER_RE = r"^orders_(\d{4})_(\d{2})_(\d{2})\.OK$"
 ANY_EXTRACT_RE = r"^orders_.*\.csv(\.gz)?$"
 SOURCE_RE = r"^landing/(.+)/[^/]+$"
@@ -34,6 +37,8 @@ SOURCE_RE = r"^landing/(.+)/[^/]+$"
 # in which commas don't separate. A quote that isn't closed runs to the line's end.
 # Matching field by field keeps the scan linear in the line length.
 FIELD_RE = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+# A line whose double quotes enclose whole fields or stand doubled within them.
+WELL_QUOTED_RE = r'^(?:"(?:[^"]|"")*+"|[^",]*+)(?:,(?:"(?:[^"]|"")*+"|[^",]*+))*+$'
 INTEGER_RE = r"^[+-]?[0-9]+$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -94,20 +99,31 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def extract_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def csv_fields(line: Column) -> Column:
+    """Fields of a data line as Spark's CSV parser reads them; a line that the
+    parser calls corrupt, such as one with other than eight fields, has none."""
+    names = [f"c{i + 1}" for i in range(len(EXTRACT_COLUMNS))]
+    schema = ", ".join(f"{n} string" for n in [*names, "corrupt"])
+    record = F.from_csv(line, F.lit(schema), {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "corrupt"})
+    fields = F.array(*[F.coalesce(record[n], F.lit("")) for n in names])
+    return F.when(record["corrupt"].isNull(), fields).otherwise(F.array().cast("array<string>"))
+
+
+def extract_lines(lines: DataFrame, files: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
     """Non-blank lines of the given extract files, with their fields."""
     kept = lines.join(files.select(F.col("source_path").alias("path")), "path", "left_semi")
     kept = kept.filter(F.length(text.strip("line")) > 0)
     return kept.select(F.col("path").alias("source_path"), "line_no", "line",
-                       *computed_once(split_fields(F.col("line")).alias("_fields")))
+                       *computed_once(split(F.col("line")).alias("_fields")))
 
 
 def _is_integer(c: Column) -> Column:
     return c.rlike(INTEGER_RE) & c.try_cast("bigint").isNotNull()
 
 
-def parse_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Data lines of the extracts, typed and checked.
+def parse_data_lines(lines: DataFrame, files: DataFrame,
+                     split: Callable[[Column], Column] = split_fields) -> DataFrame:
+    """Data lines of the extracts, divided into fields by ``split``, typed and checked.
 
     Returns ``source_path``, ``line_no``, ``line``, the eight typed fields,
     ``field_count`` and ``error_column`` / ``error_message`` (NULL for a good
@@ -115,7 +131,7 @@ def parse_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     a NULL or non-integer id (1), a non-integer amount (4) or an invalid
     ``updated_at`` (6); the first failing check names the column.
     """
-    data = extract_lines(lines, files).filter(F.col("line_no") != 1)
+    data = extract_lines(lines, files, split).filter(F.col("line_no") != 1)
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     cleaned = F.transform("_fields", lambda f: F.when(
         ~F.array_contains(tokens, text.strip(f)), text.strip(f)))

@@ -39,6 +39,10 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     return v
 
 
