@@ -50,17 +50,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
-def window_average_rank(df, part, values, descending=False, name="average_rank"):
-    """pandas-style rank: tied rows share the mean of the positions they
-    occupy, ``rank + (peers - 1) / 2``. NULL values rank together last."""
-    order = [(F.col(v).desc_nulls_last() if descending else F.col(v).asc_nulls_last())
-             for v in values]
-    w = Window.partitionBy(*part).orderBy(*order)
-    peers = Window.partitionBy(*part, *values)
-    return df.withColumn(
-        name, F.rank().over(w) + (F.count(F.lit(1)).over(peers) - 1) / 2.0)
-
-
 def _combine(fn: str, before: Column, within: Column) -> Column:
     if fn == "sum":
         return (F.when(before.isNull(), within).when(within.isNull(), before)
@@ -107,6 +96,26 @@ def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
         *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in specs.items()])
 
 
+def rank_largest_first(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add the place of each row in its ``group`` by descending ``value``, NULL
+    last: ``rank`` with gaps, ``dense_rank``, and ``average_rank``, the mean of
+    the places that tied rows share.
+
+    Rows are counted per value, and running counts give the places, so a
+    large group is spread over tasks.
+    """
+    tied = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_tied"))
+    placed = prefix_aggregates(tied, group, [F.col(value).desc_nulls_last()],
+                               {"_upto": ("sum", "_tied"), "_values": ("count", "_tied")})
+    first = F.col("_upto") - F.col("_tied") + 1
+    places = placed.select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*group, value)], first.cast("int").alias("rank"),
+        F.col("_values").cast("int").alias("dense_rank"),
+        (first + (F.col("_tied") - 1) / 2.0).alias("average_rank"))
+    return df.join(places, _null_safe_on(df, "_of_", [*group, value])).select(
+        *df.columns, "rank", "dense_rank", "average_rank")
+
+
 def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
                    rows_name: str = "running_rows", range_name: str = "running_range") -> DataFrame:
     """Running sums of ``value`` per ``key`` in (``day``, ``tiebreak``) order.

@@ -18,6 +18,7 @@ from millrace.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
 RECENT_DAYS = 1095
+SECOND_RUN_FROM = dt.datetime(2024, 7, 1)
 
 
 def clean_customer_feed(spark, root):
@@ -76,31 +77,34 @@ def reconcile_customer_ids(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("customer_id").agg(*[F.bool_or(F.col("_system") == flag).alias(flag) for flag in systems]))
 
 
+def curate_customers(landed: DataFrame, base: DataFrame, spend: DataFrame) -> DataFrame:
+    """Union the landed customer versions with the ``base`` customers curated
+    before: a landed customer replaces its base row. Active ones stay, with the
+    name in upper case and the order ``spend``, above 1000 Premium, otherwise Regular."""
+    latest = latest_customer_versions(landed).select(
+        F.col("customer_id").alias("id"), F.upper("customer_name").alias("name"), "is_active")
+    kept = base.select("id", "name").join(latest, "id", "left_anti").withColumn("is_active", F.lit(True))
+    spent = F.coalesce("spend", F.lit(0)).cast("double")
+    return (latest.unionByName(kept).filter("is_active")
+            .join(spend.withColumnRenamed("customer_id", "id"), "id", "left")
+            .select("id", "name", spent.alias("spend"), F.when(spent > 1000, "Premium").otherwise("Regular").alias("tier")))
+
+
 def curated_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Scheduled curation: the landed customers (latest shoppers versions
-    with their order spend) and the base customers already curated are
-    unioned; active rows stay, names are upper-cased, spend above 1000 is
-    Premium, otherwise Regular. The curated table is overwritten and a run
-    log row appended."""
+    """Two runs of the scheduled curation: the first takes the customer versions
+    landed before mid-2024, the second those landed since, with the first run's
+    table as base. Each writes the curated table anew and appends to the run log."""
     shoppers = read_table(spark, root, "shoppers")
     spend = (stage_orders(read_table(spark, root, "shop_orders"))
              .groupBy("customer_id").agg(F.sum("total_amount").alias("spend")))
-    landed = (latest_customer_versions(shoppers)
-              .join(spend, "customer_id", "left")
-              .select(F.col("customer_id").alias("id"), F.col("customer_name").alias("name"),
-                      F.coalesce("spend", F.lit(0)).cast("double").alias("spend"),
-                      F.when(F.col("is_active"), "active").otherwise("inactive").alias("status")))
+    early = F.col("updated_timestamp") < F.lit(SECOND_RUN_FROM)
     work = fresh_dir(spark, "curated_customers")
-    base = spark.createDataFrame([], "id string, name string, spend double, status string")
-    curated = (base.unionByName(landed)
-               .filter(F.col("status") == "active")
-               .select("id", F.upper("name").alias("name"), "spend",
-                       F.when(F.col("spend") > 1000, "Premium").otherwise("Regular").alias("tier")))
-    curated.write.mode("overwrite").parquet(f"{work}/curated")
-    result = spark.read.parquet(f"{work}/curated")
-    log = spark.createDataFrame(
-        [(work.rsplit("/", 1)[-1], "SUCCESS", "curated customers refreshed")],
-        "run_id string, status string, message string").withColumn(
-        "run_timestamp", F.current_timestamp().cast("timestamp_ntz"))
-    log.write.mode("append").parquet(f"{work}/pipeline_logs")
-    return result
+    base = spark.createDataFrame([], "id string, name string")
+    for run, landed in enumerate((shoppers.filter(early), shoppers.filter(~early)), 1):
+        curate_customers(landed, base, spend).write.parquet(f"{work}/run_{run}")
+        base = spark.read.parquet(f"{work}/run_{run}")
+        log = spark.createDataFrame([(run, "SUCCESS", "curated customers refreshed")],
+                                    "run int, status string, message string")
+        (log.withColumn("run_timestamp", F.current_timestamp().cast("timestamp_ntz"))
+            .write.mode("append").parquet(f"{work}/pipeline_logs"))
+    return base

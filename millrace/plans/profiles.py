@@ -10,6 +10,7 @@ from millrace.functions.dates import month_start
 from millrace.operators import aggregates, windows
 from millrace.operators.hierarchy import walk_down
 from millrace.plans.retail import build_dim_products, build_fact_sales, stage_orders
+from millrace.session import checkpoint_root
 from millrace.sources.tables import read_table
 
 AMOUNT_EDGES = [0, 50, 100, 500, 1000, 5000]
@@ -117,10 +118,9 @@ def item_rank_by_month(spark, root):
     monthly = _fact(spark, root).groupBy(
         month_start("sale_date").alias("sale_month"), "item_id").agg(
         F.sum("net_amount").cast("decimal(38,2)").alias("total_net"))
-    w = Window.partitionBy("sale_month").orderBy(F.col("total_net").desc_nulls_last())
-    ranked = (monthly.withColumn("sales_rank", F.rank().over(w).cast("int"))
-                     .withColumn("dense_rank", F.dense_rank().over(w).cast("int")))
-    return windows.window_average_rank(ranked, ["sale_month"], ["total_net"], descending=True)
+    checkpoint_root(spark)
+    return windows.rank_largest_first(monthly.checkpoint(), ["sale_month"], "total_net").withColumnRenamed(
+        "rank", "sales_rank")
 
 
 def item_daily_interpolated(spark, root):

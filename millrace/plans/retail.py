@@ -20,7 +20,7 @@ from millrace.functions.dates import month_start
 from millrace.operators import changes
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_or_empty, read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -40,26 +40,33 @@ FACT_SALES_SCHEMA = T.StructType([
 # As stored: with the load time that decides between versions of a sale.
 SALES_TABLE_SCHEMA = T.StructType([*FACT_SALES_SCHEMA.fields, T.StructField("loaded_at", T.TimestampNTZType())])
 
+STAGED_ORDERS_SCHEMA = (
+    "order_id string, customer_id string, order_date date, order_status string, payment_method string, "
+    "total_amount decimal(10,2), discount_applied boolean, shipping_region string, supplier_id string, "
+    "updated_timestamp timestamp_ntz, run int")
+
 
 # ---------------------------------------------------------------- staging
 
-def latest_order_versions(shop_orders: DataFrame, status=None) -> DataFrame:
+def latest_order_versions(shop_orders: DataFrame) -> DataFrame:
     """Latest version per non-NULL ``order_id``: greatest
-    ``updated_timestamp``, ties to the larger status (``status`` is the
-    expression compared, the raw value by default), then the larger amount,
+    ``updated_timestamp``, ties to the larger status, then the larger amount,
     NULL lowest."""
-    status = status if status is not None else F.col("order_status")
     return latest_per_key(
         shop_orders.filter(F.col("order_id").isNotNull()), ["order_id"],
-        [F.col("updated_timestamp").desc_nulls_last(), status.desc_nulls_last(),
-         F.col("total_amount").desc_nulls_last()])
+        [F.col(c).desc_nulls_last() for c in ("updated_timestamp", "order_status", "total_amount")])
 
 
 def stage_orders(shop_orders: DataFrame) -> DataFrame:
     """``stg_orders``: latest version per order, status upper-cased (not
     trimmed), payment method and region title-cased, NULL amount 0."""
+    ties = ["total_amount", "customer_id", "order_date", "payment_method", "discount_applied",
+            "shipping_region", "supplier_id"]
     # What isn't staged is dropped first, so long comments are neither read nor shuffled.
-    latest = latest_order_versions(shop_orders.drop("source_system", "comments"), F.upper("order_status"))
+    latest = latest_per_key(
+        shop_orders.drop("source_system", "comments").filter(F.col("order_id").isNotNull()), ["order_id"],
+        [c.desc_nulls_last() for c in (F.col("updated_timestamp"), F.upper("order_status"), *map(F.col, ties))],
+        stable=False)
     return latest.select(
         "order_id", "customer_id", "order_date",
         F.upper("order_status").alias("order_status"),
@@ -115,12 +122,6 @@ def latest_customer_versions(shoppers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def surrogate_key(*cols) -> F.Column:
-    """Lower-case hex MD5 of the values joined by hyphens."""
-    return F.md5(F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("_null_"))
-                                    if isinstance(c, str) else c for c in cols]))
-
-
 def loyalty_tier(score) -> F.Column:
     """Bands as the source rules write them; 79.50 or 49.99 fall between
     bands and become Bronze."""
@@ -228,8 +229,8 @@ def sales_performance_report(fact_sales: DataFrame, as_of: dt.date = dt.date(202
     ordered items by quantity, ties kept.
 
     One aggregate with two grouping sets, by month and by item, reads the
-    fact once; the best and worst values come from windows over each set's
-    rows (a few months, one row per item), never from a second pass.
+    fact once. The best and worst values come from a second aggregate over
+    its rows, which reuses its shuffle and gathers nothing but bounds.
     """
     recent = fact_sales.filter(F.col("sale_date") >= F.add_months(F.lit(as_of), -months))
     totals = (recent.select(month_start("sale_date").alias("metric_date"), "item_id",
@@ -238,10 +239,10 @@ def sales_performance_report(fact_sales: DataFrame, as_of: dt.date = dt.date(202
               .agg(F.sum("_value").cast("decimal(38,4)").alias("total_sales"),
                    F.sum("quantity").cast("decimal(38,2)").alias("total_quantity"),
                    F.grouping_id().alias("_set")))
-    by_set = Window.partitionBy("_set")
-    totals = totals.withColumns({
-        "_hi_sales": F.max("total_sales").over(by_set), "_lo_sales": F.min("total_sales").over(by_set),
-        "_hi_qty": F.max("total_quantity").over(by_set), "_lo_qty": F.min("total_quantity").over(by_set)})
+    bounds = totals.groupBy("_set").agg(
+        F.max("total_sales").alias("_hi_sales"), F.min("total_sales").alias("_lo_sales"),
+        F.max("total_quantity").alias("_hi_qty"), F.min("total_quantity").alias("_lo_qty"))
+    totals = totals.join(F.broadcast(bounds), "_set")      # two rows
     # grouping_id is 1 for the month set (item aggregated away) and 2 for the item set.
     is_month, is_item = F.col("_set") == 1, F.col("_set") == 2
     null_date = F.lit(None).cast("date")
@@ -377,14 +378,34 @@ def _fact_sales(spark, root):
     return build_fact_sales(read_table(spark, root, "order_lines"))
 
 
-def stg_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Merge staged orders into the staged table on ``order_id`` and return
-    the table's new state."""
-    target_path = fresh_dir(spark, "stg_orders")
-    staged = _stg_orders(spark, root)
-    target = spark.createDataFrame([], staged.schema)
-    changes.upsert(target, staged, ["order_id"]).write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+def merged_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The staged table under the folder ``table``: each order as the last
+    ``run`` that changed it left it."""
+    stored = read_or_empty(spark, table, STAGED_ORDERS_SCHEMA)
+    return latest_per_key(stored, ["order_id"], [F.col("run").desc()], stable=False)
+
+
+def merge_orders(spark: SparkSession, staged: DataFrame, table: str) -> DataFrame:
+    """Merge staged orders on ``order_id`` into the table under ``table`` and
+    return its new state.
+
+    A run appends only orders that are new or differ from the stored ones, so
+    unchanged orders aren't written again. A run that stopped on the way is
+    completed by the next.
+    """
+    stored = merged_orders(spark, table)
+    run = (read_or_empty(spark, table, STAGED_ORDERS_SCHEMA).agg(F.max("run")).first()[0] or 0) + 1
+    same = changes.null_safe_equal([c for c in staged.columns if c != "order_id"])
+    (staged.alias("n").join(stored.alias("o"), "order_id", "left")
+     .filter(F.col("o.run").isNull() | ~same).select("n.*").withColumn("run", F.lit(run))
+     .write.mode("append").parquet(table))
+    return merged_orders(spark, table).drop("run")
+
+
+def stg_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the staged orders into the table under the folder ``table``, which
+    earlier runs have filled, or into a new one."""
+    return merge_orders(spark, _stg_orders(spark, root), table or fresh_dir(spark, "stg_orders"))
 
 
 def stg_customers(spark, root):

@@ -2,7 +2,7 @@
 WITH ranked_orders AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_timestamp DESC,
          upper(order_status) DESC NULLS LAST, total_amount DESC NULLS LAST,
-         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, order_status DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
+         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
   FROM shop_orders WHERE order_id IS NOT NULL
 ), stg_orders AS (
   SELECT order_id, customer_id, order_date, upper(order_status) AS order_status,

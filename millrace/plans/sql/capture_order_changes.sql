@@ -1,11 +1,11 @@
 -- Change rows between the mid-2024 orders and today's orders without ids ending in 7.
 WITH o AS (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_timestamp DESC,
              order_status DESC NULLS LAST, total_amount DESC NULLS LAST,
-         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, order_status DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
+         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
            FROM shop_orders WHERE order_id IS NOT NULL AND updated_timestamp < TIMESTAMP '2024-07-01') WHERE rn = 1),
 n AS (SELECT * EXCLUDE rn FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_timestamp DESC,
              order_status DESC NULLS LAST, total_amount DESC NULLS LAST,
-         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, order_status DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
+         customer_id DESC NULLS LAST, order_date DESC NULLS LAST, payment_method DESC NULLS LAST, total_amount DESC NULLS LAST, discount_applied DESC NULLS LAST, shipping_region DESC NULLS LAST, supplier_id DESC NULLS LAST, updated_timestamp DESC NULLS LAST, source_system DESC NULLS LAST, comments DESC NULLS LAST) AS rn
            FROM shop_orders WHERE order_id IS NOT NULL) WHERE rn = 1 AND order_id NOT LIKE '%7')
 SELECT coalesce(n.order_id, o.order_id) AS order_id,
   CASE WHEN o.order_id IS NULL THEN 'INSERT' WHEN n.order_id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS change_action,

@@ -265,3 +265,13 @@ def test_walk_down_chooses_one_of_several_parents(spark):
                                    ("c", "b"), ("q", "a")], "id string, parent string")
     got = sorted(tuple(r) for r in hierarchy.walk_down(spark, edges, "id", "parent").collect())
     assert got == [("a", "r", "r", 1), ("b", "q", "q", 1), ("c", "b", "q", 2), ("q", None, "q", 0), ("r", None, "r", 0)]
+
+
+def test_ranks_share_places_among_ties_and_put_null_last(spark):
+    from millrace.operators.windows import rank_largest_first
+    values = {"a": [5, 5, 9, None, None, 1], None: [2, 3], "b": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v int")
+    expected = sorted(((g, v, 1 + len(ahead), 1 + len(set(ahead)), 1 + len(ahead) + (vs.count(v) - 1) / 2)
+                       for g, vs in values.items() for v in vs
+                       for ahead in [[o for o in vs if o is not None and (v is None or o > v)]]), key=str)
+    assert sorted(map(tuple, rank_largest_first(df, ["g"], "v").collect()), key=str) == expected
