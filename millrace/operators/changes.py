@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.windows import latest_per_key
+from millrace.operators.windows import following_value, latest_per_key
 
 
 def null_safe_equal(cols: Sequence[str], left: str = "o", right: str = "n") -> Column:
@@ -172,13 +172,13 @@ def scd2_from_versions(versions: DataFrame, key: str, ts_col: str,
     (exact copies collapse the same way); that pick is partitioned by (key,
     timestamp) and keeps one candidate per task before its shuffle, so a
     customer's copies shrink early. ``valid_to`` is the next version's
-    timestamp, NULL for the newest.
+    timestamp, NULL for the newest; a key with very many versions is spread
+    over tasks.
     """
     firsts = latest_per_key(versions, [key, ts_col],
                             [*tie_order, *_stable_tail(versions, [key, ts_col])], stable=False)
-    w2 = Window.partitionBy(key).orderBy(ts_col)
-    return firsts.select(key, *keep, F.col(ts_col).alias("valid_from"),
-                         F.lead(ts_col).over(w2).alias("valid_to"))
+    return following_value(firsts.select(key, *keep, ts_col), [key], ts_col, "valid_to").select(
+        key, *keep, F.col(ts_col).alias("valid_from"), "valid_to")
 
 
 def scd2_check(versions: DataFrame, key: str, ts_col: str, checked: Sequence[str],
@@ -198,8 +198,7 @@ def scd2_check(versions: DataFrame, key: str, ts_col: str, checked: Sequence[str
     runs = sorted(runs)
     firsts = latest_per_key(versions, [key, ts_col],
                             [*tie_order, *_stable_tail(versions, [key, ts_col])], stable=False)
-    w2 = Window.partitionBy(key).orderBy(ts_col)
-    firsts = firsts.withColumn("_next_ts", F.lead(ts_col).over(w2))
+    firsts = following_value(firsts.select(key, *checked, ts_col), [key], ts_col, "_next_ts")
     run_times = F.array(*[F.lit(r).cast("timestamp_ntz") for r in runs])
     covered = F.filter(run_times, lambda r: (r > F.col(ts_col))
                        & (F.col("_next_ts").isNull() | (r <= F.col("_next_ts"))))

@@ -96,6 +96,26 @@ def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
         *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in specs.items()])
 
 
+def following_value(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the next larger ``value`` within each ``group``, NULL for
+    the largest. A value occurs once in its group.
+
+    Rows are range-partitioned on (group, value) and checkpointed, so a large
+    group spans several slices. The last row of a slice takes the first value
+    of the group's next slice.
+    """
+    group = list(group)
+    checkpoint_root(df.sparkSession)
+    placed = (df.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id()).checkpoint())
+    within = placed.withColumn("_next", F.lead(value).over(Window.partitionBy("_slice", *group).orderBy(value)))
+    later = Window.partitionBy(*group).orderBy("_slice")
+    firsts = (placed.groupBy("_slice", *group).agg(F.min(value).alias("_first"))
+              .select(F.col("_slice").alias("_of__slice"), *[F.col(g).alias(f"_of_{g}") for g in group],
+                      F.lead("_first").over(later).alias("_later")))
+    return within.join(firsts, _null_safe_on(within, "_of_", ["_slice", *group])).select(
+        *df.columns, F.coalesce("_next", "_later").alias(name))
+
+
 def rank_largest_first(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the place of each row in its ``group`` by descending ``value``, NULL
     last: ``rank`` with gaps, ``dense_rank``, and ``average_rank``, the mean of

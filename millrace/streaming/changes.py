@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import changes
 from millrace.plans.history import ORDER_SET_COLS, current_orders
@@ -14,11 +15,11 @@ from millrace.streaming.batches import BatchLedger, run_available
 class ChangeMerge:
     """A table kept current from a change stream.
 
-    Each micro-batch reads the state named by the last committed batch,
-    applies its changes feed batch by feed batch, writes the next state under
-    its own id and only then records the id. A retried micro-batch rewrites
-    its own state; one already recorded is skipped; a micro-batch without
-    rows writes nothing.
+    A micro-batch writes only its own changes, under its own id, and then
+    records the id. A retried one writes them again; one already recorded is
+    skipped; a micro-batch without rows writes nothing. Readers apply the
+    recorded changes to the starting table, feed batch by feed batch, in one
+    pass. A job started from ``state()`` in a new folder begins with no changes.
     """
 
     def __init__(self, spark: SparkSession, work: str, start: DataFrame, keys, set_cols):
@@ -27,18 +28,21 @@ class ChangeMerge:
         self.keys = list(keys)
         self.set_cols = list(set_cols)
         self.ledger = BatchLedger(spark, f"{self.work}/_ledger")
-        start.write.mode("overwrite").parquet(f"{self.work}/state/start")
+        start.write.parquet(f"{self.work}/start")
 
     def state(self) -> DataFrame:
-        last = self.ledger.last()
-        name = "start" if last is None else f"v_{last}"
-        return self.spark.read.parquet(f"{self.work}/state/{name}")
+        start = self.spark.read.parquet(f"{self.work}/start")
+        recorded = self.ledger.batches().select(F.col("batch_id").alias("_micro_batch"))
+        if recorded.isEmpty():
+            return start
+        applied = self.spark.read.parquet(f"{self.work}/changes/b_*").join(recorded, "_micro_batch", "left_semi")
+        return changes.apply_change_batches(start, applied, self.keys, self.set_cols)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.has(batch_id) or batch.isEmpty():
             return
-        merged = changes.apply_change_batches(self.state(), batch, self.keys, self.set_cols)
-        merged.write.mode("overwrite").parquet(f"{self.work}/state/v_{batch_id}")
+        (batch.withColumn("_micro_batch", F.lit(batch_id).cast("bigint"))
+              .write.mode("overwrite").parquet(f"{self.work}/changes/b_{batch_id}"))
         self.ledger.record(batch_id)
 
     def run(self, stream: DataFrame) -> None:

@@ -275,3 +275,12 @@ def test_ranks_share_places_among_ties_and_put_null_last(spark):
                        for g, vs in values.items() for v in vs
                        for ahead in [[o for o in vs if o is not None and (v is None or o > v)]]), key=str)
     assert sorted(map(tuple, rank_largest_first(df, ["g"], "v").collect()), key=str) == expected
+
+
+def test_following_value_crosses_slices(spark):
+    from millrace.operators.windows import following_value
+    rows = [("hot", n * 7 % 3001) for n in range(3001)] + [("b", 5), ("c", 2), ("c", 1), (None, 4), (None, 3)]
+    found = following_value(spark.createDataFrame(rows, "k string, v int"), ["k"], "v", "following").collect()
+    later = {("b", 5): None, ("c", 1): 2, ("c", 2): None, (None, 3): 4, (None, 4): None}
+    later |= {("hot", n): n + 1 if n < 3000 else None for n in range(3001)}
+    assert len(found) == len(rows) and {(r.k, r.v): r.following for r in found} == later
