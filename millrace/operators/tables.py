@@ -78,12 +78,12 @@ def reindex(df: DataFrame, keys: Sequence[str], spine: DataFrame) -> DataFrame:
 def extremes_with_ties(df: DataFrame, measure: str) -> DataFrame:
     """Every row holding the highest and every row holding the lowest
     non-NULL ``measure``, tagged ``highest`` or ``lowest``. The two bounds
-    come from one aggregate (a single row reaches the driver), then the rows
-    are filtered without a shuffle."""
+    come from one aggregate (a single row reaches the driver), then one pass
+    filters the rows without a shuffle."""
     bounds = df.agg(F.max(measure).alias("hi"), F.min(measure).alias("lo")).first()
-    hi = df.filter(F.col(measure) == F.lit(bounds["hi"])).withColumn("extreme", F.lit("highest"))
-    lo = df.filter(F.col(measure) == F.lit(bounds["lo"])).withColumn("extreme", F.lit("lowest"))
-    return hi.unionByName(lo)
+    extremes = F.array(F.when(F.col(measure) == F.lit(bounds["hi"]), "highest"),
+                       F.when(F.col(measure) == F.lit(bounds["lo"]), "lowest"))
+    return df.withColumn("extreme", F.explode(F.array_compact(extremes)))
 
 
 def assign_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",

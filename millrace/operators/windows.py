@@ -61,7 +61,7 @@ def _combine(fn: str, before: Column, within: Column) -> Column:
 
 def _null_safe_on(left: DataFrame, right_prefix: str, cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols])
+                  [left[c].eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols], F.lit(True))
 
 
 def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
