@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,9 @@ PIECE_BYTES = 6
 # Longer runs of letters are scored in sections of this many bytes.
 SECTION_BYTES = 32
 REMEMBERED_WORDS = 300_000
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and circled digits belong to words in regular expressions, but aren't letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 
 
 def _byte_symbols() -> dict[str, int]:

@@ -22,10 +22,12 @@ LINE_WORDS = 200
 def _parts(word: str) -> tuple[str, str]:
     """A word of letters in lower case and the stops after it; other words whole.
 
-    Capital sigma stays as it is, since its lower case depends on its place.
+    Capital sigma stays as it is, since its lower case depends on its place, and so
+    do letters whose lower case has marks, which take part in splitting the word.
     """
     body = word.rstrip(".,")
-    return (body.lower(), word[len(body):]) if body.isalpha() and "\u03a3" not in body else (word, "")
+    lower = body.lower()
+    return (lower, word[len(body):]) if body.isalpha() and lower.isalpha() and "\u03a3" not in body else (word, "")
 
 
 class WordTokens:

@@ -135,7 +135,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def highest_scores(spark: SparkSession, root: str) -> DataFrame:
     """The 5 vectors with the exactly highest integer inner products for every fiftieth one."""
-    vectors = read_table(spark, root, "embeddings").select("vec_id", F.transform(
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, root, "embeddings").where(finite).select("vec_id", F.transform(
         "embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("levels"))
     return top_scores.search(vectors, "vec_id", "levels", F.col("vec_id") % 50 == 0, count=5).select(
         F.col("query").alias("query_id"), "rank", F.col("found").alias("vec_id"),

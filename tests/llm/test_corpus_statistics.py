@@ -13,7 +13,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from millrace.llm import collocations, line_dedup, queries, source_audit
+from tokenizers import Tokenizer
+
+from millrace.llm import collocations, language_id, line_dedup, packing, personal_data, queries, source_audit
 from millrace.llm.transducer import Transducer
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
@@ -190,3 +192,35 @@ def test_corpus_jobs_return_what_plain_python_computes(spark, data_dir, tables):
     assert lines == line_digests(rows)
     assert {tuple(r) for r in queries.source_divergence(spark, root).collect()} == source_gaps(rows)
     assert {tuple(r) for r in queries.phrase_collocations(spark, root).collect()} == sticking_phrases(rows, 100)
+
+
+def test_highest_scores_leave_out_vectors_that_are_not_finite(spark):
+    draw = np.random.default_rng(8)
+    rows = [(n, [float(x) for x in draw.normal(size=4)]) for n in range(0, 150, 2)]
+    odd = [(201, [float("nan"), 1, 1, 1]), (250, [float("inf"), 9, 9, 9]), (203, [None, 1.0, 1.0, 1.0]), (300, None),
+           (205, [float("-inf"), 0, 0, 0])]
+    root = fresh_dir(spark, "vectors-test")
+    spark.createDataFrame(rows + [(n, v and [None if x is None else float(x) for x in v]) for n, v in odd],
+                          "vec_id long, embedding array<float>").write.parquet(f"{root}/embeddings.parquet")
+    levels = {n: np.floor(256 * np.float32(v).astype(float)).astype(int) for n, v in rows}
+    wanted = {(q, rank, n, score) for q in levels if q % 50 == 0 for rank, (score, n) in enumerate(sorted(
+        ((int(levels[q] @ levels[n]), n) for n in levels if n != q), key=lambda f: (-f[0], f[1]))[:5], 1)}
+    assert {tuple(r) for r in queries.highest_scores(spark, root).collect()} == wanted
+
+
+def test_long_runs_of_digits_are_no_address():
+    zeros = "0" * 5000
+    assert personal_data.certain_spans(f"x {zeros}.1.1.1 and {zeros}9.1.1.1 and {zeros}256.1.1.1 1.2.3.{'7' * 5000}")["ip"] == [
+        (2, 5008), (5013, 10020)]
+
+
+def test_word_tokens_equal_those_of_the_tokenizer():
+    path = queries.word_tokenizer()
+    texts = ["İstanbul İ. İZMİR, Iİ", "ΣΑΣ. ǅ ŉ. ẞ, ﬁ. K.", "ÀÉ. Ω, Å."]
+    coded = packing.WordTokens(path).ids(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coded] == [
+        Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_signs_without_letters_have_no_language():
+    assert [language_id.LETTERS.findall(t) for t in ("½ ① Ⅷ ² 7_7", "a½b", "一二 ñ")] == [[], ["a", "b"], ["一二", "ñ"]]
