@@ -22,6 +22,9 @@ PIECE_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x2E if b in b".,;:!?\n\v\f
                     for b in range(256))
 GAP = b"."
 
+BLOCK_WORDS = 1_000_000        # words of the texts in one row of a relation
+BATCH_PAIRS = 50_000           # rows handed over at a time
+
 RELATION = "block long, lang string, places binary, ids binary"
 
 
@@ -32,7 +35,7 @@ def words_and_gaps(text: bytes) -> list[bytes]:
 
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as relations: at each place the number of its word, 0 between pieces; and the words with their counts."""
-    for rows, lengths, numbers, words in word_blocks(batches, words_and_gaps, first=(GAP,)):
+    for rows, lengths, numbers, words in word_blocks(batches, words_and_gaps, (GAP,), BLOCK_WORDS):
         langs = rows.column("lang").combine_chunks().dictionary_encode()
         of_word = np.repeat(langs.indices.to_numpy(), lengths)
         every_word = pa.array(words, pa.binary()).cast(pa.string())
@@ -67,10 +70,13 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, lang, places, ids in zip(*[column.to_pylist() for column in batch.columns]):
             left, right, counts, _ = _pairs(places)
             ids = np.append(0, np.frombuffer(ids, "<i8"))
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(np.full(len(counts), block)), "lang": pa.array([lang] * len(counts), pa.string()),
-                "number": pa.array(np.arange(1, len(counts) + 1)), "left": pa.array(ids[left]),
-                "right": pa.array(ids[right]), "count": pa.array(counts)})
+            for at in range(0, len(counts), BATCH_PAIRS):
+                part = slice(at, at + BATCH_PAIRS)
+                size = len(counts[part])
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array(np.full(size, block)), "lang": pa.array([lang] * size, pa.string()),
+                    "number": pa.array(np.arange(at + 1, at + size + 1)), "left": pa.array(ids[left[part]]),
+                    "right": pa.array(ids[right[part]]), "count": pa.array(counts[part])})
 
 
 def _semi_join(relation: DataFrame, frequent: DataFrame, paired: bool) -> DataFrame:
