@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.llm.tables import settle
@@ -28,6 +29,14 @@ BATCH_PAIRS = 50_000           # rows handed over at a time
 RELATION = "block long, lang string, places binary, ids binary"
 
 
+def _packed(places: np.ndarray) -> bytes:
+    return zstandard.compress(places.astype("<i4").tobytes(), 1)
+
+
+def _unpacked(places: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(places), "<i4")
+
+
 def words_and_gaps(text: bytes) -> list[bytes]:
     """The words of a text, with a full stop after each piece."""
     return (text.translate(PIECE_BYTES).replace(GAP, b" . ") + b" .").split()
@@ -43,7 +52,7 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used, places, counts = np.unique(np.append(0, numbers[of_word == number]), return_inverse=True,
                                              return_counts=True)
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang]), "places": pa.array([places[1:].astype("<i4").tobytes()]),
+                "lang": pa.array([lang]), "places": pa.array([_packed(places[1:])]),
                 "words": pa.array([every_word.take(pa.array(used[1:])).to_pylist()], pa.list_(pa.string())),
                 "counts": pa.array([counts[1:].tolist()], pa.list_(pa.int64()))})
 
@@ -54,7 +63,7 @@ def _pairs(places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     Returns the different pairs' left and right phrases, their counts and, at each
     place, the number of its pair, 0 where there is none.
     """
-    at = np.frombuffer(places, "<i4").astype(np.int64)
+    at = _unpacked(places).astype(np.int64)
     left, right = at[:-1], at[1:]
     joined = np.flatnonzero((left > 0) & (right > 0))
     width = int(at.max(initial=0)) + 1
@@ -67,7 +76,8 @@ def _pairs(places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different pairs of adjacent phrases in each block, with their counts."""
     for batch in batches:
-        for block, lang, places, ids in zip(*[column.to_pylist() for column in batch.columns]):
+        for row in range(batch.num_rows):
+            block, lang, places, ids = [column[row].as_py() for column in batch.columns]
             left, right, counts, _ = _pairs(places)
             ids = np.append(0, np.frombuffer(ids, "<i8"))
             for at in range(0, len(counts), BATCH_PAIRS):
@@ -89,11 +99,11 @@ def _semi_join(relation: DataFrame, frequent: DataFrame, paired: bool) -> DataFr
             return pa.table({name: pa.array([], kind) for name, kind in (
                 ("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("ids", pa.binary()))})
         places = rows.column("places")[0].as_py()
-        places = _pairs(places)[3] if paired else np.frombuffer(places, "<i4")
-        renumbered = np.zeros(int(places.max(initial=0)) + 1, dtype="<i4")
+        places = _pairs(places)[3] if paired else _unpacked(places)
+        renumbered = np.zeros(int(places.max(initial=0)) + 1, dtype=np.int32)
         renumbered[phrases.column("number").to_numpy()] = np.arange(1, len(phrases) + 1)
         return pa.table({"block": rows.column("block"), "lang": rows.column("lang"),
-                         "places": pa.array([renumbered[places].tobytes()]),
+                         "places": pa.array([_packed(renumbered[places])]),
                          "ids": pa.array([phrases.column("id").to_numpy().astype("<i8").tobytes()])})
 
     return relation.select("block", "lang", "places").groupBy("block").cogroup(
