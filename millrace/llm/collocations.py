@@ -8,14 +8,15 @@ longer. Only phrases that are frequent in the whole language go on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from millrace.llm.tables import settle
+from millrace.llm.shingles import mix
+from millrace.llm.tables import groups_for, settle
 from millrace.llm.word_blocks import word_blocks
 
 # A-Z become a-z, and a full stop stands for everything that ends a piece.
@@ -24,17 +25,18 @@ PIECE_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x2E if b in b".,;:!?\n\v\f
 GAP = b"."
 
 BLOCK_WORDS = 1_000_000        # words of the texts in one row of a relation
-BATCH_PAIRS = 50_000           # rows handed over at a time
+BUCKET_WORDS = 4_000_000       # words of all texts for each bucket of pairs that are counted together
 
 RELATION = "block long, lang string, places binary, ids binary"
+COUNTED = "lang string, block long, found binary, left array<long>, right array<long>, a array<long>, id array<long>"
 
 
-def _packed(places: np.ndarray) -> bytes:
-    return zstandard.compress(places.astype("<i4").tobytes(), 1)
+def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
+    return zstandard.compress(numbers.astype(kind).tobytes(), 1)
 
 
-def _unpacked(places: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(places), "<i4")
+def _unpacked(numbers: bytes, kind: str = "<i4") -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(numbers), kind)
 
 
 def words_and_gaps(text: bytes) -> list[bytes]:
@@ -73,47 +75,86 @@ def _pairs(places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return pairs // width, pairs % width, counts, paired
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of adjacent phrases in each block, with their counts."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block, lang, places, ids = [column[row].as_py() for column in batch.columns]
-            left, right, counts, _ = _pairs(places)
-            ids = np.append(0, np.frombuffer(ids, "<i8"))
-            for at in range(0, len(counts), BATCH_PAIRS):
-                part = slice(at, at + BATCH_PAIRS)
-                size = len(counts[part])
+def _pairs_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different pairs of adjacent phrases in each block, dealt into ``buckets`` by a hash of the pair.
+
+    A row has all of a block's pairs in one bucket: left and right phrase, count and number in the block.
+    """
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, lang, places, ids = [column[row].as_py() for column in batch.columns]
+                left, right, counts, _ = _pairs(places)
+                ids = np.append(0, np.frombuffer(ids, "<i8"))
+                pairs = np.stack([ids[left], ids[right], counts, np.arange(1, len(counts) + 1)])
+                bucket = (mix(mix(pairs[0].astype(np.uint64)) ^ pairs[1].astype(np.uint64)) % np.uint64(buckets)).astype(int)
+                pairs = pairs[:, np.argsort(bucket, kind="stable")]
+                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+                parts = [(n, part) for n, part in enumerate(np.split(pairs, ends[:-1], axis=1)) if part.size]
                 yield pa.RecordBatch.from_pydict({
-                    "block": pa.array(np.full(size, block)), "lang": pa.array([lang] * size, pa.string()),
-                    "number": pa.array(np.arange(at + 1, at + size + 1)), "left": pa.array(ids[left[part]]),
-                    "right": pa.array(ids[right[part]]), "count": pa.array(counts[part])})
+                    "lang": pa.array([lang] * len(parts), pa.string()), "bucket": pa.array([n for n, _ in parts], pa.int64()),
+                    "block": pa.array([block] * len(parts), pa.int64()),
+                    "pairs": pa.array([_packed(part, "<i8") for _, part in parts], pa.binary())})
+
+    return dealt
+
+
+def _count_pairs(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the pairs of one language and bucket over all blocks and give the frequent ones an id within the language.
+
+    Returns for each block the numbers and ids of its frequent pairs, and in a row without block the pairs themselves.
+    """
+    def counted(rows: pa.Table) -> pa.Table:
+        parts = [_unpacked(part, "<i8").reshape(4, -1) for part in rows.column("pairs").to_pylist()]
+        left, right, counts, numbers = np.concatenate(parts, axis=1)
+        order = np.lexsort((right, left))
+        fresh = np.append(True, (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0))
+        totals = np.add.reduceat(counts[order], np.flatnonzero(fresh))
+        frequent = totals >= least
+        ids = np.where(frequent, np.cumsum(frequent) + (rows.column("bucket")[0].as_py() << 32), 0)
+        own = np.empty(len(order), dtype=np.int64)
+        own[order] = ids[np.cumsum(fresh) - 1]
+        blocks, found = [], []
+        ends = np.cumsum([part.shape[1] for part in parts])
+        for block, begin, end in zip(rows.column("block").to_pylist(), [0, *ends], ends):
+            kept = np.flatnonzero(own[begin:end]) + begin
+            if len(kept):
+                blocks.append(block)
+                found.append(_packed(np.stack([numbers[kept], own[kept]]), "<i8"))
+        first = order[fresh][frequent]
+        lists = [[None] * len(blocks) + [values] for values in (left[first], right[first], totals[frequent], ids[frequent])]
+        return pa.table({"lang": pa.array([rows.column("lang")[0].as_py()] * (len(blocks) + 1), pa.string()),
+                         "block": pa.array([*blocks, None], pa.int64()), "found": pa.array([*found, None], pa.binary()),
+                         **{name: pa.array(values, pa.list_(pa.int64())) for name, values in zip(("left", "right", "a", "id"), lists)}})
+
+    return counted
 
 
 def _semi_join(relation: DataFrame, frequent: DataFrame, paired: bool) -> DataFrame:
     """The occurrences of a relation, or of its pairs, that are of a frequent phrase.
 
-    ``frequent`` has the ``id`` of each frequent phrase of a ``block`` and its ``number`` there.
+    ``frequent`` has the ``id`` of each frequent phrase of a ``block`` and its ``number`` there,
+    for pairs many at a time in ``found``.
     """
     def keep(rows: pa.Table, phrases: pa.Table) -> pa.Table:
         if not len(rows) or not len(phrases):
             return pa.table({name: pa.array([], kind) for name, kind in (
                 ("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("ids", pa.binary()))})
         places = rows.column("places")[0].as_py()
-        places = _pairs(places)[3] if paired else _unpacked(places)
+        if paired:
+            places = _pairs(places)[3]
+            numbers, ids = np.concatenate([_unpacked(f, "<i8").reshape(2, -1) for f in phrases.column("found").to_pylist()], axis=1)
+        else:
+            places, numbers, ids = _unpacked(places), phrases.column("number").to_numpy(), phrases.column("id").to_numpy()
         renumbered = np.zeros(int(places.max(initial=0)) + 1, dtype=np.int32)
-        renumbered[phrases.column("number").to_numpy()] = np.arange(1, len(phrases) + 1)
+        renumbered[numbers] = np.arange(1, len(numbers) + 1)
         return pa.table({"block": rows.column("block"), "lang": rows.column("lang"),
                          "places": pa.array([_packed(renumbered[places])]),
-                         "ids": pa.array([phrases.column("id").to_numpy().astype("<i8").tobytes()])})
+                         "ids": pa.array([ids.astype("<i8").tobytes()])})
 
+    columns = ["found"] if paired else ["number", "id"]
     return relation.select("block", "lang", "places").groupBy("block").cogroup(
-        frequent.select(F.col("block").alias("of_block"), "number", "id").groupBy("of_block")).applyInArrow(keep, RELATION)
-
-
-def _frequent(found: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Phrases that occur often enough over all blocks, with an ``id``."""
-    counted = found.groupBy("lang", *keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    return settle(counted.withColumn("id", F.monotonically_increasing_id()), "frequent_phrases")
+        frequent.select(F.col("block").alias("of_block"), *columns).groupBy("of_block")).applyInArrow(keep, RELATION)
 
 
 def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, longest: int = 5,
@@ -143,24 +184,29 @@ def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, l
         F.col("col.counts").alias("count"))
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
 
-    frequent = _frequent(words, ["word"], least)
+    buckets = groups_for(sizes.agg(F.sum("n")).first()[0] or 0, BUCKET_WORDS)
+    frequent = settle(words.groupBy("lang", "word").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+                      .withColumn("id", F.monotonically_increasing_id()), "frequent_words")
     relation = _semi_join(texts, words.join(frequent, ["lang", "word"]), paired=False)
     phrases = frequent.select("lang", "id", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")
     known, candidates = phrases.select("lang", "phrase", "a"), None
     for _ in range(2, longest + 1):
         relation = settle(relation, "phrase_places")
-        longer = relation.mapInArrow(_longer, "block long, lang string, number long, left long, right long, count long")
-        frequent = _frequent(longer, ["left", "right"], least)
-        relation = _semi_join(relation, longer.join(frequent, ["lang", "left", "right"]), paired=True)
+        pairs = relation.mapInArrow(_pairs_by_bucket(buckets), "lang string, bucket long, block long, pairs binary")
+        counted = settle(pairs.groupBy("lang", "bucket").applyInArrow(_count_pairs(least), COUNTED), "frequent_pairs")
+        frequent = counted.where("block is null").select("lang", F.inline(F.arrays_zip("left", "right", "a", "id")))
+        relation = _semi_join(relation, counted.where("block is not null"), paired=True)
         # A phrase is whole within a longer one if that occurs as often.
-        around = frequent.select(F.explode(F.array("left", "right")).alias("id"), "a").groupBy("id").agg(F.max("a").alias("around"))
+        around = (frequent.select("lang", F.explode(F.array("left", "right")).alias("id"), "a")
+                  .groupBy("lang", "id").agg(F.max("a").alias("around")))
         if candidates is not None:
             candidates = candidates.unionByName(_standing_alone(phrases, around))
         else:
             candidates = phrases.select("lang", "phrase", "a").limit(0)
-        ends = phrases.select(F.col("id").alias("right"), F.col("last"))
+        begins, ends = [phrases.select("lang", F.col("id").alias(side), part)
+                        for side, part in (("left", "phrase"), ("right", "last"))]
         phrases = settle(
-            frequent.join(phrases.select(F.col("id").alias("left"), "phrase"), "left").join(ends, "right")
+            frequent.join(begins, ["lang", "left"]).join(ends, ["lang", "right"])
             .select("lang", "id", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "a"), "phrases")
         known = known.unionByName(phrases.select("lang", "phrase", "a"))
     candidates = candidates.unionByName(phrases.select("lang", "phrase", "a"))
@@ -188,4 +234,4 @@ def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, l
 
 def _standing_alone(phrases: DataFrame, around: DataFrame) -> DataFrame:
     """Phrases that also occur outside every longer frequent phrase."""
-    return (phrases.join(around, "id", "left").where("around is null or around < a").select("lang", "phrase", "a"))
+    return (phrases.join(around, ["lang", "id"], "left").where("around is null or around < a").select("lang", "phrase", "a"))

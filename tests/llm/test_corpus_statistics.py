@@ -175,7 +175,8 @@ def sticking_phrases(docs: list[tuple], least: int, most: int = 2000) -> set[tup
     return result
 
 
-def test_collocations_have_exact_counts_and_scores(spark):
+def test_collocations_have_exact_counts_and_scores(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BUCKET_WORDS", 5000)       # so pairs are counted in several buckets
     rows = made_up_docs()
     found = collocations.find_collocations(spark.createDataFrame(rows, DOCS), "text", "lang", least=4).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == sticking_phrases(rows, 4)
