@@ -9,6 +9,7 @@ longer. Only phrases that are frequent in the whole language go on.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ BLOCK_WORDS = 1_000_000        # words of the texts in one row of a relation
 BUCKET_WORDS = 4_000_000       # words of all texts for each bucket of pairs that are counted together
 
 RELATION = "block long, lang string, places binary, ids binary"
-COUNTED = "lang string, block long, found binary, left array<long>, right array<long>, a array<long>, id array<long>"
+COUNTED_WORDS = "lang string, block long, found binary, word array<string>, a array<long>, id array<long>"
+COUNTED_PAIRS = "lang string, block long, found binary, left array<long>, right array<long>, a array<long>, id array<long>"
 
 
 def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
@@ -99,62 +101,104 @@ def _pairs_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return dealt
 
 
-def _count_pairs(least: int) -> Callable[[pa.Table], pa.Table]:
-    """Add up the pairs of one language and bucket over all blocks and give the frequent ones an id within the language.
+def _words_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different words of each block with their counts and numbers, dealt into ``buckets`` by a checksum."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, lang, words, counts = [column[row] for column in batch.columns]
+                words, counts = words.values, counts.values
+                bucket = np.fromiter((crc32(w) % buckets for w in words.cast(pa.binary()).to_pylist()), np.int64, len(words))
+                order = np.argsort(bucket, kind="stable")
+                used, sizes = np.unique(bucket, return_counts=True)
+                ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang.as_py()] * len(used), pa.string()), "bucket": pa.array(used),
+                    "block": pa.array([block.as_py()] * len(used), pa.int64()),
+                    "words": pa.ListArray.from_arrays(ends, words.take(pa.array(order))),
+                    "counts": pa.ListArray.from_arrays(ends, counts.take(pa.array(order))),
+                    "numbers": pa.ListArray.from_arrays(ends, pa.array(order + 1))})
 
-    Returns for each block the numbers and ids of its frequent pairs, and in a row without block the pairs themselves.
+    return dealt
+
+
+def _chosen(rows: pa.Table, sizes: np.ndarray, numbers: np.ndarray, key: np.ndarray, totals: np.ndarray,
+            least: int) -> tuple[np.ndarray, pa.Table]:
+    """Which keys are frequent, and for each row's block the numbers and ids of its frequent ones.
+
+    Entries of ``key``, each key's place in ``totals``, belong to the rows by ``sizes``.
     """
+    frequent = totals >= least
+    ids = np.where(frequent, np.cumsum(frequent) + (rows.column("bucket")[0].as_py() << 32), 0)
+    own, ends, found = ids[key], np.cumsum(sizes), []
+    for begin, end in zip([0, *ends], ends):
+        kept = np.flatnonzero(own[begin:end]) + begin
+        found.append(_packed(np.stack([numbers[kept], own[kept]]), "<i8") if len(kept) else None)
+    replies = pa.table({"lang": rows.column("lang"), "block": rows.column("block"), "found": pa.array(found, pa.binary())})
+    return ids, replies.filter(pa.array([f is not None for f in found]))
+
+
+def _with_phrases(replies: pa.Table, lang: str, **phrases: pa.Array) -> pa.Table:
+    """The replies to blocks and one row without block for the frequent phrases themselves."""
+    whole = {name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for name, v in phrases.items()}
+    own = pa.table({"lang": pa.array([lang]), "block": pa.array([None], pa.int64()), "found": pa.array([None], pa.binary()), **whole})
+    return pa.concat_tables([replies, own], promote_options="default")
+
+
+def _count_words(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the words of one language and bucket over all blocks and give the frequent ones an id within the language."""
+    def counted(rows: pa.Table) -> pa.Table:
+        words, counts, numbers = [rows.column(name).combine_chunks() for name in ("words", "counts", "numbers")]
+        coded = words.flatten().dictionary_encode()
+        key, totals = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), dtype=np.int64)
+        np.add.at(totals, key, counts.flatten().to_numpy())
+        ids, replies = _chosen(rows, words.value_lengths().to_numpy(), numbers.flatten().to_numpy(), key, totals, least)
+        kept = np.flatnonzero(ids)
+        return _with_phrases(replies, rows.column("lang")[0].as_py(), word=coded.dictionary.take(pa.array(kept)),
+                             a=pa.array(totals[kept]), id=pa.array(ids[kept]))
+
+    return counted
+
+
+def _count_pairs(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the pairs of one language and bucket over all blocks and give the frequent ones an id within the language."""
     def counted(rows: pa.Table) -> pa.Table:
         parts = [_unpacked(part, "<i8").reshape(4, -1) for part in rows.column("pairs").to_pylist()]
         left, right, counts, numbers = np.concatenate(parts, axis=1)
         order = np.lexsort((right, left))
         fresh = np.append(True, (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0))
+        key = np.empty(len(order), dtype=np.int64)
+        key[order] = np.cumsum(fresh) - 1
         totals = np.add.reduceat(counts[order], np.flatnonzero(fresh))
-        frequent = totals >= least
-        ids = np.where(frequent, np.cumsum(frequent) + (rows.column("bucket")[0].as_py() << 32), 0)
-        own = np.empty(len(order), dtype=np.int64)
-        own[order] = ids[np.cumsum(fresh) - 1]
-        blocks, found = [], []
-        ends = np.cumsum([part.shape[1] for part in parts])
-        for block, begin, end in zip(rows.column("block").to_pylist(), [0, *ends], ends):
-            kept = np.flatnonzero(own[begin:end]) + begin
-            if len(kept):
-                blocks.append(block)
-                found.append(_packed(np.stack([numbers[kept], own[kept]]), "<i8"))
-        first = order[fresh][frequent]
-        lists = [[None] * len(blocks) + [values] for values in (left[first], right[first], totals[frequent], ids[frequent])]
-        return pa.table({"lang": pa.array([rows.column("lang")[0].as_py()] * (len(blocks) + 1), pa.string()),
-                         "block": pa.array([*blocks, None], pa.int64()), "found": pa.array([*found, None], pa.binary()),
-                         **{name: pa.array(values, pa.list_(pa.int64())) for name, values in zip(("left", "right", "a", "id"), lists)}})
+        ids, replies = _chosen(rows, np.array([part.shape[1] for part in parts]), numbers, key, totals, least)
+        kept = np.flatnonzero(ids)
+        first = order[fresh][kept]
+        return _with_phrases(replies, rows.column("lang")[0].as_py(), left=pa.array(left[first]), right=pa.array(right[first]),
+                             a=pa.array(totals[kept]), id=pa.array(ids[kept]))
 
     return counted
 
 
-def _semi_join(relation: DataFrame, frequent: DataFrame, paired: bool) -> DataFrame:
+def _semi_join(relation: DataFrame, counted: DataFrame, paired: bool) -> DataFrame:
     """The occurrences of a relation, or of its pairs, that are of a frequent phrase.
 
-    ``frequent`` has the ``id`` of each frequent phrase of a ``block`` and its ``number`` there,
-    for pairs many at a time in ``found``.
+    ``counted`` has in ``found`` the numbers and ids of the frequent phrases of each ``block``.
     """
     def keep(rows: pa.Table, phrases: pa.Table) -> pa.Table:
         if not len(rows) or not len(phrases):
             return pa.table({name: pa.array([], kind) for name, kind in (
                 ("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("ids", pa.binary()))})
         places = rows.column("places")[0].as_py()
-        if paired:
-            places = _pairs(places)[3]
-            numbers, ids = np.concatenate([_unpacked(f, "<i8").reshape(2, -1) for f in phrases.column("found").to_pylist()], axis=1)
-        else:
-            places, numbers, ids = _unpacked(places), phrases.column("number").to_numpy(), phrases.column("id").to_numpy()
+        places = _pairs(places)[3] if paired else _unpacked(places)
+        numbers, ids = np.concatenate([_unpacked(f, "<i8").reshape(2, -1) for f in phrases.column("found").to_pylist()], axis=1)
         renumbered = np.zeros(int(places.max(initial=0)) + 1, dtype=np.int32)
         renumbered[numbers] = np.arange(1, len(numbers) + 1)
         return pa.table({"block": rows.column("block"), "lang": rows.column("lang"),
                          "places": pa.array([_packed(renumbered[places])]),
                          "ids": pa.array([ids.astype("<i8").tobytes()])})
 
-    columns = ["found"] if paired else ["number", "id"]
     return relation.select("block", "lang", "places").groupBy("block").cogroup(
-        frequent.select(F.col("block").alias("of_block"), *columns).groupBy("of_block")).applyInArrow(keep, RELATION)
+        counted.where("block is not null").select(F.col("block").alias("of_block"), "found").groupBy("of_block")).applyInArrow(keep, RELATION)
 
 
 def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, longest: int = 5,
@@ -179,23 +223,22 @@ def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, l
                     F.col(text).cast("binary").alias("text"))
         .mapInArrow(_word_places, "lang string, places binary, words array<string>, counts array<long>")
         .withColumn("block", F.monotonically_increasing_id()), "word_places")
-    words = texts.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "block", "lang", (F.col("pos") + 1).cast("long").alias("number"), F.col("col.words").alias("word"),
-        F.col("col.counts").alias("count"))
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
-
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    sizes = texts.groupBy("lang").agg(F.sum(size).alias("n"))
     buckets = groups_for(sizes.agg(F.sum("n")).first()[0] or 0, BUCKET_WORDS)
-    frequent = settle(words.groupBy("lang", "word").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-                      .withColumn("id", F.monotonically_increasing_id()), "frequent_words")
-    relation = _semi_join(texts, words.join(frequent, ["lang", "word"]), paired=False)
+    words = texts.select("block", "lang", "words", "counts").mapInArrow(_words_by_bucket(buckets), (
+        "lang string, bucket long, block long, words array<string>, counts array<long>, numbers array<long>"))
+    counted = settle(words.groupBy("lang", "bucket").applyInArrow(_count_words(least), COUNTED_WORDS), "frequent_words")
+    frequent = counted.where("block is null").select("lang", F.inline(F.arrays_zip("word", "a", "id")))
+    relation = _semi_join(texts, counted, paired=False)
     phrases = frequent.select("lang", "id", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")
     known, candidates = phrases.select("lang", "phrase", "a"), None
     for _ in range(2, longest + 1):
         relation = settle(relation, "phrase_places")
         pairs = relation.mapInArrow(_pairs_by_bucket(buckets), "lang string, bucket long, block long, pairs binary")
-        counted = settle(pairs.groupBy("lang", "bucket").applyInArrow(_count_pairs(least), COUNTED), "frequent_pairs")
+        counted = settle(pairs.groupBy("lang", "bucket").applyInArrow(_count_pairs(least), COUNTED_PAIRS), "frequent_pairs")
         frequent = counted.where("block is null").select("lang", F.inline(F.arrays_zip("left", "right", "a", "id")))
-        relation = _semi_join(relation, counted.where("block is not null"), paired=True)
+        relation = _semi_join(relation, counted, paired=True)
         # A phrase is whole within a longer one if that occurs as often.
         around = (frequent.select("lang", F.explode(F.array("left", "right")).alias("id"), "a")
                   .groupBy("lang", "id").agg(F.max("a").alias("around")))
