@@ -21,15 +21,11 @@ LEDGER_CUTOFF = dt.datetime(2024, 12, 15)
 TODAY = dt.date(2024, 12, 31)
 
 
-class ExtractLoader:
-    """Loads ready extracts once into a landing table.
+class CommittedLoads:
+    """Tables that loads write part by part under the folder ``work``.
 
-    ``work`` is a folder holding ``files`` (the paths each load takes),
-    ``landing`` (good rows) and ``quarantine`` (bad lines with column and
-    reason), each with one sub-folder per load, and ``commits`` with one row
-    per finished load, written last. Readers and later loads see committed
-    loads only: what a stopped load left behind doesn't count, and its files
-    load again.
+    Each load writes its rows under its own id, and a row in ``commits`` last.
+    Only committed loads are read: what a stopped load left behind doesn't count.
     """
 
     def __init__(self, spark: SparkSession, work: str):
@@ -41,6 +37,19 @@ class ExtractLoader:
         rows = read_or_empty(self.spark, f"{self.work}/{table}", f"{columns}, load_id string")
         return rows.join(loads, "load_id", "left_semi")
 
+    def _commit(self, load_id: str) -> None:
+        (self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1)
+             .write.mode("append").parquet(f"{self.work}/commits"))
+
+
+class ExtractLoader(CommittedLoads):
+    """Loads ready extracts once into a landing table.
+
+    ``work`` holds ``files`` (the paths each load takes), ``landing`` (good
+    rows) and ``quarantine`` (bad lines with column and reason). The files of a
+    stopped load are loaded again.
+    """
+
     def ledger(self) -> DataFrame:
         return self._committed("files", "source_path string")
 
@@ -71,8 +80,7 @@ class ExtractLoader:
             ex.bad_rows(parsed).write.parquet(f"{self.work}/quarantine/load_id={load_id}")
         finally:
             parsed.unpersist()
-        (self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1)
-             .write.mode("append").parquet(f"{self.work}/commits"))
+        self._commit(load_id)
         return count
 
 

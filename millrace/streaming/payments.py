@@ -42,10 +42,13 @@ TOTALS_SCHEMA = T.StructType([
 ISO_Z_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 PLAIN_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 NUMERIC_TYPE_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# A plain amount sent as text, which fits the table's column.
+AMOUNT_TEXT_RE = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
-def parse_payments(events: DataFrame) -> DataFrame:
-    """Type every message and give the reason when it cannot be typed.
+def parse_payments(events: DataFrame, text_amounts: bool = False) -> DataFrame:
+    """Type every message and give the reason when it cannot be typed. With
+    ``text_amounts``, a plain amount sent as text is typed too.
 
     The payload is parsed once per message into a variant; field types are
     read from it, so a quoted amount is told apart from a JSON number.
@@ -61,11 +64,14 @@ def parse_payments(events: DataFrame) -> DataFrame:
                .when(ts_text.rlike(PLAIN_RE), ts_text)
     ts_ok = F.try_to_timestamp(ts_norm, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     event_time = F.to_timestamp_ntz(F.when(ts_ok, ts_norm), F.lit("yyyy-MM-dd HH:mm:ss"))
+    amount_ok = F.coalesce(vtype("$.amount").rlike(NUMERIC_TYPE_RE), F.lit(False))
+    if text_amounts:
+        as_text = F.expr("try_variant_get(_v, '$.amount', 'string')")
+        amount_ok = amount_ok | F.coalesce((vtype("$.amount") == "STRING") & as_text.rlike(AMOUNT_TEXT_RE), F.lit(False))
     reason = (F.when(F.col("_v").isNull(), "payload is not complete JSON")
                .when(~F.expr("schema_of_variant(_v)").startswith("OBJECT"), "payload is not a JSON object")
                .when(F.coalesce(vtype("$.txn_id") != "STRING", F.lit(True)), "txn_id is missing or not a string")
-               .when(~F.coalesce(vtype("$.amount").rlike(NUMERIC_TYPE_RE), F.lit(False)),
-                     "amount is missing or not a number")
+               .when(~amount_ok, "amount is missing or not a number")
                .when(F.coalesce(vtype("$.timestamp") != "STRING", F.lit(True)), "timestamp is missing or not a string")
                .when(~ts_ok, "timestamp is not yyyy-MM-ddTHH:mm:ssZ or yyyy-MM-dd HH:mm:ss"))
     return df.select(
@@ -96,6 +102,7 @@ class PaymentIngest:
         self.work = work.rstrip("/")
         self.events = f"{self.work}/events"
         self.quarantine = f"{self.work}/quarantine"
+        self.repaired = f"{self.work}/repaired"
         self.ledger = BatchLedger(spark, f"{self.work}/_ledger/events")
         self.totals_ledger = BatchLedger(spark, f"{self.work}/_ledger/totals")
 
@@ -103,8 +110,12 @@ class PaymentIngest:
         return read_or_empty(self.spark, f"{folder}/b_*", schema).join(
             self.ledger.batches(), "batch_id", "left_semi")
 
+    def _repaired(self) -> DataFrame:
+        return read_or_empty(self.spark, self.repaired, T.StructType(EVENT_SCHEMA.fields[:-1]))
+
     def typed(self) -> DataFrame:
-        return first_deliveries(self._committed(self.events, EVENT_SCHEMA)).drop("batch_id")
+        arrived = self._committed(self.events, EVENT_SCHEMA).drop("batch_id")
+        return first_deliveries(arrived.unionByName(self._repaired()))
 
     def rejected(self) -> DataFrame:
         return self._committed(self.quarantine, QUARANTINE_SCHEMA).drop("batch_id")
@@ -122,6 +133,24 @@ class PaymentIngest:
             parsed.unpersist()
         self.ledger.record(batch_id)
 
+    def replay_quarantine(self) -> DataFrame:
+        """Load quarantined messages whose only fault is an amount sent as text,
+        each transaction once, and report what became of every message.
+
+        Transactions that the event table holds are never loaded, so a repeated
+        or restarted run adds only what is still missing. The daily totals count
+        messages as they arrived and leave repaired ones out.
+        """
+        parsed = parse_payments(self.rejected(), text_amounts=True)
+        repairable = parsed.filter(F.col("reason").isNull())
+        (first_deliveries(repairable).join(self.typed(), "txn_id", "left_anti")
+            .select(*EVENT_SCHEMA.fieldNames()[:-1]).write.mode("append").parquet(self.repaired))
+        loaded = self._repaired().select("event_offset", F.lit(True).alias("_loaded"))
+        good = F.col("reason").isNull()
+        return parsed.join(loaded, "event_offset", "left").select(
+            "event_offset", F.when(~good, "unrepairable").when(F.col("_loaded"), "loaded").otherwise("duplicate").alias("outcome"),
+            F.when(good, F.col("txn_id")).alias("txn_id"), F.when(good, F.col("amount")).alias("amount"))
+
     def totals(self) -> DataFrame:
         last = self.totals_ledger.last()
         if last is None:
@@ -193,6 +222,11 @@ def payment_event_quarantine(spark, root):
     return _ingest(spark, root).rejected()
 
 
+def replay_payment_quarantine(spark, root):
+    """Repair quarantined payment messages and tell what became of each."""
+    return _ingest(spark, root).replay_quarantine()
+
+
 def stream_payment_daily_totals(spark, root):
     job = _ingest(spark, root)
     job.run_curation()

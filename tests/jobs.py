@@ -8,7 +8,7 @@ from pathlib import Path
 import millrace
 
 JOB_MODULES = (
-    "millrace.plans.checks", "millrace.plans.customers", "millrace.plans.erasure", "millrace.plans.governed",
+    "millrace.plans.checks", "millrace.plans.customers", "millrace.plans.daily_load", "millrace.plans.erasure", "millrace.plans.governed",
     "millrace.plans.history", "millrace.plans.ingest", "millrace.plans.insights", "millrace.plans.operations",
     "millrace.plans.profiles", "millrace.plans.publish", "millrace.plans.retail", "millrace.plans.upkeep",
     "millrace.streaming.payments",
