@@ -29,6 +29,15 @@ REMEMBERED_WORDS = 300_000
 # Signs such as fractions and circled digits belong to words in regular expressions, but aren't letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isalpha())
 LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS_AND_SIGNS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case. The search for signs is slow, so only runs that hold one are searched."""
+    runs = LETTERS_AND_SIGNS.findall(text.lower())
+    if text.isascii():
+        return runs
+    return [word for run in runs for word in ([run] if run.isalpha() else LETTERS.findall(run))]
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -143,7 +152,8 @@ class PieceModel:
         scores = np.empty((len(words), len(self.languages)))
         for rows in _alike_long(words):
             lengths, sums = self._letters([words[i] for i in rows])
-            width, longest = int(lengths.max()), self.pieces.longest
+            width = int(lengths.max())
+            longest = min(width, self.pieces.longest)
             # Chances of the last places, the newest first, each word and language in a scale of its own.
             recent = np.zeros((longest, len(rows), len(self.languages)))
             recent[0], scale = 1, np.zeros(recent.shape[1:])
@@ -229,7 +239,7 @@ class TextScorer:
 
     def best(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language of each text, and its probability among the model's languages."""
-        words = [LETTERS.findall(text.lower()) if text else [] for text in texts]
+        words = [words_of(text) if text else [] for text in texts]
         if len(self.rows) > REMEMBERED_WORDS:
             self._forget()
         new = list(set().union(*words).difference(self.rows))
