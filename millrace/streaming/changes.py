@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import changes
 from millrace.plans.history import ORDER_SET_COLS, current_orders
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.batches import BatchLedger, run_available
 
 
@@ -50,11 +50,7 @@ class ChangeMerge:
 
 
 def order_change_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, root, "order_changes").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "order_changes.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return stream_table(spark, root, "order_changes", max_files)
 
 
 def stream_apply_order_changes(spark: SparkSession, root: str) -> DataFrame:

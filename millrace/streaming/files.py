@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.plans.ingest import ExtractLoader
 from millrace.session import fresh_dir
 from millrace.sources import extracts as ex
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.batches import run_available
 
 EXTRACT_PATH_RE = r"^landing/[^/]+/orders_[^/]*\.csv(\.gz)?$"
@@ -32,11 +32,7 @@ def stream_file_ingest(spark: SparkSession, path: str, schema, pattern: str, tar
 
 
 def extract_manifest_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, root, "landed_files").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "landed_files.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return stream_table(spark, root, "landed_files", max_files)
 
 
 class ExtractAutoIngest:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from millrace.functions.columns import computed_once
 from millrace.operators.windows import latest_per_key
 from millrace.session import fresh_dir
-from millrace.sources.tables import read_or_empty
+from millrace.sources.tables import read_or_empty, stream_table
 from millrace.streaming.batches import BatchLedger, run_available
 
 EVENT_SCHEMA = T.StructType([
@@ -194,18 +194,16 @@ class PaymentIngest:
         run_available(events, self.ingest_batch, f"{self.work}/_checkpoints/events")
 
     def run_curation(self) -> None:
-        """Follow the ledger of ingested batches as a stream."""
+        """Follow the ledger of ingested batches as a stream; before the first batch there is none."""
+        if self.ledger.last() is None:
+            return
         stream = self.spark.readStream.schema("batch_id bigint").parquet(self.ledger.path)
         run_available(stream, self.curate_batch, f"{self.work}/_checkpoints/totals")
 
 
 def payment_event_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The landing table of payment messages read as a stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/payment_events.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "payment_events.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return stream_table(spark, root, "payment_events", max_files)
 
 
 def _ingest(spark, root) -> PaymentIngest:

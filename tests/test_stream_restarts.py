@@ -15,6 +15,8 @@ from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
 from millrace.streaming import changes as change_streams
 from millrace.streaming import payments
+from millrace.streaming.batches import run_available
+from millrace.streaming.files import extract_manifest_stream
 
 
 def _sorted(df):
@@ -36,6 +38,29 @@ def test_payment_ingest_restart_and_replay(spark, data_dir):
     assert job.typed().count() == job.typed().select("txn_id").distinct().count()
 
 
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_payment_totals_follow_a_table_of_any_number_of_files(spark, tmp_path, files):
+    # Made-up payment messages for the test.
+    text = '{"txn_id": "t%d", "amount": 5, "currency": "EUR", "status": "paid", "timestamp": "2024-03-01 08:00:00"}'
+    events = spark.createDataFrame([(n, text % n) for n in range(6)], "event_offset bigint, payload string").withColumn(
+        "received_at", F.lit("2024-03-01 09:00:00").cast("timestamp_ntz"))
+    (events if files else events.limit(0)).repartition(files or 1).write.parquet(str(tmp_path / "payment_events.parquet"))
+    found = payments.stream_payment_daily_totals(spark, str(tmp_path)).collect()
+    assert [(r.txn_count, int(r.total_amount)) for r in found] == ([(6, 30)] if files else [])
+
+
+@pytest.mark.parametrize("name", ["order_changes", "landed_files", "payment_events"])
+def test_streams_read_tables_of_one_file_or_many(spark, data_dir, tmp_path, name):
+    read = {"order_changes": change_streams.order_change_stream, "landed_files": extract_manifest_stream,
+            "payment_events": payments.payment_event_stream}[name]
+    whole = read_table(spark, os.path.join(data_dir, "odd"), name)
+    whole.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for number, root in enumerate([os.path.join(data_dir, "odd"), str(tmp_path)]):
+        seen = []
+        run_available(read(spark, root, max_files=1), lambda batch, _: seen.append(batch.count()), str(tmp_path / f"_seen{number}"))
+        assert sum(seen) == whole.count()
+
+
 def test_change_merge_replayed_batch_keeps_state(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     start = current_orders(read_table(spark, root, "shop_orders"))
