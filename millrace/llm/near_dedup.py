@@ -5,9 +5,9 @@ of the class signatures lead to buckets. In every bucket each class is compared
 with the bucket's leaders, and confirmed links join classes to components. While
 that links most of what is still apart, new leaders are chosen. Classes that then
 stand outside their bucket's largest component are compared with the members of
-other components there, as far as size and sketch leave room for a link. So no
-link that a bucket holds is lost to the components, and pairs within a component
-aren't compared.
+other components there, as far as size, sketch and the shingles that hardly any
+class has leave room for a link. So no link that a bucket holds is lost to the
+components, and pairs within a component aren't compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
@@ -84,9 +85,8 @@ def _signatures(texts: DataFrame, like: Likeness) -> DataFrame:
         for batch in batches:
             for rows, shingles, bounds in shingle_sets(batch.column("text"), like.shingle_words):
                 sizes = np.diff(bounds)
-                padded = np.append(shingles, np.uint64(0))
-                sums, marks = (np.where(sizes > 0, np.add.reduceat(v, bounds[:-1]), np.uint64(0))
-                               for v in (padded, mix(padded ^ np.uint64(MULTIPLIER))))
+                sums, marks = (np.where(sizes > 0, np.add.reduceat(np.append(v, np.uint64(0)), bounds[:-1]), np.uint64(0))
+                               for v in (shingles, mix(shingles ^ np.uint64(MULTIPLIER))))
                 least = super_minhash(shingles, bounds, like.bands * like.rows).reshape(-1, like.bands, like.rows)
                 bands = np.zeros(least.shape[:2], dtype=np.uint64) + band_salt
                 for n in range(like.rows):
@@ -178,12 +178,58 @@ def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
                                               F.count("*").alias("parts")).where("parts > 1").drop("parts")
         rest = settle(placed.join(largest, "bucket").where("root != main").drop("main"), "outside")
         turn += 1
-        if 2 * found.count() < rest.count() or found.isEmpty():
+        if 2 * found.count() < rest.select("own.node").distinct().count() or found.isEmpty():
             break
-    others = placed.select("bucket", F.col("own").alias("other"), F.col("root").alias("other_root"))
-    pairs = (rest.join(others, "bucket").where("root != other_root").where(_could_be_alike(like, "own", "other"))
-             .select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b")).distinct())
-    return links.union(settle(_confirmed(pairs, sets, like), "found"))
+    return links.union(settle(_confirmed(_pairs_apart(classes, placed, rest, sets, like), sets, like), "found"))
+
+
+def _held_by_few(sets: DataFrame) -> DataFrame:
+    """How many shingles only the classes ``a`` and ``b`` have, or only one class, which then is both."""
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                nodes, shingles = batch.slice(at, 256).columns
+                counts = pc.binary_length(shingles).to_numpy() // 6
+                wide = _wide(np.frombuffer(b"".join(shingles.to_pylist()), dtype="V6"))
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes.to_numpy(), counts)), pa.array(wide.view(np.int64))],
+                                                 names=["node", "shingle"])
+
+    return (sets.select("node", "shingles").mapInArrow(single, "node long, shingle long").groupBy("shingle")
+            .agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("holders")).where("holders <= 2")
+            .groupBy("a", "b").agg(F.count("*").alias("shared")))
+
+
+def _pairs_apart(classes: DataFrame, placed: DataFrame, rest: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs of ``rest`` and other components of its buckets that could be alike.
+
+    Two classes share at most the shingles of either that three or more classes
+    have, and those that only these two have. In a large group of similar texts
+    that rules out most pairs, and many classes altogether, by counts alone.
+    """
+    others = placed.join(rest.select("bucket").distinct(), "bucket", "left_semi")
+    nodes = others.select("own.node").distinct()
+    few = settle(_held_by_few(sets.join(nodes, "node", "left_semi")), "held_by_few")
+    rare = (few.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("node"), "shared")
+            .groupBy("node").agg(F.sum("shared").alias("rare")))
+    counted = settle(classes.join(nodes, "node", "left_semi").join(rare, "node", "left").select(
+        "node", F.struct("node", "size", "sketch", "bands", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
+        .alias("own")), "counted")
+
+    def enough(one: str, two: str, more: Column) -> Column:
+        return ((100 + like.percent) * (F.least(f"{one}.common", f"{two}.common") + more)
+                >= like.percent * (F.col(f"{one}.size") + F.col(f"{two}.size")))
+
+    able = counted.where(100 * F.col("own.common") >= like.percent * F.col("own.size"))
+    one, two = (rows.select("bucket", "root", "own.node").join(able, "node").drop("node") for rows in (rest, others))
+    two = two.select("bucket", F.col("root").alias("other_root"), F.col("own").alias("other"))
+    # A pair that shares several buckets is taken in one of them.
+    once = F.col("bucket") == F.array_min(F.array_intersect("own.bands", "other.bands"))
+    in_buckets = (one.join(two, "bucket").where("root != other_root")
+                  .where(_could_be_alike(like, "own", "other") & enough("own", "other", F.lit(0)) & once)
+                  .select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b")))
+    left, right = (counted.select(F.col("node").alias(end), F.col("own").alias(name)) for end, name in (("a", "left"), ("b", "right")))
+    by_few = few.where("a != b").join(left, "a").join(right, "b").where(enough("left", "right", F.col("shared"))).select("a", "b")
+    return in_buckets.union(by_few).distinct()
 
 
 def _marked(docs: DataFrame, key: str, text: str) -> DataFrame:
