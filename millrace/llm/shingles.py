@@ -62,7 +62,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(weighed, starts - starts[0])), bounds
 
 
-def shingle_sets(column: pa.Array, size: int, chunk_bytes: int = 1 << 21) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, size: int, chunk_bytes: int = 1 << 19) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Distinct shingles of each text, sorted, for runs of rows of about ``chunk_bytes``.
 
     Yields the rows, the hashes of their shingles and where each row's begin. A
