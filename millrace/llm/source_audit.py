@@ -6,30 +6,23 @@ of the language have. All figures are whole numbers, so reruns agree exactly.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.llm.tables import settle
 from millrace.llm.transducer import Transducer
-from millrace.llm.word_blocks import word_blocks
 
 SCALE = 1_000_000_000          # relative frequencies are counted in these parts
-PAIR_TERMS = 1 << 14           # terms whose sources are compared in one task
+BLOCK_BYTES = 1 << 24          # text whose terms are counted together
 
 # A-Z become a-z; all other ASCII characters but letters separate terms.
 TERM_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b > 0x7F else 0x20 for b in range(256))
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    """Runs of letters and non-ASCII characters, with a-z for A-Z."""
-    return text.translate(TERM_BYTES).split()
-
-
 def _runs(*keys: np.ndarray) -> np.ndarray:
     """Where runs of equal keys begin, and the end of the last."""
     fresh = np.ones(len(keys[0]) + 1, dtype=bool)
@@ -37,67 +30,151 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
-def _text_terms(words: list[bytes], numbers: np.ndarray) -> pa.Array:
-    return pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(numbers))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in blocks of about ``BLOCK_BYTES`` of the last column, a binary one."""
+    rows, gathered = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = min(int(np.searchsorted(ends, before + BLOCK_BYTES - gathered)) + 1, batch.num_rows)
+            rows.append(batch.slice(begin, end - begin))
+            gathered, begin = gathered + ends[end - 1] - before, end
+            if gathered >= BLOCK_BYTES:
+                yield pa.Table.from_batches(rows).combine_chunks()
+                rows, gathered = [], 0
+    if rows:
+        yield pa.Table.from_batches(rows).combine_chunks()
+
+
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The terms of binary texts: for each the row it stands in and its number, and the different terms by number.
+
+    Terms are runs of letters and non-ASCII characters, with a-z for A-Z.
+    """
+    texts = texts.cast(pa.large_binary())
+    limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    plain = data.slice(limits[0], limits[-1] - limits[0]).to_pybytes().translate(TERM_BYTES) if data else b""
+    words = pc.ascii_split_whitespace(pa.Array.from_buffers(
+        pa.large_string(), len(texts), [None, pa.py_buffer(limits - limits[0]), pa.py_buffer(plain)]))
+    coded = words.flatten().dictionary_encode()
+    rows, numbers = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy()), coded.indices.to_numpy()
+    # Space at either end of a text leaves an empty word there.
+    empty = pc.index(coded.dictionary, pa.scalar("", pa.large_string())).as_py()
+    real = numbers != empty
+    return rows[real], numbers[real].astype(np.int64), coded.dictionary.cast(pa.string())
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    cuts = _runs(keys) if len(keys) else np.zeros(1, np.int64)
+    return keys[cuts[:-1]], np.diff(cuts)
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of some texts of a language each term occurs."""
-    for rows, lengths, numbers, words in word_blocks(batches, terms_of):
-        langs = rows.column("lang").combine_chunks().dictionary_encode()
-        texts = np.repeat(np.arange(len(lengths)), lengths)
-        different = np.unique(numbers * len(lengths) + texts)
-        lang = langs.indices.to_numpy()[different % len(lengths)]
-        pairs, documents = np.unique(different // len(lengths) * len(langs.dictionary) + lang, return_counts=True)
+    for block in _blocks(batches):
+        langs = block.column("lang").combine_chunks().dictionary_encode()
+        texts, numbers, terms = terms_of(block.column("text").combine_chunks())
+        different, _ = _counted(numbers * block.num_rows + texts)
+        lang = langs.indices.to_numpy()[different % block.num_rows]
+        pairs, documents = _counted(different // block.num_rows * len(langs.dictionary) + lang)
         yield pa.RecordBatch.from_arrays(
             [langs.dictionary.take(pa.array(pairs % len(langs.dictionary))),
-             _text_terms(words, pairs // len(langs.dictionary)), pa.array(documents)], names=["lang", "term", "documents"])
+             terms.take(pa.array(pairs // len(langs.dictionary))), pa.array(documents)], names=["lang", "term", "documents"])
 
 
 def _source_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each term of a language occurs in some texts, by group."""
-    for rows, lengths, numbers, words in word_blocks(batches, terms_of):
-        langs = rows.column("lang").combine_chunks().dictionary_encode()
-        groups, lang_at = np.unique(rows.column("group").to_numpy(), return_index=True)
+    for block in _blocks(batches):
+        langs = block.column("lang").combine_chunks().dictionary_encode()
+        groups, lang_at, of_text = np.unique(block.column("group").to_numpy(), return_index=True, return_inverse=True)
         lang = langs.indices.to_numpy()[lang_at]
-        of_text = np.searchsorted(groups, rows.column("group").to_numpy())
-        pairs, counts = np.unique(numbers * len(groups) + np.repeat(of_text, lengths), return_counts=True)
+        texts, numbers, terms = terms_of(block.column("text").combine_chunks())
+        if not len(numbers):
+            continue
+        pairs, counts = _counted(numbers * len(groups) + of_text[texts])
         term, group = pairs // len(groups), pairs % len(groups)
         cuts = _runs(term, lang[group])          # groups are numbered by language
         begin, offsets = cuts[:-1], pa.array(cuts, pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang[group[begin]])), _text_terms(words, term[begin]),
+            [langs.dictionary.take(pa.array(lang[group[begin]])), terms.take(pa.array(term[begin])),
              pa.ListArray.from_arrays(offsets, pa.array(groups[group], pa.int32())),
              pa.ListArray.from_arrays(offsets, pa.array(counts))], names=["lang", "term", "groups", "counts"])
 
 
+def _changes(terms: pa.Array) -> np.ndarray:
+    """The rows whose term differs from the one before."""
+    return np.flatnonzero(pc.not_equal(terms.slice(1), terms.slice(0, len(terms) - 1)).to_numpy(zero_copy_only=False)) + 1
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with neighbours of one term never divided between two batches."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if rest and rest[-1].column("term")[-1] != batch.column("term")[0]:
+            yield pa.concat_batches(rest)
+            rest = []
+        changes = _changes(batch.column("term"))
+        if len(changes):
+            yield pa.concat_batches([*rest, batch.slice(0, changes[-1])])
+            rest = []
+        rest.append(batch.slice(changes[-1] if len(changes) else 0))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
 def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send counted terms through the transducer of the kept ones and add up what it knows.
 
     Rows come by language, first the kept terms in order, then the counted ones, also in order.
     """
-    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-    before, vocabulary = 0, Transducer()       # terms of earlier languages, and those of this one
-    for lang, of_lang in groupby(rows, lambda row: row[0]):
-        before, vocabulary, found = before + len(vocabulary), Transducer(), []
-        for counted, part in groupby(of_lang, lambda row: row[2] is not None):
-            if not counted:
-                vocabulary = Transducer(term.encode() for _, term, *_ in part)
+    current, before, vocabulary, kept = None, 0, Transducer(), []     # before: terms of earlier languages
+    for batch in _whole_terms(batches):
+        counted = batch.column("groups").is_valid().to_numpy(zero_copy_only=False)
+        cuts = _runs(batch.column("lang").dictionary_encode().indices.to_numpy(), counted)
+        for begin, end in zip(cuts, cuts[1:]):
+            part, lang = batch.slice(begin, end - begin), batch.column("lang")[begin].as_py()
+            if lang != current:
+                current, before, vocabulary, kept = lang, before + len(vocabulary), Transducer(), []
+            if not counted[begin]:
+                kept += part.column("term").cast(pa.binary()).to_pylist()
                 continue
-            for term, same in groupby(part, lambda row: row[1]):
-                place = vocabulary.ordinal(term.encode())
-                if place is None:
-                    continue
-                counts: Counter[int] = Counter()
-                for _, _, groups, numbers in same:
-                    for group, number in zip(groups, numbers):
-                        counts[group] += number
-                found.append((lang, before + place, term, counts.total(), list(counts), list(counts.values())))
-                if len(found) == PAIR_TERMS:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), schema=RECOUNTED)
-                    found = []
-        if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), schema=RECOUNTED)
+            if kept:
+                vocabulary, kept = Transducer(kept), []
+            found = _known_counts(part, vocabulary)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(found[0])), pa.array(found[0] + before), *found[1:]], schema=RECOUNTED)
+
+
+def _known_counts(rows: pa.RecordBatch, vocabulary: Transducer) -> tuple:
+    """Place, term, total, groups and their counts for each term of the rows that the vocabulary has."""
+    begins = np.append(0, _changes(rows.column("term")))
+    terms = rows.column("term").take(pa.array(begins))
+    places = np.array([-1 if (place := vocabulary.ordinal(term)) is None else place
+                       for term in terms.cast(pa.binary()).to_pylist()], dtype=np.int64)
+    # One entry for each group of each row; those of unknown terms go.
+    entries = pc.list_value_length(rows.column("groups")).to_numpy()
+    term = np.repeat(np.repeat(np.arange(len(begins)), np.diff(np.append(begins, rows.num_rows))), entries)
+    known = places[term] >= 0
+    term, group, count = (v[known] for v in (term, rows.column("groups").flatten().to_numpy(),
+                                             rows.column("counts").flatten().to_numpy()))
+    order = np.lexsort((group, term))
+    term, group, count = term[order], group[order].astype(np.int64), count[order]
+    if not len(term):
+        none = pa.array([], pa.list_(pa.int64()))
+        return places[:0], terms.slice(0, 0), pa.array([], pa.int64()), none, none
+    cuts = _runs(term, group)[:-1]
+    term, group, count = term[cuts], group[cuts], np.add.reduceat(count, cuts)
+    cuts = _runs(term)
+    offsets, own = pa.array(cuts, pa.int32()), term[cuts[:-1]]
+    return (places[own], terms.take(pa.array(own)), pa.array(np.add.reduceat(count, cuts[:-1])),
+            pa.ListArray.from_arrays(offsets, pa.array(group)), pa.ListArray.from_arrays(offsets, pa.array(count)))
 
 
 RECOUNTED = pa.schema([("lang", pa.string()), ("place", pa.int64()), ("term", pa.string()), ("total", pa.int64()),
@@ -148,8 +225,8 @@ def compare_sources(docs: DataFrame, text: str, lang: str, source: str,
     Nulls count as empty text; repeated rows are documents of their own; an empty
     table gives no rows.
 
-    The vocabulary is never in one place: terms are divided into ranges, each with
-    its own transducer, and the counts of every block of texts meet it there.
+    The vocabulary is never in one place: terms are dealt into parts, each with its
+    own transducer, and the counts of every block of texts meet it there.
     """
     chosen = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
                            for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
@@ -163,7 +240,7 @@ def compare_sources(docs: DataFrame, text: str, lang: str, source: str,
     counted = chosen.join(groups, ["lang", "source"]).select("lang", "group", content).mapInArrow(
         _source_counts, "lang string, term string, groups array<int>, counts array<long>")
     recounted = settle(
-        kept.unionByName(counted, allowMissingColumns=True).repartitionByRange("lang", "term")
+        kept.unionByName(counted, allowMissingColumns=True).repartition("lang", "term")
         .sortWithinPartitions("lang", F.col("groups").isNotNull(), "term")
         .mapInArrow(_recount, "lang string, place long, term string, total long, groups array<long>, counts array<long>")
         .withColumn("ordinal", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("place")), "recounted_terms")
@@ -177,9 +254,9 @@ def compare_sources(docs: DataFrame, text: str, lang: str, source: str,
     found = single.join(groups.drop("lang"), "group").withColumn("own", _frequency("count", "words", "terms"))
 
     typical = _frequency("total", "lang_words", "terms")
-    first = Window.partitionBy("group").orderBy(F.desc("value"), "ordinal")
+    first = Window.partitionBy("group").orderBy(F.desc("value"), "item")
     terms = (found.withColumn("typical", typical).where("own > typical")
-             .select("lang", "source", "group", F.lit("term").alias("part"), F.col("term").alias("item"), "ordinal",
+             .select("lang", "source", "group", F.lit("term").alias("part"), F.col("term").alias("item"),
                      _gap(F.col("own"), F.col("typical")).alias("value"))
              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= most_terms))
 

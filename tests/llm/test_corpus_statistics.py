@@ -11,8 +11,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import collocations, language_id, line_dedup, packing, personal_data, queries, source_audit
@@ -152,6 +154,31 @@ def test_sources_are_compared_exactly(spark):
     assert source_audit.compare_sources(spark.createDataFrame([], DOCS), "text", "lang", "source").count() == 0
 
 
+def test_source_comparison_reads_each_text_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame(made_up_docs(), DOCS)
+    source_audit.compare_sources(docs.withColumn("text", read("text")), "text", "lang", "source")
+    assert reads.value == 2 * docs.count()
+
+
+def test_counts_of_a_term_are_added_up_across_batches():
+    rows = [("de", "ab", None, None), ("de", "b", None, None), ("de", "aa", [1], [9]), ("de", "ab", [1, 2], [1, 2]),
+            ("de", "ab", [2], [4]), ("de", "ab", [3], [1]), ("de", "b", [1], [5]), ("fr", "b", None, None), ("fr", "b", [7], [2])]
+    schema = pa.schema([("lang", pa.string()), ("term", pa.string()), ("groups", pa.list_(pa.int32())),
+                        ("counts", pa.list_(pa.int64()))])
+    for size in range(1, len(rows) + 1):
+        batches = (pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows[at:at + size]], schema)
+                   for at in range(0, len(rows), size))
+        found = [tuple(row.values()) for batch in source_audit._recount(batches) for row in batch.to_pylist()]
+        assert found == [("de", 0, "ab", 8, [1, 2, 3], [1, 6, 1]), ("de", 1, "b", 5, [1], [5]), ("fr", 2, "b", 2, [7], [2])]
+
+
 def sticking_phrases(docs: list[tuple], least: int, most: int = 2000) -> set[tuple]:
     counts, sizes = defaultdict(Counter), Counter()
     for _, text, lang, *_ in docs:
