@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -17,6 +19,8 @@ from millrace.llm.tables import groups_for, settle, unit_hash
 REMEMBERED_WORDS = 1_000_000
 # Words of letters encoded together.
 LINE_WORDS = 200
+# Texts whose words are looked up together.
+TEXTS_AT_ONCE = 4096
 
 
 def _parts(word: str) -> tuple[str, str]:
@@ -64,17 +68,39 @@ class WordTokens:
                 single += line
         self.known.update(zip(single, map(np.ndarray.tobytes, self._encode(single))))
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """Ids of words, or of parts of ASCII words, each encoded when it is first seen."""
+        coded = parts.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        new = [part for part in different if part not in self.known]
+        cut = [(word, *_parts(word)) for word in new if not word.isascii()]
+        self._remember({part for part in new if part.isascii()}.union(
+            part for _, *both in cut for part in both if part not in self.known))
+        for word, body, tail in cut:
+            self.known[word] = self.known[body] + self.known[tail]
+        return pa.array([self.known[part] for part in different], pa.large_binary()).take(coded.indices)
+
+    def ids(self, texts: list[str | None] | pa.Array) -> Iterator[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit numbers; a null text has none."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = [(word, *_parts(word)) for word in set().union(*split).difference(self.known)]
-        self._remember({part for _, *parts in new for part in parts}.difference(self.known))
-        for word, body, tail in new:
-            self.known[word] = self.known[body] + self.known[tail]
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        texts = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        # ASCII letters and the stops after them are looked up apart, in lower case.
+        words = coded.dictionary
+        body = pc.ascii_lower(pc.ascii_rtrim(words, ".,"))
+        letters = pc.ascii_is_alpha(body)
+        tail = pc.if_else(letters, pc.ascii_ltrim(words, ascii_letters), "")
+        tokens = pc.binary_join_element_wise(
+            self._look_up(pc.if_else(letters, body, words)), self._look_up(tail), pa.scalar(b"", pa.large_binary()))
+        # The ids of all words in a row, and where each text's begin there.
+        joined = tokens.take(coded.indices)
+        ends = np.frombuffer(joined.buffers()[1], np.int64)
+        cuts = ends[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))].tolist()
+        data = memoryview(joined.buffers()[2] or b"")
+        for begin, end in zip(cuts, cuts[1:]):
+            yield data[begin:end].tobytes()
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str,
@@ -93,10 +119,10 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 rows, numbers, starts, ids = [], [], [], []
-                for row, coded in enumerate(words.ids([t or "" for t in part.column(1).to_pylist()])):
+                for row, coded in enumerate(words.ids(part.column(1))):
                     coded += end
                     for n, begin in enumerate(range(0, len(coded), 4 * capacity)):
                         rows.append(row)

@@ -252,3 +252,13 @@ def test_word_tokens_equal_those_of_the_tokenizer():
 
 def test_signs_without_letters_have_no_language():
     assert [language_id.LETTERS.findall(t) for t in ("½ ① Ⅷ ² 7_7", "a½b", "一二 ñ")] == [[], ["a", "b"], ["一二", "ñ"]]
+
+
+def test_forms_of_a_word_are_remembered_once():
+    path = queries.word_tokenizer()
+    texts = ["Word word, WORD. word...\nwOrd.,", None, "", " Word  it's, x.Y. 3,5 ÉTÉ, \t."]
+    tokens = packing.WordTokens(path)
+    coded = list(tokens.ids(texts[:3]))
+    assert set(tokens.known) == {"", "word", ",", ".", "...", ".,"}
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coded + list(tokens.ids(texts[3:]))] == [
+        Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts]
