@@ -277,6 +277,9 @@ def identify(docs: DataFrame, text: str, model: PieceModel,
             yield pa.StructArray.from_arrays(
                 [pa.array(languages, pa.string()), pa.array(np.concatenate([*chances, np.empty(0)]))],
                 names=["language", "sure"])
+        # The worker lives on; what its batches took is free for others.
+        del batches
+        pa.default_memory_pool().release_unused()
 
     found = scored(text)
     return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in (predicted.lower(), score.lower())],

@@ -26,6 +26,9 @@ from millrace.llm.components import connected
 from millrace.llm.shingles import MULTIPLIER, mix, shingle_sets
 from millrace.llm.tables import settle
 
+# Texts and sets of shingles go to Python in batches of this size.
+BATCHES = "8m"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -159,7 +162,7 @@ def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
     buckets = classes.select(F.struct("node", "size", "sketch").alias("own"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     buckets = settle(buckets.join(shared, "bucket"), "buckets")
-    sets = settle(sets_of(buckets.select("own.node").distinct()), "sets")
+    sets = settle(sets_of(buckets.select("own.node").distinct()), "sets", BATCHES)
     links, rest, turn = None, buckets, 0
     while True:
         # Like buckets choose alike, so a class meets few leaders; each turn has others.
@@ -168,7 +171,7 @@ def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
                    ).groupBy("bucket").agg(F.min_by("own", order).alias("leader"))
         pairs = (rest.join(leaders, "bucket").where("own.node != leader.node").where(_could_be_alike(like, "own", "leader"))
                  .select(F.col("own.node").alias("a"), F.col("leader.node").alias("b")).distinct())
-        found = settle(_confirmed(pairs, sets, like), "found")
+        found = settle(_confirmed(pairs, sets, like), "found", BATCHES)
         links = found if links is None else links.union(found)
         placed = settle(buckets.withColumn("node", F.col("own.node")).join(connected(links), "node", "left")
                         .select("bucket", "own", F.coalesce("root", "node").alias("root")), "placed")
@@ -180,7 +183,7 @@ def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
         turn += 1
         if 2 * found.count() < rest.select("own.node").distinct().count() or found.isEmpty():
             break
-    return links.union(settle(_confirmed(_pairs_apart(classes, placed, rest, sets, like), sets, like), "found"))
+    return links.union(settle(_confirmed(_pairs_apart(classes, placed, rest, sets, like), sets, like), "found", BATCHES))
 
 
 def _held_by_few(sets: DataFrame) -> DataFrame:
@@ -208,7 +211,7 @@ def _pairs_apart(classes: DataFrame, placed: DataFrame, rest: DataFrame, sets: D
     """
     others = placed.join(rest.select("bucket").distinct(), "bucket", "left_semi")
     nodes = others.select("own.node").distinct()
-    few = settle(_held_by_few(sets.join(nodes, "node", "left_semi")), "held_by_few")
+    few = settle(_held_by_few(sets.join(nodes, "node", "left_semi")), "held_by_few", BATCHES)
     rare = (few.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("node"), "shared")
             .groupBy("node").agg(F.sum("shared").alias("rare")))
     counted = settle(classes.join(nodes, "node", "left_semi").join(rare, "node", "left").select(
@@ -240,7 +243,7 @@ def _marked(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _grouped(docs: DataFrame, key: str, text: str, like: Likeness) -> DataFrame:
     """Each row's key, marks and set size, the root of its component and the smallest key there."""
     texts = _marked(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text")
-    signed = settle(_signatures(texts, like), "signatures")
+    signed = settle(_signatures(texts, like), "signatures", BATCHES)
     same = ["size", "sum", "mark"]
     classes = settle(signed.where("size > 0").groupBy(same).agg(
         F.min("key").alias("least"), F.first("bands").alias("bands"),

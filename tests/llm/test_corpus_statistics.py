@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import collocations, language_id, line_dedup, packing, personal_data, queries, source_audit
+from millrace.llm.tables import BATCH_LIMIT, settle
 from millrace.llm.transducer import Transducer
 from millrace.session import fresh_dir
 from millrace.sources.tables import read_table
@@ -262,3 +263,14 @@ def test_forms_of_a_word_are_remembered_once():
     assert set(tokens.known) == {"", "word", ",", ".", "...", ".,"}
     assert [np.frombuffer(ids, "<u4").tolist() for ids in coded + list(tokens.ids(texts[3:]))] == [
         Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_python_functions_get_batches_of_bounded_size(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r["bytes"] for r in settle(texts.mapInArrow(sizes, "bytes long"), "sizes", "8m").collect()]
+    assert sum(found) > 40_000_000 > 4 * max(found)
+    assert spark.conf.get(BATCH_LIMIT, None) is None
