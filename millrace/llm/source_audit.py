@@ -18,6 +18,7 @@ from millrace.llm.transducer import Transducer
 
 SCALE = 1_000_000_000          # relative frequencies are counted in these parts
 BLOCK_BYTES = 1 << 24          # text whose terms are counted together
+PAIRS_AT_ONCE = 1 << 20        # gaps of two sources held before they are added up
 
 # A-Z become a-z; all other ASCII characters but letters separate terms.
 TERM_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b > 0x7F else 0x20 for b in range(256))
@@ -111,16 +112,16 @@ def _changes(terms: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.not_equal(terms.slice(1), terms.slice(0, len(terms) - 1)).to_numpy(zero_copy_only=False)) + 1
 
 
-def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_terms(batches: Iterator[pa.RecordBatch], term: str = "term") -> Iterator[pa.RecordBatch]:
     """The same rows, with neighbours of one term never divided between two batches."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        if rest and rest[-1].column("term")[-1] != batch.column("term")[0]:
+        if rest and rest[-1].column(term)[-1] != batch.column(term)[0]:
             yield pa.concat_batches(rest)
             rest = []
-        changes = _changes(batch.column("term"))
+        changes = _changes(batch.column(term))
         if len(changes):
             yield pa.concat_batches([*rest, batch.slice(0, changes[-1])])
             rest = []
@@ -192,21 +193,36 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _shared_gaps(rows: pa.Table) -> pa.Table:
-    """For each two groups, over the terms that both have: what their gap adds to the gaps of each with a group without the term."""
-    groups, group = np.unique(rows.column("group").to_numpy(), return_inverse=True)
-    order = np.lexsort((group, rows.column("ordinal").to_numpy()))
-    group = group[order]
-    term, own, none = [rows.column(name).to_numpy()[order] for name in ("ordinal", "own", "none")]
-    sums = np.zeros(len(groups) ** 2, dtype=np.int64)
-    for step in range(1, len(groups)):
-        at = np.flatnonzero(term[step:] == term[:-step])
-        for a, b in ((at, at + step), (at + step, at)):
-            value = sum(sign * ((p - q) ** 2 // q) for sign, p, q in (
-                (1, own[a], own[b]), (-1, own[a], none[b]), (-1, none[a], own[b]), (1, none[a], none[b])))
-            np.add.at(sums, group[a] * len(groups) + group[b], value)
-    pairs = np.flatnonzero(sums)
-    return pa.table({"group": groups[pairs // len(groups)], "other": groups[pairs % len(groups)], "value": sums[pairs]})
+def _shared_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each two groups, over the terms that both have: what their gap adds to the gaps of each with a group without the term.
+
+    Rows come by term. All terms of a task are added up, so it returns each pair once, unless it meets very many pairs.
+    """
+    parts, held = [], 0
+    for batch in _whole_terms(batches, "ordinal"):
+        term, group, own, none = (batch.column(name).to_numpy() for name in ("ordinal", "group", "own", "none"))
+        for step in range(1, len(term)):
+            at = np.flatnonzero(term[step:] == term[:-step])
+            if not len(at):
+                break
+            for a, b in ((at, at + step), (at + step, at)):
+                value = sum(sign * ((p - q) ** 2 // q) for sign, p, q in (
+                    (1, own[a], own[b]), (-1, own[a], none[b]), (-1, none[a], own[b]), (1, none[a], none[b])))
+                parts.append(pa.table({"group": group[a], "other": group[b], "value": value}))
+            held += 2 * len(at)
+            if held >= PAIRS_AT_ONCE:
+                parts = [_added_up(parts)]
+                if len(parts[0]) >= PAIRS_AT_ONCE // 2:
+                    yield from parts.pop().to_batches()
+                held = sum(map(len, parts))
+    if parts:
+        yield from _added_up(parts).to_batches()
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    """Each pair of groups once, with the sum of its values."""
+    sums = pa.concat_tables(parts).group_by(["group", "other"], use_threads=False).aggregate([("value", "sum")])
+    return sums.select(["group", "other", "value_sum"]).rename_columns(["group", "other", "value"])
 
 
 def compare_sources(docs: DataFrame, text: str, lang: str, source: str,
@@ -274,8 +290,8 @@ def compare_sources(docs: DataFrame, text: str, lang: str, source: str,
         F.struct("group", "other", change("own", "other_none", "none", "other_none").alias("value")),
         F.struct(F.col("other").alias("group"), F.col("group").alias("other"),
                  change("other_none", "own", "other_none", "none").alias("value")))))
-    both = found.select("group", "ordinal", "own", "none", F.shiftright("ordinal", 14).alias("slice")).groupBy(
-        "slice").applyInArrow(_shared_gaps, "group long, other long, value long")
+    both = (found.select(F.col("group").cast("long").alias("group"), "ordinal", "own", "none").repartition("ordinal")
+            .sortWithinPartitions("ordinal").mapInArrow(_shared_gaps, "group long, other long, value long"))
     names = groups.select("lang", F.col("group").alias("other"), F.col("source").alias("item"))
     nearest = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = (neither.unionByName(one).unionByName(both).groupBy("group", "other").agg(F.sum("value").alias("value"))

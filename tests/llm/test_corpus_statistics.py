@@ -180,6 +180,23 @@ def test_counts_of_a_term_are_added_up_across_batches():
         assert found == [("de", 0, "ab", 8, [1, 2, 3], [1, 6, 1]), ("de", 1, "b", 5, [1], [5]), ("fr", 2, "b", 2, [7], [2])]
 
 
+def test_a_task_adds_up_all_terms_of_two_sources():
+    # Terms far apart in number, each in two or three of four sources.
+    rows = [{"group": g, "ordinal": n << 20, "own": 50 + 7 * n + g, "none": 3 + g}
+            for n in range(40) for g in range(4) if (n + g) % 4 > n % 2]
+    expected = Counter()
+    for a in rows:
+        for b in rows:
+            if a["ordinal"] == b["ordinal"] and a["group"] != b["group"]:
+                expected[a["group"], b["group"]] += sum(
+                    sign * ((a[p] - b[q]) ** 2 // b[q])
+                    for sign, p, q in ((1, "own", "own"), (-1, "own", "none"), (-1, "none", "own"), (1, "none", "none")))
+    for size in (1, 7, len(rows)):
+        batches = (pa.RecordBatch.from_pylist(rows[at:at + size]) for at in range(0, len(rows), size))
+        found = [tuple(row.values()) for batch in source_audit._shared_gaps(batches) for row in batch.to_pylist()]
+        assert len(found) == len(expected) and {(a, b): value for a, b, value in found} == expected
+
+
 def sticking_phrases(docs: list[tuple], least: int, most: int = 2000) -> set[tuple]:
     counts, sizes = defaultdict(Counter), Counter()
     for _, text, lang, *_ in docs:
