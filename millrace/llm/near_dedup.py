@@ -24,10 +24,7 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.components import connected
 from millrace.llm.shingles import MULTIPLIER, mix, shingle_sets
-from millrace.llm.tables import settle
-
-# Texts and sets of shingles go to Python in batches of this size.
-BATCHES = "8m"
+from millrace.llm.tables import BATCHES, giving_memory_back, settle
 
 
 @dataclass(frozen=True)
@@ -84,6 +81,7 @@ def _signatures(texts: DataFrame, like: Likeness) -> DataFrame:
         "size long, sum long, mark long, bands array<long>, sketch array<long>").fields)
     band_salt = mix(np.arange(like.bands, dtype=np.uint64) + np.uint64(1))
 
+    @giving_memory_back
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, shingles, bounds in shingle_sets(batch.column("text"), like.shingle_words):
@@ -106,6 +104,7 @@ def _signatures(texts: DataFrame, like: Likeness) -> DataFrame:
 
 def _sets(texts: DataFrame, like: Likeness) -> DataFrame:
     """The checksums of each text's set and the set itself, six bytes for each shingle."""
+    @giving_memory_back
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, shingles, bounds in shingle_sets(batch.column(0), like.shingle_words):
@@ -121,6 +120,7 @@ def _sets(texts: DataFrame, like: Likeness) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """Those pairs (a, b) whose full sets are alike."""
+    @giving_memory_back
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -188,6 +188,7 @@ def _links(classes: DataFrame, sets_of, like: Likeness) -> DataFrame:
 
 def _held_by_few(sets: DataFrame) -> DataFrame:
     """How many shingles only the classes ``a`` and ``b`` have, or only one class, which then is both."""
+    @giving_memory_back
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

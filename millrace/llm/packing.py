@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from millrace.llm.tables import groups_for, settle, unit_hash
+from millrace.llm.tables import BATCHES, giving_memory_back, groups_for, settle, unit_hash
 
 # Words kept with their ids in each Python worker; a full table is started anew.
 REMEMBERED_WORDS = 1_000_000
 # Words of letters encoded together.
 LINE_WORDS = 200
 # Texts whose words are looked up together.
-TEXTS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 1024
 
 
 def _parts(word: str) -> tuple[str, str]:
@@ -116,6 +116,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str,
         "piece int, start long, length long, ids binary").fields)
     end = np.array([closing], dtype="<u4").tobytes()
 
+    @giving_memory_back
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(tokenizer)
         for batch in batches:
@@ -199,7 +200,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", group_rows: i
     is written to the shared folder first, so the groups stay as they are when a
     task is repeated. An empty input gives an empty result.
     """
-    pieces = settle(pieces, "pieces")
+    pieces = settle(pieces, "pieces", BATCHES)
     groups = groups_for(pieces.count(), group_rows)
     dealt = pieces.select(F.struct("*").alias("row"), F.col(length).cast("long").alias("length"),
                           F.floor(unit_hash(seed, F.monotonically_increasing_id()) * groups).alias("group"))
