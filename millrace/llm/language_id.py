@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from millrace.llm.shingles import MULTIPLIER, mix
-from millrace.llm.tables import unit_hash
+from millrace.llm.tables import trim_memory, unit_hash
 
 UNDETERMINED = "und"
 # Longer runs of letters, rare in labelled texts, are scored but not learned from.
@@ -278,8 +278,9 @@ def identify(docs: DataFrame, text: str, model: PieceModel,
                 [pa.array(languages, pa.string()), pa.array(np.concatenate([*chances, np.empty(0)]))],
                 names=["language", "sure"])
         # The worker lives on; what its batches took is free for others.
-        del batches
+        batch = batches = scorer = None
         pa.default_memory_pool().release_unused()
+        trim_memory()
 
     found = scored(text)
     return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in (predicted.lower(), score.lower())],

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from millrace.llm.tables import settle, unit_hash
+from millrace.llm.tables import settle, small_table, unit_hash
 
 # Documents of one block: a source is taken in whole blocks but for its last one.
 BLOCK_DOCS = 256
@@ -148,8 +148,8 @@ def _fill(docs: DataFrame, fills: dict[int, Fill]) -> None:
     """
     spark = docs.sparkSession
     while any(f.open for f in fills.values()):
-        state = settle(spark.createDataFrame(
-            [(n, f.after, f.left, f.first, max(1, -(-f.end // SLICES))) for n, f in fills.items() if f.open],
+        state = settle(small_table(
+            spark, [(n, f.after, f.left, f.first, max(1, -(-f.end // SLICES))) for n, f in fills.items() if f.open],
             "number int, after long, budget long, first double, wide long"), "fills")
         fitting = (docs.join(state, "number")
                    .where((F.col("block") > F.col("after")) & (F.col("size") <= F.col("budget"))
@@ -181,8 +181,8 @@ def _fill_with_long(docs: DataFrame, fills: dict[int, Fill]) -> None:
     short = {n: f for n, f in fills.items() if f.left > f.budget / 1000}
     if not short:
         return
-    state = settle(docs.sparkSession.createDataFrame(
-        [(n, f.left, f.steps) for n, f in short.items()], f"number int, left long, {STEPS}"), "fills")
+    state = settle(small_table(
+        docs.sparkSession, [(n, f.left, f.steps) for n, f in short.items()], f"number int, left long, {STEPS}"), "fills")
     longer = (docs.join(state, "number").where(F.col("size") > F.col("left"))
               .where(~_taken(F.col("steps"), F.col("size"), F.col("place"), F.col("block")))
               .groupBy("number").agg(F.min(F.struct("size", "place")).alias("doc")).collect())
@@ -224,8 +224,8 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
         passes, rest = divmod(round(s.target), s.size) if s.size else (0, 0)
         plan.append((number, s.name, s.size, s.target, s.blocks, passes, rest))
     spark = docs.sparkSession
-    table = settle(spark.createDataFrame(
-        plan, "number int, name string, source_size long, target double, blocks long, passes int, rest long"), "sources")
+    table = settle(small_table(
+        spark, plan, "number int, name string, source_size long, target double, blocks long, passes int, rest long"), "sources")
 
     at_block = F.floor(F.col("place") * F.col("blocks"))
     # The last, partial pass over each source; its order is repeated as often as copies are allowed.
@@ -239,8 +239,8 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     # Blocks that the partial pass adds to the shards; documents of later ones join these.
     added = {n: min(blocks, max(1, f.steps[0][2] + 1 if f.steps else 1))
              for n, _, _, _, blocks, _, _ in plan if (f := fills.get(n))}
-    quotas = spark.createDataFrame([(n, f.first, added[n], f.steps) for n, f in fills.items()],
-                                   f"number int, first double, added long, {STEPS}")
+    quotas = small_table(spark, [(n, f.first, added[n], f.steps) for n, f in fills.items()],
+                         f"number int, first double, added long, {STEPS}")
     table = settle(table.join(quotas, "number", "left"), "quotas")
     dealt = [passes * blocks + added.get(n, 0) for n, _, _, _, blocks, passes, _ in plan]
     tree = SplittingTree(dealt, max(1, math.ceil(sum(targets) / shard_size)), seed)
@@ -257,6 +257,9 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
         rank = _permuted(before + place, counts[of], seed)
         return pd.Series(np.split(tree.shard_of(of, rank), np.cumsum(times)[:-1]))
 
+    # Spark would compute the shards once more to filter by them, in a second Python worker for each task.
+    shards_of = shards_of.asNondeterministic()
+
     extra = F.coalesce((F.col("place") == F.col("first")).cast("int"), F.lit(0))
     for turn in range(max(1, int(most))):
         block = at_block + turn * F.col("blocks")

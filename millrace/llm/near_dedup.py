@@ -40,7 +40,7 @@ class Likeness:
     rows: int = 8
 
 
-def super_minhash(shingles: np.ndarray, bounds: np.ndarray, width: int, at_once: int = 1 << 15) -> np.ndarray:
+def super_minhash(shingles: np.ndarray, bounds: np.ndarray, width: int, at_once: int = 1 << 14) -> np.ndarray:
     """Signatures of ``width`` values for many sets.
 
     Each element deals the values 0+r, 1+r, 2+r, ... to the places in an order of

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from millrace.llm.tables import BATCHES, giving_memory_back, groups_for, settle, unit_hash
+from millrace.llm.tables import BATCHES, giving_memory_back, groups_for, settle, trim_memory, unit_hash
 
 # Words kept with their ids in each Python worker; a full table is started anew.
 REMEMBERED_WORDS = 1_000_000
@@ -50,6 +50,8 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         if suffix:
             self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        del vocabulary
+        trim_memory()           # reading the file takes several times what the tokenizer keeps
 
     def _encode(self, parts: list[str]) -> list[np.ndarray]:
         return [np.array(coded.ids, dtype="<u4")
