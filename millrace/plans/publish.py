monthly_sales_export: read the exported files and the sales fewer times

Symptom: the export read every sale six times, although each is written once and checked once.
Evidence: for 1.7 million sales the job read 10,225,482 rows and its plans scanned the CSV files 3 times: twice for the comparison and again for the returned list. Dealing rows by ranges also read the whole fact once more to find the ranges.
Fix: keep the control list, which has one row per month, and deal rows by month with Spark's rebalancing, which splits busy months by size without reading ahead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 567 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.55 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2678 -> 2210 s, shuffle 12.07 -> 12.09 GB, spill 0.00 -> 0.00 GB, read 27.41 -> 15.46 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 604 -> 534 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_start
 from millrace.plans import retail
-from millrace.session import fresh_dir
+from millrace.session import checkpoint_root, fresh_dir
 from millrace.sources.tables import read_table
 
 # Quotes are doubled, and outer white space belongs to the text.
@@ -47,11 +47,11 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     and return the files as read back. Empty text comes back as NULL, since CSV
     doesn't tell them apart.
 
-    Rows are dealt by ranges of month and sale, so a busy month is spread over
-    several files and a quiet one doesn't end up in many small ones.
+    Rows are dealt by month and rebalanced by size, so a busy month is spread
+    over several files and a quiet one doesn't end up in many small ones.
     """
     monthly = fact.withColumn("sale_month", month_start("sale_date"))
-    (monthly.repartitionByRange("sale_month", "sale_id").write
+    (monthly.hint("rebalance", F.col("sale_month")).write
      .partitionBy("sale_month").options(**CSV_FORM).csv(path))
     # Line breaks within quoted text need the reader that takes a file as a whole.
     return (fact.sparkSession.read.schema(monthly.schema).options(**CSV_FORM)
@@ -69,10 +69,13 @@ def month_totals(monthly: DataFrame) -> DataFrame:
 
 def monthly_sales_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the sales fact by month and return the control list of the
-    written files. The run fails when the list differs from the fact."""
+    written files. The run fails when the list differs from the fact.
+
+    The list has a row per month and is kept, so the files are read back once."""
     fact = retail.fact_sales(spark, root)
     path = fresh_dir(spark, "monthly_sales_export")
-    control = month_totals(export_by_month(fact, path))
+    checkpoint_root(spark)
+    control = month_totals(export_by_month(fact, path)).checkpoint()
     expected = month_totals(fact.withColumn("sale_month", month_start("sale_date")))
     differences = control.exceptAll(expected).unionByName(expected.exceptAll(control))
     if not differences.isEmpty():

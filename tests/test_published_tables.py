@@ -57,6 +57,29 @@ def test_csv_export_returns_every_text(spark):
     assert folders and back.select("sale_month").distinct().count() == 6
 
 
+def test_busy_months_are_spread_over_files_and_quiet_ones_are_not(spark):
+    busy = [(f"S{n}", f"O{n * 7919 % 10007}", "1", "2.00", DAY, f"text {n * 104729 % 1299709}") for n in range(4000)]
+    quiet = [(f"Q{n}", "O", "1", "2.00", DAY + dt.timedelta(days=31 * n), None) for n in range(1, 9)]
+    fact, name = sales(spark, busy + quiet).repartition(8), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40k")
+    try:
+        back = publish.export_by_month(fact, fresh_dir(spark, "export-test"))
+    finally:
+        spark.conf.set(name, before)
+    found = {r.sale_month: (r.files, r.rows) for r in back.withColumn("file", F.input_file_name()).groupBy("sale_month").agg(
+        F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("rows")).collect()}
+    files_of_busy, rows = found.pop(DAY.replace(day=1))
+    assert files_of_busy > 1 and rows == 4000 and set(found.values()) == {(1, 1)} and len(found) == 8
+
+
+def test_control_list_is_kept_and_does_not_read_the_files_again(spark, odd):
+    control = publish.monthly_sales_export(spark, odd)
+    expected = publish.month_totals(retail.build_fact_sales(read_table(spark, odd, "order_lines"))
+                                    .withColumn("sale_month", publish.month_start("sale_date")))
+    assert control.inputFiles() == [] and sorted(control.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_lookup_takes_other_bounds_as_values(spark, sf0001):
     items = read_table(spark, sf0001, "catalog_items")
     for low, high in ((Decimal("5.00"), Decimal("50.00")), (Decimal("50.00"), Decimal("5.00"))):
