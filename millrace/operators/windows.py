item_running_totals: take both running sums from one pass over the sales

Symptom: the job shuffled about nine times as much as it read.
Evidence: for 1.7 million sales in 42 MB it wrote 370 MB and read 418 MB of shuffle data. It built the sales fact twice, once for daily totals and once for the rows. The daily totals were nearly as many as the sales, and joining them moved all rows again.
Fix: running sums within ranges of item, day and sale now give both results, by row and by day. What earlier ranges add is at most one row per range, since only the first item of a range can have begun before it, so only these few rows are broadcast.
Effect: at 1 GB of input CPU 700 -> 483 s, shuffle 3.42 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.28 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2723 -> 1729 s, shuffle 18.12 -> 6.66 GB, spill 0.00 -> 0.08 GB, read 3.42 -> 1.71 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 718 -> 453 s, shuffle 3.23 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 235 MB.

@@ -3,10 +3,8 @@ interpolation.
 
 Partitioned windows put a whole partition key into one task. Where the key
 is a business entity that can be hot (one item holding a large share of all
-sale lines), the running operators first reduce rows to one per key and day,
-run the window over those bounded daily rows, and finish inside each
-(key, day) partition, so no task sees all of a hot key's rows. A large
-(key, day) group is spread over tasks by :func:`prefix_aggregates`.
+sale lines), the running operators use :func:`prefix_aggregates`, which spreads
+a large group over tasks, so no task sees all of a hot key's rows.
 """
 
 from __future__ import annotations
@@ -65,35 +63,52 @@ def _null_safe_on(left: DataFrame, right_prefix: str, cols: Sequence[str]) -> Co
 
 
 def prefix_aggregates(df: DataFrame, group: Sequence[str], order: Sequence,
-                      specs: Mapping[str, tuple[str, str]]) -> DataFrame:
+                      specs: Mapping[str, tuple[str, str]],
+                      shared: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Running aggregates row by row (inclusive) within each ``group`` in
     ``order``; ``specs`` maps an output name to ``(fn, column)`` with ``fn``
-    one of sum, count, max and min.
-
-    Rows are range-partitioned on (group, order) and checkpointed, so a large
-    group spans several slices. Each task computes prefixes within its slice,
-    and each slice adds the combined totals of the slices before it (one
-    small row per slice and group).
+    one of sum, count, max and min. Those in ``shared`` run up to the last row
+    with the same first ``order`` column, so such rows share them.
+
+    Rows are range-partitioned on (group, order), so a large group spans
+    several slices. Each task computes prefixes within its slice, which are
+    checkpointed, and adds the combined totals of the slices before it. Only
+    the first group of a slice can have begun earlier, so there is at most one
+    such total per slice, few enough to broadcast at any size.
     """
-    group, order = list(group), _cols(order)
+    group, order, shared = list(group), _cols(order), dict(shared or {})
+    every = {**specs, **shared}
     checkpoint_root(df.sparkSession)
-    placed = (df.repartitionByRange(*[F.col(g) for g in group], *order)
+    in_slice = Window.partitionBy("_slice", *group)
+    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_equals = in_slice.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = (df.repartitionByRange(*[F.col(g) for g in group], *order)
               .withColumn("_slice", F.spark_partition_id())
+              .withColumns({n: _PREFIX_FNS[fn][0](c).over(so_far) for n, (fn, c) in specs.items()})
+              .withColumns({n: _PREFIX_FNS[fn][0](c).over(with_equals) for n, (fn, c) in shared.items()})
               .checkpoint())
-    so_far = (Window.partitionBy("_slice", *group).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = placed.withColumns({n: _PREFIX_FNS[fn][0](c).over(so_far) for n, (fn, c) in specs.items()})
-    totals = placed.groupBy("_slice", *group).agg(
-        *[_PREFIX_FNS[fn][0](c).alias(n) for n, (fn, c) in specs.items()])
+    first = [F.min(F.struct(order[0].alias("_at"), *shared)).alias("_first")] if shared else []
+    totals = within.groupBy("_slice", *group).agg(
+        *[_PREFIX_FNS[fn][0](c).alias(f"_all_{n}") for n, (fn, c) in every.items()], *first)
     earlier = (Window.partitionBy(*group).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
         F.col("_slice").alias("_off__slice"), *[F.col(g).alias(f"_off_{g}") for g in group],
-        *[_PREFIX_FNS[fn][1](n).over(earlier).alias(f"_before_{n}") for n, (fn, _) in specs.items()])
+        *[_PREFIX_FNS[fn][1](f"_all_{n}").over(earlier).alias(f"_before_{n}") for n, (fn, _) in every.items()],
+        *(["_first"] if shared else []),
+        F.count(F.lit(1)).over(earlier).alias("_slices")).filter("_slices > 0")
     on = (within["_slice"] == F.col("_off__slice")) & _null_safe_on(within, "_off_", group)
-    return within.join(offsets, on, "left").select(
+    summed = within.join(F.broadcast(offsets), on, "left").select(
         *[within[c] for c in df.columns],
-        *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in specs.items()])
+        *[_combine(fn, F.col(f"_before_{n}"), within[n]).alias(n) for n, (fn, _) in every.items()])
+    if not shared:
+        return summed
+    # Equal rows may go on in later slices: the last of those has their value.
+    ends = offsets.groupBy(*[F.col(f"_off_{g}").alias(f"_end_{g}") for g in group], F.col("_first._at").alias("_end_at")).agg(
+        F.max(F.struct("_off__slice", *[_combine(fn, F.col(f"_before_{n}"), F.col(f"_first.{n}")).alias(n)
+                                        for n, (fn, _) in shared.items()])).alias("_end"))
+    return summed.join(F.broadcast(ends), _null_safe_on(summed, "_end_", group) & order[0].eqNullSafe(F.col("_end_at")), "left").select(
+        *df.columns, *specs, *[F.coalesce(f"_end.{n}", n).alias(n) for n in shared])
 
 
 def following_value(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -144,38 +159,17 @@ def running_totals(df: DataFrame, key: str, day: str, tiebreak: str, value: str,
     key up to and including the row's day, so rows of one day share it. Sums
     over only NULLs are NULL.
 
-    The key's history is first reduced to one row per day and checkpointed;
-    the running sums of those daily rows need only the days of a key in one
-    task. The within-day part comes from :func:`prefix_aggregates`.
+    Rows without a key or day have no sums, but count for the days of their key.
     """
-    checkpoint_root(df.sparkSession)
-    daily = (df.groupBy(key, day)
-               .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n"))
-               .checkpoint())
-    upto = (Window.partitionBy(key).orderBy(day)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    daily = daily.select(
-        key, day,
-        F.sum("_day_sum").over(upto).alias("_cum_sum"),
-        F.sum("_day_n").over(upto).alias("_cum_n"),
-        (F.sum("_day_sum").over(upto) - F.coalesce(F.col("_day_sum"), F.lit(0))).alias("_before_sum"),
-        (F.sum("_day_n").over(upto) - F.col("_day_n")).alias("_before_n"),
-    )
-    out = (prefix_aggregates(df, [key, day], [tiebreak],
-                             {"_in_sum": ("sum", value), "_in_n": ("count", value)})
-           .join(daily, [key, day], "left"))
-    rows_total = F.when(F.col("_before_n") + F.col("_in_n") > 0,
-                        F.coalesce(F.col("_before_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0)))
-    range_total = F.when(F.col("_cum_n") > 0, F.col("_cum_sum"))
-    return (out.withColumn(rows_name, rows_total)
-               .withColumn(range_name, range_total)
-               .drop("_in_sum", "_in_n", "_cum_sum", "_cum_n", "_before_sum", "_before_n"))
+    out = prefix_aggregates(df, [key], [day, tiebreak], {rows_name: ("sum", value)}, {range_name: ("sum", value)})
+    placed = F.col(key).isNotNull() & F.col(day).isNotNull()
+    return out.withColumns({name: F.when(placed, F.col(name)) for name in (rows_name, range_name)})
 
 
 def expanding_stats(df: DataFrame, key: str, day: str, tiebreak: str, value: str) -> DataFrame:
     """Running maximum, minimum and mean of ``value`` per ``key`` in
-    (``day``, ``tiebreak``) order, reduced to daily rows first like
-    :func:`running_totals` so a hot key is spread over (key, day) tasks."""
+    (``day``, ``tiebreak``) order, reduced to daily rows first so a hot key is
+    spread over (key, day) tasks."""
     checkpoint_root(df.sparkSession)
     daily = (df.groupBy(key, day)
                .agg(F.max(value).alias("_dmax"), F.min(value).alias("_dmin"),

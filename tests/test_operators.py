@@ -70,6 +70,24 @@ def test_running_totals_match_row_by_row_sums(spark, slices):
     assert got == _running_brute(rows)
 
 
+def test_running_totals_of_a_day_in_many_slices_and_of_rows_without_key_or_day(spark, slices):
+    days = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    rows = [("hot", days[2] if i % 8 else days[i // 8 % 4], i, None if i % 5 == 0 else i % 11 - 4) for i in range(600)]
+    rows += [(None, days[1], 1000 + i, 1) for i in range(40)] + [("empty", days[1 + i % 3], 2000 + i, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, d date, id int, v int").repartition(5)
+    got = {r["id"]: (r["running_rows"], r["running_range"])
+           for r in _rows(windows.running_totals(df, "k", "d", "id", "v"))}
+    # Rows without a day come before all days of their key.
+    want = _running_brute([(k, d or dt.date(1, 1, 1), i, v) for k, d, i, v in rows])
+    assert got == {i: want[i] if k and d else (None, None) for k, d, i, _ in rows}
+
+
+def test_running_totals_move_rows_of_a_key_only_to_order_them(spark):
+    df = spark.range(1000).selectExpr("id % 7 k", "id % 31 d", "id", "id v")
+    plan = windows.running_totals(df, "k", "d", "id", "v")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
 def test_expanding_stats_match_brute_force(spark, slices):
     rnd = random.Random(3)
     rows = [("hot" if i % 4 else "x", dt.date(2024, 2, 1) + dt.timedelta(days=rnd.randrange(9)), i,
