@@ -13,11 +13,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.llm.shingles import mix
-from millrace.llm.tables import groups_for, settle
+from millrace.llm.tables import giving_memory_back, groups_for, settle
 from millrace.llm.word_blocks import word_blocks
 
 # A-Z become a-z, and a full stop stands for everything that ends a piece.
@@ -46,19 +47,23 @@ def words_and_gaps(text: bytes) -> list[bytes]:
     return (text.translate(PIECE_BYTES).replace(GAP, b" . ") + b" .").split()
 
 
+@giving_memory_back
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as relations: at each place the number of its word, 0 between pieces; and the words with their counts."""
+    """Texts as relations: at each place the number of its word, 0 between pieces; and the words with their counts.
+
+    The different words of a block are one text, divided by blanks, so that they move between tasks as a single value.
+    """
     for rows, lengths, numbers, words in word_blocks(batches, words_and_gaps, (GAP,), BLOCK_WORDS):
         langs = rows.column("lang").combine_chunks().dictionary_encode()
         of_word = np.repeat(langs.indices.to_numpy(), lengths)
-        every_word = pa.array(words, pa.binary()).cast(pa.string())
+        every_word = pa.array(words, pa.binary())
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             used, places, counts = np.unique(np.append(0, numbers[of_word == number]), return_inverse=True,
                                              return_counts=True)
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang]), "places": pa.array([_packed(places[1:])]),
-                "words": pa.array([every_word.take(pa.array(used[1:])).to_pylist()], pa.list_(pa.string())),
-                "counts": pa.array([counts[1:].tolist()], pa.list_(pa.int64()))})
+                "words": pa.array([b" ".join(every_word.take(pa.array(used[1:])).to_pylist())]).cast(pa.string()),
+                "counts": pa.array([_packed(counts[1:])]), "size": pa.array([counts[1:].sum()], pa.int64())})
 
 
 def _pairs(places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +87,7 @@ def _pairs_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     A row has all of a block's pairs in one bucket: left and right phrase, count and number in the block.
     """
+    @giving_memory_back
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -103,21 +109,23 @@ def _pairs_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 def _words_by_bucket(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The different words of each block with their counts and numbers, dealt into ``buckets`` by a checksum."""
+    @giving_memory_back
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, lang, words, counts = [column[row] for column in batch.columns]
-                words, counts = words.values, counts.values
-                bucket = np.fromiter((crc32(w) % buckets for w in words.cast(pa.binary()).to_pylist()), np.int64, len(words))
+                block, lang, words, counts = [column[row].as_py() for column in batch.columns]
+                words = words.encode().split()
+                bucket = np.fromiter((crc32(w) % buckets for w in words), np.int64, len(words))
                 order = np.argsort(bucket, kind="stable")
                 used, sizes = np.unique(bucket, return_counts=True)
-                ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                ends = np.append(0, np.cumsum(sizes))
+                by_bucket = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words, pa.binary()).take(pa.array(order)))
+                counted = np.stack([_unpacked(counts)[order], order + 1])
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang.as_py()] * len(used), pa.string()), "bucket": pa.array(used),
-                    "block": pa.array([block.as_py()] * len(used), pa.int64()),
-                    "words": pa.ListArray.from_arrays(ends, words.take(pa.array(order))),
-                    "counts": pa.ListArray.from_arrays(ends, counts.take(pa.array(order))),
-                    "numbers": pa.ListArray.from_arrays(ends, pa.array(order + 1))})
+                    "lang": pa.array([lang] * len(used), pa.string()), "bucket": pa.array(used),
+                    "block": pa.array([block] * len(used), pa.int64()),
+                    "words": pc.binary_join(by_bucket, b" ").cast(pa.string()),
+                    "counted": pa.array([_packed(counted[:, begin:end]) for begin, end in zip(ends, ends[1:])], pa.binary())})
 
     return dealt
 
@@ -148,11 +156,12 @@ def _with_phrases(replies: pa.Table, lang: str, **phrases: pa.Array) -> pa.Table
 def _count_words(least: int) -> Callable[[pa.Table], pa.Table]:
     """Add up the words of one language and bucket over all blocks and give the frequent ones an id within the language."""
     def counted(rows: pa.Table) -> pa.Table:
-        words, counts, numbers = [rows.column(name).combine_chunks() for name in ("words", "counts", "numbers")]
+        words = pc.split_pattern(rows.column("words"), " ").combine_chunks()
+        counts, numbers = np.concatenate([_unpacked(part).reshape(2, -1) for part in rows.column("counted").to_pylist()], axis=1)
         coded = words.flatten().dictionary_encode()
         key, totals = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), dtype=np.int64)
-        np.add.at(totals, key, counts.flatten().to_numpy())
-        ids, replies = _chosen(rows, words.value_lengths().to_numpy(), numbers.flatten().to_numpy(), key, totals, least)
+        np.add.at(totals, key, counts)
+        ids, replies = _chosen(rows, words.value_lengths().to_numpy(), numbers, key, totals, least)
         kept = np.flatnonzero(ids)
         return _with_phrases(replies, rows.column("lang")[0].as_py(), word=coded.dictionary.take(pa.array(kept)),
                              a=pa.array(totals[kept]), id=pa.array(ids[kept]))
@@ -221,13 +230,12 @@ def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 100, l
     texts = settle(
         docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                     F.col(text).cast("binary").alias("text"))
-        .mapInArrow(_word_places, "lang string, places binary, words array<string>, counts array<long>")
+        .mapInArrow(_word_places, "lang string, places binary, words string, counts binary, size long")
         .withColumn("block", F.monotonically_increasing_id()), "word_places")
-    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    sizes = texts.groupBy("lang").agg(F.sum(size).alias("n"))
+    sizes = texts.groupBy("lang").agg(F.sum("size").alias("n"))
     buckets = groups_for(sizes.agg(F.sum("n")).first()[0] or 0, BUCKET_WORDS)
-    words = texts.select("block", "lang", "words", "counts").mapInArrow(_words_by_bucket(buckets), (
-        "lang string, bucket long, block long, words array<string>, counts array<long>, numbers array<long>"))
+    words = texts.select("block", "lang", "words", "counts").mapInArrow(
+        _words_by_bucket(buckets), "lang string, bucket long, block long, words string, counted binary")
     counted = settle(words.groupBy("lang", "bucket").applyInArrow(_count_words(least), COUNTED_WORDS), "frequent_words")
     frequent = counted.where("block is null").select("lang", F.inline(F.arrays_zip("word", "a", "id")))
     relation = _semi_join(texts, counted, paired=False)

@@ -230,6 +230,23 @@ def test_collocations_have_exact_counts_and_scores(spark, monkeypatch):
     assert collocations.find_collocations(spark.createDataFrame([], DOCS), "text", "lang").count() == 0
 
 
+def test_words_of_a_block_are_one_text():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en"], "text": pa.array(["B a, b\n", None, "é b"], pa.binary())})
+    found = {row["lang"]: (row["words"], row["size"]) for batch in collocations._word_places([rows]) for row in batch.to_pylist()}
+    assert found == {"en": ("b a é", 5), "de": ("", 0)}
+    dealt = [row for batch in collocations._words_by_bucket(3)(
+        batch.append_column("block", pa.array([7])).select(["block", "lang", "words", "counts"])
+        for batch in collocations._word_places([rows])) for row in batch.to_pylist()]
+    assert sorted(w for row in dealt for w in row["words"].split(" ")) == ["a", "b", "é"]
+
+
+def test_words_keep_the_white_space_that_does_not_divide_them(spark):
+    words = ["a\u00a0b", "c\x1cd", "e\u2003", "\x85f"]        # unusual characters, made up for the test
+    rows = [(n, " ".join(words), lang, "s", "", "", n) for n in range(3) for lang in ("en", None)]
+    found = collocations.find_collocations(spark.createDataFrame(rows, DOCS), "text", "lang", least=2).collect()
+    assert {tuple(r) for r in found} == sticking_phrases(rows, 2) and {r.phrase for r in found} == {" ".join(words)}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_corpus_jobs_return_what_plain_python_computes(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
